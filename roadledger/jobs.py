@@ -9,10 +9,17 @@ write them below the session's checkpoint folder (see
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger import schemas as S
 from roadledger.operators import intake, lookups, penalties, reports, validation
+from roadledger.plans import fines as fines_plan
+from roadledger.plans import people as people_plan
+from roadledger.plans import registry, snapshots
+from roadledger.sources import workspace
 from roadledger.sources.tables import load_tables, read_table
 
 
@@ -189,3 +196,56 @@ def banned_owners_after_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     new = penalties.automatic_bans(people, batch).select("driver_id", "duration")
     all_bans = bans.select("driver_id", "duration").unionByName(new)
     return reports.banned_owners(people, vehicles, all_bans)
+
+
+# --- stored tables ------------------------------------------------------------------
+
+def _home(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A stable folder for a job's stored tables, one per input folder."""
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return workspace.job_dir(spark, job, tag)
+
+
+def load_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate and store the registry in a fresh folder; per-table counts."""
+    return registry.load_registry(spark, data_dir, workspace.run_dir(spark, "registry"))
+
+
+def reload_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the registry stored for this input with a fresh validated load."""
+    return registry.load_registry(spark, data_dir, _home(spark, "registry", data_dir))
+
+
+def append_validated_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people_plan.append_validated_people(spark, data_dir, workspace.run_dir(spark, "people"))
+
+
+def record_fines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fines_plan.record_fines(spark, data_dir, workspace.run_dir(spark, "fines"))
+
+
+def record_fines_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch by batch into a store kept per input folder, so a stopped run resumes."""
+    return fines_plan.record_fines_in_batches(spark, data_dir, _home(spark, "fines_in_batches", data_dir))
+
+
+def missing_thefts_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the stored snapshot of unresolved thefts and return it."""
+    thefts = read_table(spark, data_dir, "thefts")
+    return snapshots.refresh_missing_thefts(spark, thefts, _home(spark, "snapshot", data_dir))
+
+
+def snapshot_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of the stored snapshot from the current thefts (written first if absent)."""
+    thefts = read_table(spark, data_dir, "thefts")
+    home = _home(spark, "snapshot", data_dir)
+    stored = snapshots.read_missing_thefts(spark, home)
+    if stored is None:
+        stored = snapshots.refresh_missing_thefts(spark, thefts, home)
+    return snapshots.snapshot_changes(stored, thefts)
+
+
+def bucketed_theft_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    people, thefts = _t(spark, data_dir, "people", "thefts")
+    path = _home(spark, "thefts_by_officer", data_dir)
+    return snapshots.bucketed_theft_stats(spark, people, thefts, path)

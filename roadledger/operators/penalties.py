@@ -175,23 +175,27 @@ def assign_fine_ids(batch: DataFrame, fines: DataFrame) -> DataFrame:
 
 
 def record_fines_frames(people: DataFrame, fines: DataFrame, bans: DataFrame, batch: DataFrame,
-                        threshold: int = S.BAN_THRESHOLD, chunk: int = DEFAULT_CHUNK) -> dict[str, DataFrame]:
+                        threshold: int = S.BAN_THRESHOLD, chunk: int = DEFAULT_CHUNK,
+                        materialize=None) -> dict[str, DataFrame]:
     """Everything one batch of new fines changes, as DataFrames.
 
     Returns ``result`` (arrival_seq, fine_id, driver_id, new_score, banned),
     ``new_fines`` and ``new_bans`` to append, ``people`` with updated scores
-    and ``quarantine`` of rows that cannot be recorded.
+    and ``quarantine`` of rows that cannot be recorded.  ``materialize``
+    (for example ``DataFrame.checkpoint``) is applied to the checked and the
+    scored fines, which every output reuses.
     """
-    checked = fine_failures(batch, people)
+    keep = materialize or (lambda df: df)
+    checked = keep(fine_failures(batch, people))
     base = min_order(batch, "arrival_seq")
     valid = checked.filter(F.size("_failures") == 0).drop("_failures")
-    scored = assign_ids(score_fines(valid, threshold=threshold, chunk=chunk), "arrival_seq", "fine_id",
-                        max_id(fines, "fine_id"), base)
+    scored = keep(assign_ids(score_fines(valid, threshold=threshold, chunk=chunk), "arrival_seq", "fine_id",
+                             max_id(fines, "fine_id"), base))
     result = scored.select("arrival_seq", "fine_id", "driver_id", "new_score", "banned")
     new_fines = scored.select("fine_id", *FINE_COLUMNS)
     new_bans = assign_ids(ban_rows(scored), "arrival_seq", "ban_id", max_id(bans, "ban_id"), base).select(
         "ban_id", "driver_id", "officer_id", "reason", "duration", "issued_on")
-    added = valid.groupBy("driver_id").agg(F.sum("points").alias("_added"))
+    added = scored.groupBy("driver_id").agg(F.sum("points").alias("_added"))
     updated = people.join(added.withColumnRenamed("driver_id", "person_id"), "person_id", "left").withColumn(
         "score", F.col("score") + F.coalesce(F.col("_added"), F.lit(0).cast("long"))
     ).select(*S.PEOPLE.names)

@@ -81,6 +81,12 @@ class TableStore:
         paths = [s if "/" in s else join(self.root, name, s) for s in segments]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_last_segment(self, name: str) -> DataFrame:
+        """Only the rows the latest write to a table added."""
+        segments = self.manifest().get(name, ([], None))[0]
+        path = segments[-1] if "/" in segments[-1] else join(self.root, name, segments[-1])
+        return self.spark.read.schema(self.schemas[name]).parquet(path)
+
     def read_all(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in self.manifest()}
 
