@@ -21,6 +21,8 @@ from roadledger.plans import people as people_plan
 from roadledger.plans import registry, snapshots
 from roadledger.sources import workspace
 from roadledger.sources.tables import load_tables, read_table
+from roadledger.streaming import penalties as stream_pen
+from roadledger.streaming import reports as stream_rep
 
 
 def _t(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -249,3 +251,29 @@ def bucketed_theft_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     people, thefts = _t(spark, data_dir, "people", "thefts")
     path = _home(spark, "thefts_by_officer", data_dir)
     return snapshots.bucketed_theft_stats(spark, people, thefts, path)
+
+
+# --- streams (each run gets a fresh output and checkpoint folder) -----------------------
+
+def stream_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_pen.stream_penalties(spark, data_dir, workspace.run_dir(spark, "stream_penalties"))
+
+
+def stream_automatic_bans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_pen.stream_automatic_bans(spark, data_dir, workspace.run_dir(spark, "stream_penalties"))
+
+
+def stream_driver_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_pen.stream_driver_scores(spark, data_dir, workspace.run_dir(spark, "stream_penalties"))
+
+
+def stream_fine_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_pen.stream_fine_quarantine(spark, data_dir, workspace.run_dir(spark, "stream_quarantine"))
+
+
+def stream_recovery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_rep.stream_recovery_rate(spark, data_dir, workspace.run_dir(spark, "stream_recovery"))
+
+
+def stream_plate_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_rep.stream_plate_lookups(spark, data_dir, workspace.run_dir(spark, "stream_plates"))

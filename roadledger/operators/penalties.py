@@ -73,19 +73,20 @@ def person_keys(people: DataFrame) -> DataFrame:
     return people.select("person_id", "score").dropDuplicates(["person_id"])
 
 
-def fine_failures(batch: DataFrame, people: DataFrame) -> DataFrame:
+def fine_failures(batch: DataFrame, people: DataFrame, dedupe: bool = True) -> DataFrame:
     """Distinct batch rows with ``_failures`` (array<struct<column_name, rule>>)
     and the driver's stored score as ``opening_score``.
 
     A fine is valid when driver and officer are known people, reason and place
     are non-empty and at most 50 bytes, points and validity are present, at
-    least 0 and below 10^10, and the date is present.
+    least 0 and below 10^10, and the date is present.  ``dedupe=False`` leaves
+    re-sent copies to the caller (a stream removes them with its own state).
     """
     keys = person_keys(people)
     drivers = keys.select(F.col("person_id").alias("driver_id"), F.lit(True).alias("_driver_known"),
                           F.col("score").alias("opening_score"))
     officers = keys.select(F.col("person_id").alias("officer_id"), F.lit(True).alias("_officer_known"))
-    rows = distinct_arrivals(batch).join(drivers, "driver_id", "left").join(officers, "officer_id", "left")
+    rows = (distinct_arrivals(batch) if dedupe else batch).join(drivers, "driver_id", "left").join(officers, "officer_id", "left")
     checks = []
     for c in FINE_COLUMNS:
         text = c in ("driver_id", "officer_id", "reason", "place")

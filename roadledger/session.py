@@ -15,6 +15,7 @@ JOB_SETTINGS = {
     "spark.sql.sources.bucketing.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
