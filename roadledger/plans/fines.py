@@ -4,8 +4,9 @@ One run validates a batch of new fines, gives the valid ones ids after the
 stored fines, adds their points to the drivers' scores, derives the automatic
 bans and quarantines the rest.  Fines, scores, bans and the quarantine are
 published as one version of the registry store, so they change together or
-not at all.  The checked and scored fines are checkpointed once and every
-output is derived from them.
+not at all.  The checked and scored fines are computed once and every
+output is derived from them: they are written once into the store's folder
+(a staging area readers never see) and read back.
 """
 
 from __future__ import annotations
@@ -43,16 +44,12 @@ def open_store(spark: SparkSession, store_root: str, data_dir: str | None = None
     return store
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint()
-
-
 def record_batch(store: TableStore, batch: DataFrame, note: str | None = None,
                  chunk: int = penalties.DEFAULT_CHUNK) -> int:
     """Record one batch of new fines into the store; returns the new version."""
     frames = penalties.record_fines_frames(
         store.read("people"), store.read("fines"), store.read("bans"), batch,
-        chunk=chunk, materialize=_checkpoint)
+        chunk=chunk, materialize=store.stage)
     return store.commit(
         replace={"people": frames["people"]},
         append={"fines": frames["new_fines"], "bans": frames["new_bans"],

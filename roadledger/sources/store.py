@@ -40,6 +40,7 @@ class TableStore:
         self.spark = spark
         self.root = root
         self.schemas = schemas
+        self._latest: tuple[int, dict] | None = None  # the manifest this writer last saw or wrote
 
     # -- reading ----------------------------------------------------------------
     def _log(self) -> DataFrame | None:
@@ -51,6 +52,8 @@ class TableStore:
             raise
 
     def version(self) -> int | None:
+        if self._latest is not None:
+            return self._latest[0]
         log = self._log()
         if log is None:
             return None
@@ -59,12 +62,22 @@ class TableStore:
 
     def manifest(self, version: int | None = None) -> dict[str, tuple[list[str], str | None]]:
         """Table name -> (segments, note) at a version (default: the latest)."""
+        if version is None and self._latest is not None:
+            return self._latest[1]
         log = self._log()
         if log is None:
             return {}
-        version = self.version() if version is None else version
+        latest = version is None
+        version = self.version() if latest else version
         rows = log.filter(F.col("version") == version).collect()
-        return {r["table_name"]: (list(r["segments"]), r["note"]) for r in rows}
+        found = {r["table_name"]: (list(r["segments"]), r["note"]) for r in rows}
+        if latest:
+            self._latest = (version, found)
+        return found
+
+    def refresh(self) -> None:
+        """Forget the cached manifest (another writer may have committed)."""
+        self._latest = None
 
     def note(self) -> str | None:
         notes = {n for _, n in self.manifest().values()}
@@ -97,6 +110,16 @@ class TableStore:
         df.select(*self.schemas[name].names).write.mode("errorifexists").parquet(join(self.root, name, seg))
         return seg
 
+    def stage(self, df: DataFrame, name: str = "_staging") -> DataFrame:
+        """Write intermediate rows once into the store folder and read them back.
+
+        This cuts the lineage (later steps and retries read the written copy)
+        without computing the rows twice.  Staged rows are never published.
+        """
+        path = join(self.root, name, f"seg-{uuid.uuid4().hex}")
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def commit(self, replace: dict[str, DataFrame] | None = None,
                append: dict[str, DataFrame] | None = None, note: str | None = None,
                order: list[str] | None = None) -> int:
@@ -115,15 +138,17 @@ class TableStore:
                 segments[name] = [self.write_segment(name, replace[name])]
             elif name in append:
                 segments[name] = segments.get(name, []) + [self.write_segment(name, append[name])]
+        self._publish(version, segments, note)
+        return version
+
+    def _publish(self, version: int, segments: dict[str, list[str]], note: str | None) -> None:
         rows = [(version, n, segs, note) for n, segs in segments.items()]
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             join(self.root, "_log"))
-        return version
+        self._latest = (version, {n: (list(segs), note) for n, segs in segments.items()})
 
     def adopt(self, tables: dict[str, str], note: str | None = None) -> int:
         """Publish existing Parquet folders or files as the first version, without copying."""
         version = (self.version() or 0) + 1
-        rows = [(version, n, [path], note) for n, path in tables.items()]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            join(self.root, "_log"))
+        self._publish(version, {n: [path] for n, path in tables.items()}, note)
         return version
