@@ -90,10 +90,26 @@ def foreign_key_violations(child: DataFrame, table: str, column: str, parent: Da
 
 
 def all_foreign_key_violations(tables: dict[str, DataFrame], skip_empty: bool = True) -> DataFrame | None:
-    parts = [
-        foreign_key_violations(tables[t], t, c, tables[p], p, skip_empty)
-        for t, c, p in S.FOREIGN_KEYS if t in tables and p in tables
-    ]
+    """All ten references at once: the references to one parent table from
+    every child column are unioned and anti-joined to that parent's keys in a
+    single join, so each parent is shuffled once, not once per reference."""
+    parts = []
+    for parent in sorted({p for _, _, p in S.FOREIGN_KEYS}):
+        if parent not in tables:
+            continue
+        refs = _union([
+            tables[t].select(F.lit(t).alias("table_name"), _row_key(t), F.lit(c).alias("column_name"),
+                             F.col(c).alias("_ref"))
+            for t, c, p in S.FOREIGN_KEYS if p == parent and t in tables
+        ])
+        if refs is None:
+            continue
+        refs = refs.filter(F.col("_ref").isNotNull())
+        if skip_empty:
+            refs = refs.filter(F.col("_ref") != "")
+        keys = tables[parent].select(F.col(S.PRIMARY_KEYS[parent]).alias("_ref"))
+        parts.append(refs.join(keys, "_ref", "left_anti").select(
+            "table_name", "row_key", "column_name", F.lit("foreign_key").alias("rule")))
     return _union(parts)
 
 

@@ -74,18 +74,21 @@ def flag_table(df: DataFrame, table: str, accepted_parents: dict[str, DataFrame]
     return rows.select(*S.REGISTRY_SCHEMAS[table].names, failures.alias("_failures"))
 
 
-def validated_registry(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+def validated_registry(tables: dict[str, DataFrame], materialize=None
+                       ) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
     """(accepted tables, violations, summary) for the six registry tables.
 
-    Each table's flagged rows are checkpointed once (to the session's
-    checkpoint folder) and every output is derived from that copy, so no
-    table is validated twice and lineage stays short.
+    ``materialize`` (for example ``TableStore.stage``) writes each table's
+    flagged rows once; every output, and the children's reference checks, are
+    derived from that copy, so no table is validated twice and lineage stays
+    short.
     """
+    keep = materialize or (lambda df: df)
     accepted: dict[str, DataFrame] = {}
     violations: list[DataFrame] = []
     summaries: list[DataFrame] = []
     for table in S.LOAD_ORDER:
-        flagged = flag_table(tables[table], table, accepted).checkpoint()
+        flagged = keep(flag_table(tables[table], table, accepted))
         accepted[table] = flagged.filter(F.size("_failures") == 0).drop("_failures")
         key = S.PRIMARY_KEYS[table]
         violations.append(flagged.select(
@@ -114,8 +117,8 @@ def load_registry(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
     only after the last one is written.  Returns the per-table summary.
     """
     tables = load_tables(spark, input_dir)
-    accepted, violations, summary = validated_registry(tables)
     store = TableStore(spark, output_dir, STORE_SCHEMAS)
+    accepted, violations, summary = validated_registry(tables, materialize=store.stage)
     store.commit(replace={**accepted, "violations": violations, "load_summary": summary},
                  order=[*S.LOAD_ORDER, "violations", "load_summary"], note="load")
     return store.read("load_summary")
