@@ -38,13 +38,16 @@ class StoreSink:
     """``foreachBatch`` target that publishes each micro-batch exactly once.
 
     ``split`` turns the micro-batch into ``{table: rows}``; tables named in
-    ``replace`` are replaced (a running aggregate), the others appended.
+    ``replace`` are replaced (a running aggregate), the others appended.  With
+    ``reuse`` the micro-batch is cached while several tables are derived from
+    it; a sink writing one table leaves it uncached.
     """
 
-    def __init__(self, store: TableStore, split, replace: tuple[str, ...] = ()):
+    def __init__(self, store: TableStore, split, replace: tuple[str, ...] = (), reuse: bool = False):
         self.store = store
         self.split = split
         self.replace = set(replace)
+        self.reuse = reuse
 
     def last_batch(self) -> int:
         note = self.store.note()
@@ -55,7 +58,8 @@ class StoreSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.last_batch():
             return
-        batch = batch.persist()
+        if self.reuse:
+            batch = batch.persist()
         try:
             tables = self.split(batch)
             self.store.commit(
@@ -64,7 +68,8 @@ class StoreSink:
                 order=list(tables), note=f"batch={batch_id}",
             )
         finally:
-            batch.unpersist()
+            if self.reuse:
+                batch.unpersist()
 
 
 def run_to_end(query_writer, checkpoint: str):

@@ -112,7 +112,7 @@ def run_penalty_stream(spark: SparkSession, fines: DataFrame, people: DataFrame,
     Calling it again with the same ``out_dir`` resumes from its checkpoint.
     """
     store = TableStore(spark, join(out_dir, "tables"), STORE_SCHEMAS)
-    writer = score_stream(fines, people, threshold).writeStream.foreachBatch(StoreSink(store, _split_scored))
+    writer = score_stream(fines, people, threshold).writeStream.foreachBatch(StoreSink(store, _split_scored, reuse=True))
     run_to_end(writer, join(out_dir, "checkpoint"))
     return store
 
