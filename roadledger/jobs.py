@@ -20,6 +20,7 @@ from roadledger.plans import fines as fines_plan
 from roadledger.plans import people as people_plan
 from roadledger.plans import registry, snapshots
 from roadledger.sources import workspace
+from roadledger.sources.store import TableStore
 from roadledger.sources.tables import load_tables, read_table
 from roadledger.streaming import penalties as stream_pen
 from roadledger.streaming import reports as stream_rep
@@ -203,9 +204,9 @@ def banned_owners_after_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- stored tables ------------------------------------------------------------------
 
 def _home(spark: SparkSession, job: str, data_dir: str) -> str:
-    """A stable folder for a job's stored tables, one per input folder."""
+    """A stable folder for a job's stored tables, one per input folder and store format."""
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return workspace.job_dir(spark, job, tag)
+    return workspace.job_dir(spark, job, f"{TableStore.FORMAT}-{tag}")
 
 
 def load_registry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,11 +132,11 @@ def driver_scores(people: DataFrame, batch: DataFrame) -> DataFrame:
     ).select("person_id", (F.col("score") + F.coalesce(F.col("_added"), F.lit(0).cast("long"))).alias("score"))
 
 
-def ban_rows(scored: DataFrame) -> DataFrame:
-    """The ban each banning fine implies (without a ban id)."""
+def ban_rows(scored: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The ban each banning fine implies (without a ban id), plus any ``keep`` columns."""
     return scored.filter(F.col("banned")).select(
         "arrival_seq", "driver_id", "officer_id", F.lit(S.AUTOMATIC_BAN_REASON).alias("reason"),
-        F.col("points_valid_for").alias("duration"), "issued_on")
+        F.col("points_valid_for").alias("duration"), "issued_on", *(keep or []))
 
 
 def automatic_bans(people: DataFrame, batch: DataFrame, threshold: int = S.BAN_THRESHOLD,
@@ -194,16 +194,22 @@ def record_fines_frames(people: DataFrame, fines: DataFrame, bans: DataFrame, ba
                              max_id(fines, "fine_id"), base))
     result = scored.select("arrival_seq", "fine_id", "driver_id", "new_score", "banned")
     new_fines = scored.select("fine_id", *FINE_COLUMNS)
-    new_bans = assign_ids(ban_rows(scored), "arrival_seq", "ban_id", max_id(bans, "ban_id"), base).select(
-        "ban_id", "driver_id", "officer_id", "reason", "duration", "issued_on")
+    bans_by_arrival = assign_ids(ban_rows(scored, keep=["batch_no"]), "arrival_seq", "ban_id",
+                                 max_id(bans, "ban_id"), base).select(
+        "ban_id", "driver_id", "officer_id", "reason", "duration", "issued_on", "batch_no", "arrival_seq")
     added = scored.groupBy("driver_id").agg(F.sum("points").alias("_added"))
     updated = people.join(added.withColumnRenamed("driver_id", "person_id"), "person_id", "left").withColumn(
         "score", F.col("score") + F.coalesce(F.col("_added"), F.lit(0).cast("long"))
     ).select(*S.PEOPLE.names)
-    quarantine = checked.filter(F.size("_failures") > 0).select(
+    return {"result": result, "new_fines": new_fines, "new_bans": bans_by_arrival.drop("batch_no", "arrival_seq"),
+            "people": updated, "quarantine": quarantine_rows(checked),
+            "scored": scored, "checked": checked, "new_bans_by_arrival": bans_by_arrival}
+
+
+def quarantine_rows(checked: DataFrame) -> DataFrame:
+    """Checked batch rows that fail a rule, with all fine columns and sorted rule names."""
+    return checked.filter(F.size("_failures") > 0).select(
         "arrival_seq", *FINE_COLUMNS, R.sorted_rule_names(F.col("_failures")).alias("rules"))
-    return {"result": result, "new_fines": new_fines, "new_bans": new_bans,
-            "people": updated, "quarantine": quarantine}
 
 
 def penalty_replay(fines: DataFrame, people: DataFrame, threshold: int = S.BAN_THRESHOLD,

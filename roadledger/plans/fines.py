@@ -81,15 +81,57 @@ def record_fines_in_batches(spark: SparkSession, data_dir: str, store_root: str,
     """
     store = open_store(spark, store_root, data_dir)
     batch = read_table(spark, data_dir, "fine_batch")
-    numbers = [r[0] for r in batch.select("batch_no").distinct().orderBy("batch_no").collect()]
     done = _applied_batch(store.note())
-    for number in numbers:
-        if done is not None and number <= done:
-            continue
-        record_batch(store, batch.filter(F.col("batch_no") == number), note=f"batch_no={number}", chunk=chunk)
+    pending = batch if done is None else batch.filter(F.col("batch_no") > F.lit(done))
+    spans = [tuple(r) for r in pending.groupBy("batch_no").agg(
+        F.min("arrival_seq"), F.max("arrival_seq")).orderBy("batch_no").collect()]
+    if _in_arrival_order(spans):
+        _record_batches_in_one_pass(store, pending, [b for b, _, _ in spans], chunk)
+    else:
+        for number, _, _ in spans:
+            record_batch(store, pending.filter(F.col("batch_no") == number), note=f"batch_no={number}", chunk=chunk)
     return batch_outcome(read_table(spark, data_dir, "people"), store.read("people"), store.read("recorded_fines"))
 
 
+def _in_arrival_order(spans: list[tuple]) -> bool:
+    """True when every delivery batch arrives wholly after the one before it."""
+    return all(prev[2] < nxt[1] for prev, nxt in zip(spans, spans[1:]))
+
+
+def _record_batches_in_one_pass(store: TableStore, pending: DataFrame, numbers: list[int], chunk: int) -> None:
+    """Record batches that follow arrival order from one scoring pass.
+
+    When each batch arrives after the previous one, recording them one by one
+    scores every fine on exactly the running total a single pass in arrival
+    order gives, and the id formula stays increasing across batches.  So the
+    fines are checked and scored once, and each batch's slice is published in
+    turn (fines, bans, quarantine, and people with the points of the batches
+    so far), one version per batch as if recorded separately.
+    """
+    people = store.read("people")
+    frames = penalties.record_fines_frames(
+        people, store.read("fines"), store.read("bans"), pending, chunk=chunk, materialize=store.stage)
+    scored, checked = frames["scored"], frames["checked"]
+    bans = frames["new_bans_by_arrival"]
+    for number in numbers:
+        this = F.col("batch_no") == F.lit(number)
+        added = scored.filter(F.col("batch_no") <= F.lit(number)).groupBy(
+            F.col("driver_id").alias("person_id")).agg(F.sum("points").alias("_added"))
+        people_now = people.join(added, "person_id", "left").withColumn(
+            "score", F.col("score") + F.coalesce(F.col("_added"), F.lit(0).cast("long"))).select(*S.PEOPLE.names)
+        store.commit(
+            replace={"people": people_now},
+            append={
+                "fines": scored.filter(this).select("fine_id", *penalties.FINE_COLUMNS),
+                "bans": bans.filter(this).drop("batch_no", "arrival_seq"),
+                "fine_quarantine": penalties.quarantine_rows(checked.filter(this)),
+                "recorded_fines": scored.filter(this).select(*RECORDED.names),
+            },
+            order=["people", "fines", "bans", "fine_quarantine", "recorded_fines"],
+            note=f"batch_no={number}",
+        )
+
+
 def _applied_batch(note: str | None) -> int | None:
     if note and note.startswith("batch_no="):
         return int(note.split("=", 1)[1])

@@ -5,8 +5,8 @@ and a reload must leave the previous registry readable if it fails.  The
 store therefore never rewrites a committed file:
 
 * every write goes to a new segment folder ``<root>/<table>/seg-<id>``;
-* a commit appends one small Parquet file to ``<root>/_log`` listing, for the
-  new version, the segments that make up each table (append-only tables keep
+* a commit adds one small Parquet folder under ``<root>/_log`` listing, for
+  the new version, the segments that make up each table (append-only tables keep
   their old segments and add one; replaced tables list only the new one);
 * readers take the highest committed version and read exactly its segments.
 
@@ -17,6 +17,7 @@ store works on any file system Spark can write to.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,7 @@ from roadledger.sources.workspace import join
 
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
-    T.StructField("table_name", T.StringType(), False),
-    T.StructField("segments", T.ArrayType(T.StringType(), False), False),
+    T.StructField("manifest", T.StringType(), False),  # JSON: table name -> list of segments
     T.StructField("note", T.StringType(), True),
 ])
 
@@ -36,6 +36,8 @@ LOG_SCHEMA = T.StructType([
 class TableStore:
     """Versioned tables under one root folder (one writer at a time)."""
 
+    FORMAT = "store1"  # layout of the log; part of stable job folder names
+
     def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType]):
         self.spark = spark
         self.root = root
@@ -45,7 +47,8 @@ class TableStore:
     # -- reading ----------------------------------------------------------------
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(join(self.root, "_log"))
+            return self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(
+                join(self.root, "_log"))
         except Exception as exc:  # a store with no commit yet has no log folder
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
@@ -69,8 +72,9 @@ class TableStore:
             return {}
         latest = version is None
         version = self.version() if latest else version
-        rows = log.filter(F.col("version") == version).collect()
-        found = {r["table_name"]: (list(r["segments"]), r["note"]) for r in rows}
+        row = log.filter(F.col("version") == version).first()
+        found = {} if row is None else {
+            name: (list(segs), row["note"]) for name, segs in json.loads(row["manifest"]).items()}
         if latest:
             self._latest = (version, found)
         return found
@@ -142,9 +146,13 @@ class TableStore:
         return version
 
     def _publish(self, version: int, segments: dict[str, list[str]], note: str | None) -> None:
-        rows = [(version, n, segs, note) for n, segs in segments.items()]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            join(self.root, "_log"))
+        """Add this version's manifest to the log as one small single-row file."""
+        rows = self.spark.range(1).select(
+            F.lit(version).cast("long").alias("version"),
+            F.lit(json.dumps(segments, sort_keys=True)).alias("manifest"),
+            F.lit(note).cast("string").alias("note"))
+        rows.coalesce(1).write.mode("errorifexists").parquet(
+            join(self.root, "_log", f"v{version:012d}-{uuid.uuid4().hex[:8]}"))
         self._latest = (version, {n: (list(segs), note) for n, segs in segments.items()})
 
     def adopt(self, tables: dict[str, str], note: str | None = None) -> int:
