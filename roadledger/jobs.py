@@ -254,18 +254,22 @@ def bucketed_theft_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.bucketed_theft_stats(spark, people, thefts, path)
 
 
-# --- streams (each run gets a fresh output and checkpoint folder) -----------------------
+# --- streams --------------------------------------------------------------------------
+# The penalty stream is one job with three outputs (scored fines, automatic
+# bans, current scores); it keeps its checkpoint and tables in a folder per
+# input, so each call resumes where the last one stopped and processes only
+# fines that arrived since.  The other streams start afresh on every call.
 
 def stream_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_pen.stream_penalties(spark, data_dir, workspace.run_dir(spark, "stream_penalties"))
+    return stream_pen.stream_penalties(spark, data_dir, _home(spark, "stream_penalties", data_dir))
 
 
 def stream_automatic_bans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_pen.stream_automatic_bans(spark, data_dir, workspace.run_dir(spark, "stream_penalties"))
+    return stream_pen.stream_automatic_bans(spark, data_dir, _home(spark, "stream_penalties", data_dir))
 
 
 def stream_driver_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_pen.stream_driver_scores(spark, data_dir, workspace.run_dir(spark, "stream_penalties"))
+    return stream_pen.stream_driver_scores(spark, data_dir, _home(spark, "stream_penalties", data_dir))
 
 
 def stream_fine_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,11 +58,20 @@ SCORE_INPUT = ["arrival_seq", "driver_id", "officer_id", "points", "points_valid
 
 
 def make_scorer(threshold: int = S.BAN_THRESHOLD):
-    """The per-driver state function for ``applyInPandasWithState``."""
+    """The per-driver state function for ``applyInPandasWithState``.
+
+    Written with numpy on whole columns: a micro-batch may touch very many
+    drivers, so the per-driver overhead is kept small.
+    """
 
     def score(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True)
-        rows = rows.drop_duplicates("arrival_seq").sort_values("arrival_seq", kind="stable")
+        parts = list(chunks)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        seq = rows["arrival_seq"].to_numpy(dtype="int64")
+        order = np.argsort(seq, kind="stable")
+        seq = seq[order]
+        first = np.ones(len(seq), dtype=bool)
+        first[1:] = seq[1:] != seq[:-1]  # re-sent copies share an arrival_seq
         if state.exists:
             null_score, current, last_seq, count = state.get
         else:
@@ -69,22 +79,23 @@ def make_scorer(threshold: int = S.BAN_THRESHOLD):
             null_score = bool(pd.isna(opening))
             current, last_seq, count = (0 if null_score else int(opening)), None, 0
         if last_seq is not None:
-            rows = rows[rows["arrival_seq"] > last_seq]
-        if rows.empty:
+            first &= seq > last_seq
+        idx = order[first]
+        if len(idx) == 0:
             return
-        running = current + rows["points"].astype("int64").cumsum()
-        n = len(rows)
+        running = current + np.cumsum(rows["points"].to_numpy(dtype="int64")[idx])
+        n = len(idx)
         out = pd.DataFrame({
-            "arrival_seq": rows["arrival_seq"].astype("int64").to_numpy(),
-            "driver_id": rows["driver_id"].to_numpy(),
-            "officer_id": rows["officer_id"].to_numpy(),
-            "points_valid_for": rows["points_valid_for"].astype("int64").to_numpy(),
-            "issued_on": rows["issued_on"].to_numpy(),
-            "new_score": pd.array([None] * n, dtype="Int64") if null_score else running.to_numpy(),
-            "banned": [False] * n if null_score else (running > threshold).to_numpy(),
-            "fines": (count + pd.RangeIndex(1, n + 1)).to_numpy(),
+            "arrival_seq": seq[first],
+            "driver_id": np.repeat(key[0], n),
+            "officer_id": rows["officer_id"].to_numpy()[idx],
+            "points_valid_for": rows["points_valid_for"].to_numpy(dtype="int64")[idx],
+            "issued_on": rows["issued_on"].to_numpy()[idx],
+            "new_score": pd.array(np.full(n, None), dtype="Int64") if null_score else running,
+            "banned": np.zeros(n, dtype=bool) if null_score else running > threshold,
+            "fines": np.arange(count + 1, count + n + 1, dtype="int64"),
         })
-        state.update((null_score, int(running.iloc[-1]), int(rows["arrival_seq"].iloc[-1]), count + n))
+        state.update((null_score, int(running[-1]), int(seq[first][-1]), count + n))
         yield out
 
     return score
