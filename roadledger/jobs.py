@@ -282,3 +282,13 @@ def stream_recovery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_plate_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_rep.stream_plate_lookups(spark, data_dir, workspace.run_dir(spark, "stream_plates"))
+
+
+# --- further reports --------------------------------------------------------------------
+
+def fine_history_by_driver(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.fine_history_by_driver(*_t(spark, data_dir, "people", "fines", "bans"))
+
+
+def theft_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.theft_hotspots(*_t(spark, data_dir, "thefts"))

@@ -77,7 +77,7 @@ def department_owners(people: DataFrame, vehicles: DataFrame, department: str =
     """Officers of one department who own at least one vehicle, once each.
 
     ``people`` is filtered once and semi-joined to the owners; since
-    ``person_id`` is the key, this equals the self-join of the original query.
+    ``person_id`` is the key, no second copy of ``people`` is needed.
     """
     officers = people.filter(
         (F.col("kind") == F.lit(S.OFFICER)) & (F.col("department") == F.lit(department))
@@ -188,3 +188,42 @@ def damage_quantiles_by_officer(people: DataFrame, thefts: DataFrame, accuracy:
         "person_id", "theft_count",
         F.col("q")[0].alias("median_damage"), F.col("q")[1].alias("p90_damage"),
     )
+
+
+def fine_history_by_driver(people: DataFrame, fines: DataFrame, bans: DataFrame) -> DataFrame:
+    """Per known driver and calendar year: fines, points, automatic and manual bans.
+
+    Fines and bans are each aggregated by (driver, year) first, then combined
+    with a full outer join of the two small aggregates, so a repeat offender's
+    history is summed in parallel, never gathered in one task.
+    """
+    fined = fines.groupBy(F.col("driver_id").alias("person_id"), F.year("issued_on").alias("year")).agg(
+        F.count(F.lit(1)).alias("fines"), F.sum("points").alias("points"))
+    automatic = F.col("reason") == F.lit(S.AUTOMATIC_BAN_REASON)
+    banned = bans.groupBy(F.col("driver_id").alias("person_id"), F.year("issued_on").alias("year")).agg(
+        F.count_if(automatic).alias("automatic_bans"), F.count_if(~F.coalesce(automatic, F.lit(False))).alias("manual_bans"))
+    zero = F.lit(0).cast("long")
+    history = fined.join(banned, ["person_id", "year"], "full_outer").select(
+        "person_id", "year",
+        F.coalesce("fines", zero).alias("fines"), F.coalesce("points", zero).alias("points"),
+        F.coalesce("automatic_bans", zero).alias("automatic_bans"),
+        F.coalesce("manual_bans", zero).alias("manual_bans"),
+    )
+    return history.join(people.select("person_id").distinct(), "person_id", "left_semi")
+
+
+def theft_hotspots(thefts: DataFrame) -> DataFrame:
+    """Per place and year of theft: reports, vehicles found, found percent,
+    mean damage and the place's share of that year's reports, in percent."""
+    per_place = thefts.groupBy("place", F.year("stolen_on").alias("year")).agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count_if(F.col("status") == F.lit(S.FOUND)).alias("found"),
+        F.avg(F.col("damage").cast("double")).alias("avg_damage"),
+    )
+    per_year = thefts.groupBy(F.year("stolen_on").alias("year")).agg(F.count(F.lit(1)).alias("_year_reports"))
+    return per_place.join(per_year, "year", "inner").select(
+        "place", "year", "reports", "found",
+        (F.col("found").cast("double") * 100.0 / F.col("reports")).alias("found_percent"),
+        "avg_damage",
+        (F.col("reports").cast("double") * 100.0 / F.col("_year_reports")).alias("share_of_year"),
+    )
