@@ -41,7 +41,17 @@ def running_total(df: DataFrame, key: str, order: str, value: str, out: str,
 
     Skew-safe: see the module docstring.
     """
-    with_chunk = df.withColumn("_chunk", _chunk_of(order, chunk))
+    # Rows without a key or an order position have no running total (the final
+    # inner join would drop them anyway).
+    with_chunk = df.filter(F.col(key).isNotNull() & F.col(order).isNotNull()).withColumn(
+        "_chunk", _chunk_of(order, chunk))
+    inside = with_chunk.withColumn(
+        "_inside",
+        F.sum(value).over(
+            Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    # Chunk totals are a partial aggregate: each task sums its rows per
+    # (key, chunk) before the small shuffle.
     totals = with_chunk.groupBy(key, "_chunk").agg(F.sum(value).alias("_chunk_total"))
     before = totals.select(
         key, "_chunk",
@@ -51,11 +61,6 @@ def running_total(df: DataFrame, key: str, order: str, value: str, out: str,
             F.lit(0).cast("long"),
         ).alias("_before"),
     )
-    inside = with_chunk.withColumn(
-        "_inside",
-        F.sum(value).over(
-            Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)),
-    )
     return inside.join(before, [key, "_chunk"], "inner").withColumn(
         out, F.col("_before") + F.col("_inside")
     ).drop("_chunk", "_before", "_inside")
