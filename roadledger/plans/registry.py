@@ -35,7 +35,12 @@ SUMMARY = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("rows_read", T.LongType()),
     T.StructField("rows_accepted", T.LongType()), T.StructField("rows_rejected", T.LongType()),
 ])
-STORE_SCHEMAS = {**S.REGISTRY_SCHEMAS, "violations": VIOLATIONS, "load_summary": SUMMARY}
+REJECTIONS = T.StructType([
+    T.StructField("table_name", T.StringType()), T.StructField("row_key", T.StringType()),
+    T.StructField("rules", T.ArrayType(T.StringType())),
+])
+STORE_SCHEMAS = {**S.REGISTRY_SCHEMAS, "violations": VIOLATIONS, "load_summary": SUMMARY,
+                 "rejections": REJECTIONS}
 
 
 def _struct(column: str, rule: str):
@@ -128,6 +133,47 @@ def open_registry(spark: SparkSession, output_dir: str) -> TableStore:
     return TableStore(spark, output_dir, STORE_SCHEMAS)
 
 
+def screen_batch(stored: dict[str, DataFrame], table: str, batch: DataFrame) -> DataFrame:
+    """A batch of new rows for ``table`` with ``_failures`` against the stored registry.
+
+    Row rules as in a load; keys (and people's badges) shared within the batch
+    or already stored fail; references must name stored rows.
+    """
+    parents = {p: stored[p] for c, _, p in S.FOREIGN_KEYS if c == table}
+    flagged = flag_table(batch, table, parents)
+    key = S.PRIMARY_KEYS[table]
+    taken = stored[table].select(F.col(key), F.lit(True).alias("_key_taken")).dropDuplicates([key])
+    flagged = flagged.join(taken, key, "left")
+    extra = [F.when(R.fails(F.col("_key_taken")), _struct(key, "primary_key"))]
+    if table == "people":
+        badges = stored["people"].filter(F.col("badge_no").isNotNull()).select(
+            "badge_no", F.lit(True).alias("_badge_taken")).dropDuplicates(["badge_no"])
+        flagged = flagged.join(badges, "badge_no", "left")
+        extra.append(F.when(R.fails(F.col("_badge_taken")), _struct("badge_no", "unique")))
+    failures = F.concat(F.col("_failures"), F.filter(F.array(*extra), lambda x: x.isNotNull()))
+    return flagged.select(*S.REGISTRY_SCHEMAS[table].names, failures.alias("_failures"))
+
+
+def append_validated(store: TableStore, table: str, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Append the rows of ``batch`` that pass every rule to a stored table.
+
+    Returns (accepted rows, rejected rows as table_name, row_key, rules).
+    Accepted rows and the rejections are published in one version; rejected
+    rows change nothing else.  New fines should go through fine recording,
+    which also updates scores and bans.
+    """
+    current = {name: store.read(name) for name in S.LOAD_ORDER}
+    flagged = store.stage(screen_batch(current, table, batch))
+    key = S.PRIMARY_KEYS[table]
+    accepted = flagged.filter(F.size("_failures") == 0).drop("_failures")
+    rejected = flagged.filter(F.size("_failures") > 0).select(
+        F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"),
+        R.sorted_rule_names(F.col("_failures")).alias("rules"))
+    store.commit(append={table: accepted, "rejections": rejected}, order=[table, "rejections"],
+                 note=f"append {table}")
+    return accepted, rejected
+
+
 def main(argv=None) -> None:
     from roadledger.session import build_session
 
