@@ -72,8 +72,22 @@ class StoreSink:
                 batch.unpersist()
 
 
-def run_to_end(query_writer, checkpoint: str):
-    """Start a stream that processes everything available, then stops."""
-    query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_to_end(spark: SparkSession, query_writer, checkpoint: str, state_partitions: int | None = None):
+    """Start a stream that processes everything available, then stops.
+
+    ``state_partitions`` fixes the number of shuffle (and state) partitions a
+    new stream is created with; by default one per core the cluster offers,
+    so a small local run is not split into hundreds of state partitions and a
+    large cluster still uses every core.  A restarted stream keeps the number
+    it was created with.
+    """
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, previous)
     query.awaitTermination()
     return query

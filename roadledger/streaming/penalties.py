@@ -124,7 +124,7 @@ def run_penalty_stream(spark: SparkSession, fines: DataFrame, people: DataFrame,
     """
     store = TableStore(spark, join(out_dir, "tables"), STORE_SCHEMAS)
     writer = score_stream(fines, people, threshold).writeStream.foreachBatch(StoreSink(store, _split_scored, reuse=True))
-    run_to_end(writer, join(out_dir, "checkpoint"))
+    run_to_end(spark, writer, join(out_dir, "checkpoint"))
     return store
 
 
@@ -152,7 +152,7 @@ def run_quarantine_stream(spark: SparkSession, fines: DataFrame, people: DataFra
     store = TableStore(spark, join(out_dir, "tables"), STORE_SCHEMAS)
     writer = quarantine_stream(fines, people).writeStream.foreachBatch(
         StoreSink(store, lambda b: {"fine_quarantine": b}))
-    run_to_end(writer, join(out_dir, "checkpoint"))
+    run_to_end(spark, writer, join(out_dir, "checkpoint"))
     return store
 
 

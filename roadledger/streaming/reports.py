@@ -50,7 +50,7 @@ def run_recovery_stream(spark: SparkSession, thefts: DataFrame, out_dir: str) ->
     store = TableStore(spark, join(out_dir, "tables"), STORE_SCHEMAS)
     writer = recovery_counts(thefts).writeStream.outputMode("complete").foreachBatch(
         StoreSink(store, lambda b: {"recovery_rate": b.coalesce(1)}, replace=("recovery_rate",)))
-    run_to_end(writer, join(out_dir, "checkpoint"))
+    run_to_end(spark, writer, join(out_dir, "checkpoint"))
     return store
 
 
@@ -77,7 +77,7 @@ def run_plate_stream(spark: SparkSession, questions: DataFrame, registrations: D
     store = TableStore(spark, join(out_dir, "tables"), STORE_SCHEMAS)
     answers = lookups.answer_lookups(questions, index)
     writer = answers.writeStream.foreachBatch(StoreSink(store, lambda b: {"plate_answers": b}))
-    run_to_end(writer, join(out_dir, "checkpoint"))
+    run_to_end(spark, writer, join(out_dir, "checkpoint"))
     return store
 
 

@@ -130,7 +130,7 @@ def run_unordered_stream(spark: SparkSession, fines: DataFrame, people: DataFram
     store = TableStore(spark, join(out_dir, "tables"), STORE_SCHEMAS)
     writer = revise_stream(fines, people, disorder).writeStream.foreachBatch(
         StoreSink(store, lambda b: {"revised_fines": b}))
-    run_to_end(writer, join(out_dir, "checkpoint"))
+    run_to_end(spark, writer, join(out_dir, "checkpoint"))
     return store
 
 

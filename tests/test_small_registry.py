@@ -143,3 +143,15 @@ def test_jobs_run_on_written_folder(spark, folder):
 def test_plate_labels_are_valid(reg):
     assert validation.check_plate(reg["registrations"]).count() == 0
     assert L["L3"] in [r.plate for r in reg["registrations"].collect()]
+
+
+def test_strict_lookup_fails_on_ambiguous_plate(spark, reg):
+    from pyspark.errors import PySparkException
+    from pyspark.sql import functions as F
+    strict = lookups.find_by_plate_strict(reg["plate_lookups"], reg["registrations"], reg["vehicles"])
+    assert strict.count() == 2
+    twice = reg["registrations"].unionByName(
+        reg["registrations"].filter(F.col("registration_id") == 3).withColumn("registration_id", F.lit(7).cast("long")))
+    failing = lookups.find_by_plate_strict(reg["plate_lookups"], twice, reg["vehicles"])
+    with pytest.raises(PySparkException, match=L["L3"]):
+        failing.count()
