@@ -47,11 +47,26 @@ def _struct(column: str, rule: str):
     return F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"))
 
 
-def flag_table(df: DataFrame, table: str, accepted_parents: dict[str, DataFrame]) -> DataFrame:
+def dangling_references(df: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
+    """Distinct values of ``column`` that name no parent key.
+
+    The references are made distinct before the anti join (a partial
+    aggregate, so an officer on a tenth of all rows is one row here), so only
+    distinct values are shuffled, never the table's rows.
+    """
+    refs = df.select(column).filter(F.col(column).isNotNull()).distinct()
+    return refs.join(parent_keys, column, "left_anti")
+
+
+def flag_table(df: DataFrame, table: str, accepted_parents: dict[str, DataFrame], materialize=None) -> DataFrame:
     """The table's rows with ``_failures``: every rule each row breaks.
 
     ``accepted_parents`` maps a parent table name to its accepted rows.
+    References are checked through the set of dangling values; with
+    ``materialize`` that set is written first, so its real size is known and
+    the join back to the rows is a broadcast only when the set is small.
     """
+    keep = materialize or (lambda frame: frame)
     key = S.PRIMARY_KEYS[table]
     shared_keys = (
         df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter((F.col("_n") >= 2) & F.col(key).isNotNull())
@@ -70,11 +85,11 @@ def flag_table(df: DataFrame, table: str, accepted_parents: dict[str, DataFrame]
         if child != table:
             continue
         pk = S.PRIMARY_KEYS[parent]
-        flag = f"_has_{column}"
-        keys = accepted_parents[parent].select(F.col(pk).alias(column)).distinct().withColumn(flag, F.lit(True))
-        rows = rows.join(keys, column, "left")
-        extra.append(F.when(R.fails(F.col(column).isNotNull() & F.col(flag).isNull()),
-                            _struct(column, "foreign_key")))
+        flag = f"_dangling_{column}"
+        keys = accepted_parents[parent].select(F.col(pk).alias(column))
+        dangling = keep(dangling_references(df, column, keys)).withColumn(flag, F.lit(True))
+        rows = rows.join(dangling, column, "left")
+        extra.append(F.when(R.fails(F.col(flag)), _struct(column, "foreign_key")))
     failures = F.concat(R.failure_array(R.row_checks(table)), F.filter(F.array(*extra), lambda x: x.isNotNull()))
     return rows.select(*S.REGISTRY_SCHEMAS[table].names, failures.alias("_failures"))
 
@@ -93,7 +108,7 @@ def validated_registry(tables: dict[str, DataFrame], materialize=None
     violations: list[DataFrame] = []
     summaries: list[DataFrame] = []
     for table in S.LOAD_ORDER:
-        flagged = keep(flag_table(tables[table], table, accepted))
+        flagged = keep(flag_table(tables[table], table, accepted, materialize))
         accepted[table] = flagged.filter(F.size("_failures") == 0).drop("_failures")
         key = S.PRIMARY_KEYS[table]
         violations.append(flagged.select(
