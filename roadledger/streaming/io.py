@@ -27,6 +27,9 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     folder = os.path.join(data_dir, name)
     single = os.path.join(data_dir, f"{name}.parquet")
+    if "://" in data_dir:
+        # On a cluster file system a table is a folder of parts written by Spark.
+        return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     if os.path.isdir(single):
         return reader.parquet(single)
     if os.path.isdir(folder):
