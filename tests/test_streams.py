@@ -106,3 +106,31 @@ def test_recovery_and_plate_streams(spark, tmp_path):
     batch = lookups.find_by_plate(reg["plate_lookups"], reg["registrations"], reg["vehicles"])
     cols = ["lookup_id", "plate", "status", "built_year", "model"]
     assert _rows(answers, cols) == _rows(batch, cols)
+
+
+def test_recovery_rate_resumes_counts_after_restart(spark, tmp_path):
+    reg = fx.tables(spark)
+    landing = str(tmp_path / "thefts")
+    reg["thefts"].filter("theft_id <= 2").coalesce(1).write.parquet(os.path.join(landing, "part=0"))
+
+    def stream():
+        return spark.readStream.schema(S.THEFTS).parquet(os.path.join(landing, "*"))
+
+    out = str(tmp_path / "rate")
+    first = stream_rep.run_recovery_stream(spark, stream(), out).read("recovery_rate").first()
+    assert (first.found, first.total, first.percent) == (1, 2, 50.0)
+    reg["thefts"].filter("theft_id > 2").coalesce(1).write.parquet(os.path.join(landing, "part=1"))
+    again = stream_rep.run_recovery_stream(spark, stream(), out).read("recovery_rate").first()
+    assert (again.found, again.total, again.percent) == (1, 4, 25.0)
+
+
+def test_sink_ignores_a_replayed_micro_batch(spark, tmp_path):
+    from roadledger.sources.store import TableStore
+    from roadledger.streaming.io import StoreSink
+    store = TableStore(spark, str(tmp_path / "store"), {"t": S.THEFTS})
+    sink = StoreSink(store, lambda b: {"t": b})
+    rows = fx.tables(spark)["thefts"]
+    sink(rows, 0)
+    sink(rows, 0)  # the same micro-batch delivered again after a restart
+    sink(rows.filter("theft_id = 1"), 1)
+    assert store.read("t").count() == 5
