@@ -148,3 +148,25 @@ def test_defaults_keep_explicit_null(spark):
     typed = intake.coerce_person_intake(spark.createDataFrame(rows, S.PERSON_INTAKE))
     got = {r.intake_seq: r.score for r in intake.apply_person_defaults(typed).collect()}
     assert got == {0: 0, 1: None}
+
+
+def test_fines_count_in_arrival_order_not_date_order(spark):
+    people = fx.tables(spark)["people"]
+    rows = [(i, 1, fx.dt.datetime(2026, 11, 1, 0, 0, i), P["P1"], P["P6"], "speed", pts, 30,
+             fx.D(2025 - i, 1, 1), "Road") for i, pts in enumerate([6, 5, 0])]  # later arrivals carry older dates
+    batch = spark.createDataFrame(rows, S.FINE_BATCH)
+    assert sorted(r.arrival_seq for r in penalties.automatic_bans(people, batch).collect()) == [1, 2]
+
+
+def test_a_citizen_may_record_a_fine(spark):
+    people = fx.tables(spark)["people"]
+    batch = _batch(spark, [(P["P1"], P["P6"], 1)])  # P6 is a citizen
+    assert penalties.quarantine_fine_batch(batch, people).count() == 0
+
+
+def test_plate_on_two_registrations_of_one_vehicle_is_ambiguous(spark):
+    from roadledger.operators import lookups
+    reg = fx.tables(spark)
+    again = spark.createDataFrame([(7, V["V3"], P["P5"], P["P4"], fx.D(2020, 1, 1), fx.L["L3"])], S.REGISTRATIONS)
+    answers = lookups.find_by_plate(reg["plate_lookups"], reg["registrations"].unionByName(again), reg["vehicles"])
+    assert {r.lookup_id: r.status for r in answers.collect()}[1] == "ambiguous"
