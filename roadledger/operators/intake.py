@@ -15,57 +15,19 @@ from pyspark.sql import functions as F
 
 from roadledger import schemas as S
 from roadledger.functions import rules as R
+from roadledger.functions.casting import apply_defaults, coerce_types
 
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-NUMBER_TEXT = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
-TYPED_COLUMNS = ["birth_date", "score", "badge_no"]
-
-
-def _empty_to_null(c: Column) -> Column:
-    return F.when(c != F.lit(""), c)
-
-
-def _to_date(text: Column) -> Column:
-    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
-
-
-def _to_long(text: Column) -> Column:
-    """Blanks, an optional sign, digits and an optional fraction; rounds half away from zero."""
-    rounded = F.round(F.trim(text).try_cast("decimal(38,10)"), 0)
-    return F.when(text.rlike(NUMBER_TEXT), rounded.try_cast("long"))
+PERSON_DEFAULTS = {"score": 0}  # an omitted score is 0; other omitted columns are NULL
 
 
 def coerce_person_intake(intake: DataFrame) -> DataFrame:
     """Distinct intake rows typed to the people columns, with ``cast_failures``."""
-    rows = intake.dropDuplicates(["intake_seq"])
-    cols = []
-    failures = []
-    for f in S.PEOPLE.fields:
-        text = _empty_to_null(F.col(f.name))
-        if f.name == "birth_date":
-            typed = _to_date(text)
-        elif f.name in ("score", "badge_no"):
-            typed = _to_long(text)
-        else:
-            cols.append(text.alias(f.name))
-            continue
-        cols.append(typed.alias(f.name))
-        failures.append(F.when(text.isNotNull() & typed.isNull(), F.lit(f.name)))
-    return rows.select(
-        "intake_seq", *cols,
-        F.filter(F.array(*failures), lambda x: x.isNotNull()).alias("cast_failures"),
-        "given",
-    )
+    return coerce_types(intake.dropDuplicates(["intake_seq"]), S.PEOPLE, keep=["intake_seq", "given"])
 
 
 def apply_person_defaults(typed: DataFrame) -> DataFrame:
     """Replace omitted columns (absent from ``given``) by their defaults."""
-    out = []
-    for f in S.PEOPLE.fields:
-        default = F.lit(0).cast("long") if f.name == "score" else F.lit(None).cast(f.dataType)
-        given = F.coalesce(F.array_contains(F.col("given"), f.name), F.lit(False))
-        out.append(F.when(given, F.col(f.name)).otherwise(default).alias(f.name))
-    return typed.select("intake_seq", *out, "cast_failures")
+    return apply_defaults(typed, S.PEOPLE, PERSON_DEFAULTS, keep=["intake_seq", "cast_failures"])
 
 
 def prepared_intake(intake: DataFrame) -> DataFrame:
