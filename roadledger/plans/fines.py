@@ -153,3 +153,25 @@ def batch_outcome(before: DataFrame, after: DataFrame, recorded: DataFrame) -> D
         .filter(F.col("_changed") | (F.col("new_bans") > 0))
         .drop("_changed")
     )
+
+
+def main(argv=None) -> None:
+    import argparse
+
+    from roadledger.session import build_session
+
+    parser = argparse.ArgumentParser(description="Record a batch of new fines into a stored registry.")
+    parser.add_argument("--input", required=True, help="folder with fine_batch and, for a new store, the registry")
+    parser.add_argument("--store", required=True, help="folder of the stored registry")
+    parser.add_argument("--by-delivery-batch", action="store_true", help="publish one version per batch_no")
+    parser.add_argument("--master", default=None)
+    args = parser.parse_args(argv)
+    spark = build_session(master=args.master)
+    if args.by_delivery_batch:
+        record_fines_in_batches(spark, args.input, args.store).show(truncate=False)
+    else:
+        record_fines(spark, args.input, args.store).groupBy("banned").count().show()
+
+
+if __name__ == "__main__":
+    main()
