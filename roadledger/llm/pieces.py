@@ -31,8 +31,8 @@ from roadledger.llm.common import column
 
 MARK = "▁"  # stands for a blank inside pieces
 _MARK_BYTES = MARK.encode()
-_SLICE_BYTES = 4 << 20  # text encoded at once
-_KNOWN_WORDS = 1 << 19  # remembered words before a task starts afresh
+_SLICE_BYTES = 1 << 20  # text encoded at once
+_KNOWN_WORDS = 1 << 17  # remembered words before a task starts afresh
 
 ENCODED = T.StructType([
     T.StructField("ids", T.ArrayType(T.IntegerType(), False), False),
