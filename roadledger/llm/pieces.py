@@ -216,27 +216,42 @@ def _slices(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch
             yield batch.slice(a, b - a)
 
 
-def encode(docs: DataFrame, model: bytes, text: str = "text", into: str = "pieces") -> DataFrame:
+def encode(docs: DataFrame, model: bytes, text: str = "text", into: str = "pieces",
+           decoded: str | None = None) -> DataFrame:
     """``docs`` with a column ``into``: piece ids with the byte span of each in the text.
 
+    With ``decoded``, a column of that name holds the text decoded from the ids
+    again, in the same pass over the rows.
+
     Ids equal those of the sentencepiece library without begin or end ids.
-    A NULL or empty text has no pieces.  ``into`` must be a new column name.
+    A NULL or empty text has no pieces.  The added names must be new.
     """
-    if into.lower() in (c.lower() for c in docs.columns):
-        raise ValueError(f"the table has a column {into} already")
+    for name in (into, decoded):
+        if name and name.lower() in (c.lower() for c in docs.columns):
+            raise ValueError(f"the table has a column {name} already")
     source = docs.withColumn(into, F.coalesce(column(docs, text).cast("binary"), F.lit(b"")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model)
+        processor = sentencepiece.SentencePieceProcessor(model_proto=model) if decoded else None
         for batch in batches:
             for part in _slices(batch, pc.binary_length(batch.column(batch.num_columns - 1)).to_numpy()):
                 ids, begins, ends, at = encoder(part.column(part.num_columns - 1).to_pylist())
-                at = pa.array(at.astype(np.int32))
-                lists = [pa.ListArray.from_arrays(at, pa.array(x)) for x in (ids, begins, ends)]
-                pieces = pa.StructArray.from_arrays(lists, ENCODED.names)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pieces], names=part.schema.names)
+                starts = pa.array(at.astype(np.int32))
+                lists = [pa.ListArray.from_arrays(starts, pa.array(x)) for x in (ids, begins, ends)]
+                added = [pa.StructArray.from_arrays(lists, ENCODED.names)]
+                if decoded:
+                    added.append(pa.array([_decoded(processor, ids[a:b]) for a, b in zip(at, at[1:], strict=False)]))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *added], names=schema.names)
+
+    schema = T.StructType([*docs.schema.fields, T.StructField(into, ENCODED, False)])
+    if decoded:
+        schema.add(decoded, "string", False)
+    return source.mapInArrow(run, schema)
+
 
-    return source.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(into, ENCODED, False)]))
+def _decoded(processor: sentencepiece.SentencePieceProcessor, ids: np.ndarray | None) -> str:
+    return processor.decode(ids.tolist()) if ids is not None and len(ids) else ""
 
 
 def decode(ids: Column, model: bytes) -> Column:
@@ -246,8 +261,7 @@ def decode(ids: Column, model: bytes) -> Column:
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            yield pd.Series([processor.decode(x.tolist()) if x is not None and len(x) else "" for x in batch],
-                            dtype="object")
+            yield pd.Series([_decoded(processor, ids) for ids in batch], dtype="object")
 
     return decoded(ids)
 

@@ -44,14 +44,12 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's piece ids and of the text decoded from them."""
-    model = piece_model()
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     ids = F.col("pieces.ids")
-    encoded = pieces.encode(docs, model).select("doc_id", ids.alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"))
+    return pieces.encode(docs, piece_model(), decoded="decoded").select(
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
