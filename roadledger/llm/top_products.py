@@ -88,6 +88,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, vector: str =
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     rows = staged(rows.withColumn("length", length))
     size, count = dimension(rows, "vector"), rows.count()
+    if not count:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     # A range of (length, id) also splits many vectors of one length.
     buckets = staged(rows.repartitionByRange(-(-count // BUCKET) or 1, F.desc("length"), "vec_id")
                      .select("vec_id", "vector", "length", F.spark_partition_id().alias("bucket")))
