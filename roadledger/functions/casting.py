@@ -30,7 +30,11 @@ def text_to_date(text: Column) -> Column:
 
 def text_to_whole(text: Column, target: T.DataType) -> Column:
     """Blanks, an optional sign, digits and an optional fraction; rounds half away from zero."""
-    rounded = F.round(F.trim(text).try_cast("decimal(38,10)"), 0)
+    number = F.trim(text)
+    whole = F.substring_index(number, ".", 1).try_cast("decimal(38,0)")
+    # The first fraction digit alone decides, however long the fraction is.
+    away = F.when(number.startswith("-"), -1).otherwise(1)
+    rounded = F.when(number.rlike(r"\.[5-9]"), whole + away).otherwise(whole)
     return F.when(text.rlike(NUMBER_TEXT), rounded.try_cast(target))
 
 

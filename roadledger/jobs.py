@@ -228,8 +228,8 @@ def record_fines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_fines_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch by batch into a store kept per input folder, so a stopped run resumes."""
-    return fines_plan.record_fines_in_batches(spark, data_dir, _home(spark, "fines_in_batches", data_dir))
+    """Batch by batch into a fresh store; the plan itself resumes in a store it is given."""
+    return fines_plan.record_fines_in_batches(spark, data_dir, workspace.run_dir(spark, "fines_in_batches"))
 
 
 def missing_thefts_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,21 +255,19 @@ def bucketed_theft_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --- streams --------------------------------------------------------------------------
-# The penalty stream is one job with three outputs (scored fines, automatic
-# bans, current scores); it keeps its checkpoint and tables in a folder per
-# input, so each call resumes where the last one stopped and processes only
-# fines that arrived since.  The other streams start afresh on every call.
+# Every call starts afresh, so it never answers from an earlier input.  To resume
+# a stream, call the functions in roadledger.streaming with the same folder.
 
 def stream_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_pen.stream_penalties(spark, data_dir, _home(spark, "stream_penalties", data_dir))
+    return stream_pen.stream_penalties(spark, data_dir, workspace.run_dir(spark, "stream_penalties"))
 
 
 def stream_automatic_bans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_pen.stream_automatic_bans(spark, data_dir, _home(spark, "stream_penalties", data_dir))
+    return stream_pen.stream_automatic_bans(spark, data_dir, workspace.run_dir(spark, "stream_penalties"))
 
 
 def stream_driver_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_pen.stream_driver_scores(spark, data_dir, _home(spark, "stream_penalties", data_dir))
+    return stream_pen.stream_driver_scores(spark, data_dir, workspace.run_dir(spark, "stream_penalties"))
 
 
 def stream_fine_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,8 +66,17 @@ def record_fines(spark: SparkSession, data_dir: str, store_root: str) -> DataFra
     new_score and banned.
     """
     store = open_store(spark, store_root, data_dir)
-    record_batch(store, read_table(spark, data_dir, "fine_batch"), note="fine_batch")
-    return store.read_last_segment("recorded_fines")
+    batch = read_table(spark, data_dir, "fine_batch")
+    record_batch(store, not_yet_recorded(store, batch), note="fine_batch")
+    return store.read("recorded_fines").join(batch.select("arrival_seq").distinct(), "arrival_seq", "left_semi").select(
+        *RECORDED.names)
+
+
+def not_yet_recorded(store: TableStore, batch: DataFrame) -> DataFrame:
+    """The arrivals that the store has neither recorded nor quarantined, so that a rerun adds nothing."""
+    seen = store.read("recorded_fines").select("arrival_seq").unionByName(
+        store.read("fine_quarantine").select("arrival_seq"))
+    return batch.join(store.stage(seen.distinct()), "arrival_seq", "left_anti").select(*batch.columns)
 
 
 def record_fines_in_batches(spark: SparkSession, data_dir: str, store_root: str,
@@ -81,8 +90,7 @@ def record_fines_in_batches(spark: SparkSession, data_dir: str, store_root: str,
     """
     store = open_store(spark, store_root, data_dir)
     batch = read_table(spark, data_dir, "fine_batch")
-    done = _applied_batch(store.note())
-    pending = batch if done is None else batch.filter(F.col("batch_no") > F.lit(done))
+    pending = store.stage(not_yet_recorded(store, batch))
     spans = [tuple(r) for r in pending.groupBy("batch_no").agg(
         F.min("arrival_seq"), F.max("arrival_seq")).orderBy("batch_no").collect()]
     if _in_arrival_order(spans):
@@ -132,12 +140,6 @@ def _record_batches_in_one_pass(store: TableStore, pending: DataFrame, numbers:
         )
 
 
-def _applied_batch(note: str | None) -> int | None:
-    if note and note.startswith("batch_no="):
-        return int(note.split("=", 1)[1])
-    return None
-
-
 def batch_outcome(before: DataFrame, after: DataFrame, recorded: DataFrame) -> DataFrame:
     """Per person: final score and new automatic bans, for people with a change."""
     bans = recorded.filter(F.col("banned")).groupBy(F.col("driver_id").alias("person_id")).agg(

@@ -174,9 +174,11 @@ def append_validated(store: TableStore, table: str, batch: DataFrame) -> tuple[D
 
     Returns (accepted rows, rejected rows as table_name, row_key, rules).
     Accepted rows and the rejections are published in one version; rejected
-    rows change nothing else.  New fines should go through fine recording,
-    which also updates scores and bans.
+    rows change nothing else.  Fines are refused: they also change scores and
+    bans, so they go through ``roadledger.plans.fines``.
     """
+    if table == "fines":
+        raise ValueError("record new fines with roadledger.plans.fines, which also updates scores and bans")
     current = {name: store.read(name) for name in S.LOAD_ORDER}
     flagged = store.stage(screen_batch(current, table, batch))
     key = S.PRIMARY_KEYS[table]

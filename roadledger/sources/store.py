@@ -146,13 +146,17 @@ class TableStore:
         return version
 
     def _publish(self, version: int, segments: dict[str, list[str]], note: str | None) -> None:
-        """Add this version's manifest to the log as one small single-row file."""
+        """Add this version's manifest to the log as one small single-row file.
+
+        The folder is named by the version alone, so of two writers that start
+        from the same version the second fails instead of hiding the first.
+        """
         rows = self.spark.range(1).select(
             F.lit(version).cast("long").alias("version"),
             F.lit(json.dumps(segments, sort_keys=True)).alias("manifest"),
             F.lit(note).cast("string").alias("note"))
         rows.coalesce(1).write.mode("errorifexists").parquet(
-            join(self.root, "_log", f"v{version:012d}-{uuid.uuid4().hex[:8]}"))
+            join(self.root, "_log", f"v{version:012d}"))
         self._latest = (version, {n: (list(segs), note) for n, segs in segments.items()})
 
     def adopt(self, tables: dict[str, str], note: str | None = None) -> int:

@@ -27,6 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError(f"set {_CONF} to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="roadledger-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

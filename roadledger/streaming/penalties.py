@@ -1,31 +1,22 @@
 """Penalty points and automatic bans applied to fines as they arrive.
 
-Fines stream in arrival order.  Each is checked against the static ``people``
-table (a stream-static join); valid fines are grouped by driver and scored by
-``applyInPandasWithState``, whose per-driver state is four numbers: whether
-the opening score is NULL, the current score, the last arrival_seq applied and
-the number of fines applied.  Points never expire, so the state has no
-timeout and no watermark drops a late-dated fine.  A re-sent fine carries an
-arrival_seq not above the last one applied and is skipped, even when it comes
-in a later micro-batch.
-
-Every micro-batch is published exactly once into a ``TableStore`` with two
-tables: ``scored_fines`` (each fine with its new score and ban flag) and
-``automatic_bans`` (the side output of bans).  The stream's checkpoint holds
-the offsets and the state, so a restart resumes without loss or double
+Each micro-batch goes through the batch operators: its fines are checked
+against ``people`` and scored on top of the score that the fines stored so far
+left each driver with.  The results are published exactly once into a
+``TableStore``, which is also the stream's memory: a fine is a re-sent copy
+when its ``arrival_seq`` is stored already, however long ago.  No watermark and
+no per-driver state can drop a fine.  One that arrives late, after fines with a
+higher ``arrival_seq``, is scored on the total at that moment.
+
+The checkpoint holds the offsets, so a restart resumes without loss or double
 counting.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadledger import schemas as S
 from roadledger.operators import penalties
@@ -37,11 +28,7 @@ SCORED = T.StructType([
     T.StructField("arrival_seq", T.LongType()), T.StructField("driver_id", T.StringType()),
     T.StructField("officer_id", T.StringType()), T.StructField("points_valid_for", T.LongType()),
     T.StructField("issued_on", T.DateType()), T.StructField("new_score", T.LongType()),
-    T.StructField("banned", T.BooleanType()), T.StructField("fines", T.LongType()),
-])
-STATE = T.StructType([
-    T.StructField("null_score", T.BooleanType()), T.StructField("score", T.LongType()),
-    T.StructField("last_seq", T.LongType()), T.StructField("fines", T.LongType()),
+    T.StructField("banned", T.BooleanType()),
 ])
 BANS = T.StructType([
     T.StructField("arrival_seq", T.LongType()), T.StructField("driver_id", T.StringType()),
@@ -54,66 +41,21 @@ QUARANTINE = T.StructType([
 ])
 STORE_SCHEMAS = {"scored_fines": SCORED, "automatic_bans": BANS, "fine_quarantine": QUARANTINE}
 
-SCORE_INPUT = ["arrival_seq", "driver_id", "officer_id", "points", "points_valid_for", "issued_on", "opening_score"]
-
 
-def make_scorer(threshold: int = S.BAN_THRESHOLD):
-    """The per-driver state function for ``applyInPandasWithState``.
+def scored_batch(store: TableStore, people: DataFrame, threshold: int = S.BAN_THRESHOLD):
+    """Turns a micro-batch of fines into the rows it adds to the store."""
 
-    Written with numpy on whole columns: a micro-batch may touch very many
-    drivers, so the per-driver overhead is kept small.
-    """
+    def split(batch: DataFrame) -> dict[str, DataFrame]:
+        stored = store.read("scored_fines")
+        # Points are never negative, so a driver's highest score is the latest.
+        current = stored.groupBy("driver_id").agg(F.max("new_score").alias("_current"))
+        new = penalties.valid_fines(batch, people).join(stored.select("arrival_seq"), "arrival_seq", "left_anti")
+        opened = new.join(current, "driver_id", "left").withColumn(
+            "opening_score", F.coalesce("_current", "opening_score"))
+        scored = store.stage(penalties.score_fines(opened, threshold=threshold).select(*SCORED.names))
+        return {"scored_fines": scored, "automatic_bans": penalties.ban_rows(scored)}
 
-    def score(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = list(chunks)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        seq = rows["arrival_seq"].to_numpy(dtype="int64")
-        order = np.argsort(seq, kind="stable")
-        seq = seq[order]
-        first = np.ones(len(seq), dtype=bool)
-        first[1:] = seq[1:] != seq[:-1]  # re-sent copies share an arrival_seq
-        if state.exists:
-            null_score, current, last_seq, count = state.get
-        else:
-            opening = rows["opening_score"].iloc[0]
-            null_score = bool(pd.isna(opening))
-            current, last_seq, count = (0 if null_score else int(opening)), None, 0
-        if last_seq is not None:
-            first &= seq > last_seq
-        idx = order[first]
-        if len(idx) == 0:
-            return
-        running = current + np.cumsum(rows["points"].to_numpy(dtype="int64")[idx])
-        n = len(idx)
-        out = pd.DataFrame({
-            "arrival_seq": seq[first],
-            "driver_id": np.repeat(key[0], n),
-            "officer_id": rows["officer_id"].to_numpy()[idx],
-            "points_valid_for": rows["points_valid_for"].to_numpy(dtype="int64")[idx],
-            "issued_on": rows["issued_on"].to_numpy()[idx],
-            "new_score": pd.array(np.full(n, None), dtype="Int64") if null_score else running,
-            "banned": np.zeros(n, dtype=bool) if null_score else running > threshold,
-            "fines": np.arange(count + 1, count + n + 1, dtype="int64"),
-        })
-        state.update((null_score, int(running[-1]), int(seq[first][-1]), count + n))
-        yield out
-
-    return score
-
-
-def score_stream(fines: DataFrame, people: DataFrame, threshold: int = S.BAN_THRESHOLD) -> DataFrame:
-    """Valid fines of a stream scored per driver (a streaming DataFrame of ``SCORED``)."""
-    checked = penalties.fine_failures(fines, people, dedupe=False)
-    valid = checked.filter(F.size("_failures") == 0).select(*SCORE_INPUT)
-    return valid.groupBy("driver_id").applyInPandasWithState(
-        make_scorer(threshold), SCORED, STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def _split_scored(batch: DataFrame) -> dict[str, DataFrame]:
-    bans = batch.filter(F.col("banned")).select(
-        "arrival_seq", "driver_id", "officer_id", F.lit(S.AUTOMATIC_BAN_REASON).alias("reason"),
-        F.col("points_valid_for").alias("duration"), "issued_on")
-    return {"scored_fines": batch, "automatic_bans": bans}
+    return split
 
 
 def run_penalty_stream(spark: SparkSession, fines: DataFrame, people: DataFrame, out_dir: str,
@@ -123,35 +65,30 @@ def run_penalty_stream(spark: SparkSession, fines: DataFrame, people: DataFrame,
     Calling it again with the same ``out_dir`` resumes from its checkpoint.
     """
     store = TableStore(spark, join(out_dir, "tables"), STORE_SCHEMAS)
-    writer = score_stream(fines, people, threshold).writeStream.foreachBatch(StoreSink(store, _split_scored, reuse=True))
+    writer = fines.writeStream.foreachBatch(StoreSink(store, scored_batch(store, people, threshold)))
     run_to_end(spark, writer, join(out_dir, "checkpoint"))
     return store
 
 
 def latest_scores(scored: DataFrame) -> DataFrame:
-    """Each driver's current score and fine count: the latest scored fine per driver."""
-    last = scored.groupBy("driver_id").agg(F.max(F.struct("arrival_seq", "new_score", "fines")).alias("s"))
-    return last.select("driver_id", F.col("s.new_score").alias("score"), F.col("s.fines").alias("fines"))
+    """Each driver's current score and number of fines."""
+    return scored.groupBy("driver_id").agg(F.max("new_score").alias("score"), F.count("*").alias("fines"))
 
 
-def quarantine_stream(fines: DataFrame, people: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Invalid fines of a stream with sorted rule names, each arrival once.
+def quarantined_batch(store: TableStore, people: DataFrame):
+    """Turns a micro-batch of fines into its invalid ones that are not stored yet."""
 
-    Re-sent copies are exact copies (same received_at), so deduplication
-    within an event-time watermark on received_at removes them with bounded
-    state.
-    """
-    deduped = fines.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["arrival_seq"])
-    checked = penalties.fine_failures(deduped, people, dedupe=False)
-    return checked.filter(F.size("_failures") > 0).select(
-        "arrival_seq", "driver_id", "officer_id",
-        F.array_sort(F.array_distinct(F.transform("_failures", lambda x: x["rule"]))).alias("rules"))
+    def split(batch: DataFrame) -> dict[str, DataFrame]:
+        invalid = penalties.quarantine_fine_batch(batch, people)
+        stored = store.read("fine_quarantine").select("arrival_seq")
+        return {"fine_quarantine": invalid.join(stored, "arrival_seq", "left_anti")}
+
+    return split
 
 
 def run_quarantine_stream(spark: SparkSession, fines: DataFrame, people: DataFrame, out_dir: str) -> TableStore:
     store = TableStore(spark, join(out_dir, "tables"), STORE_SCHEMAS)
-    writer = quarantine_stream(fines, people).writeStream.foreachBatch(
-        StoreSink(store, lambda b: {"fine_quarantine": b}))
+    writer = fines.writeStream.foreachBatch(StoreSink(store, quarantined_batch(store, people)))
     run_to_end(spark, writer, join(out_dir, "checkpoint"))
     return store
 

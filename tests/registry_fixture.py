@@ -1,7 +1,7 @@
-"""A small, clean registry built in code (all names, ids and dates are made up for the tests).
+"""A small, clean registry built in code; all of it was made up for the tests.
 
-Six people, five vehicles, six registrations, four thefts, three new fines and
-two manual bans, with the relationships the reports are checked against.
+Seven people, six vehicles, seven registrations, five thefts, four new fines
+and three manual bans, with the relationships the reports are checked against.
 """
 
 from __future__ import annotations
@@ -13,14 +13,14 @@ from roadledger import schemas as S
 
 D = dt.date
 
-# Labels P1..P6 are people, V1..V5 vehicles, L1..L6 plates.
+# Labels P1..P7 are people, V1..V6 vehicles, L1..L7 plates.
 P = {
-    "P1": "8001011111", "P2": "8102022222", "P3": "7203033333",
-    "P4": "6504044444", "P5": "9005055555", "P6": "9506066666",
+    "P1": "7705121010", "P2": "8211302020", "P3": "6908213030", "P4": "9103174040",
+    "P5": "8806255050", "P6": "7301096060", "P7": "9912317070",
 }
-V = {f"V{i}": f"{i}AAAAAAAAAA00000{i}" for i in range(1, 6)}
-L = {f"L{i}": f"AB{i}00CD" for i in range(1, 7)}
-MODEL = {"V1": "Alpha", "V2": "Beta", "V3": "Gamma", "V4": "Delta", "V5": "Epsilon"}
+V = {f"V{i}": f"{i}AAAAAAAAAA00000{i}" for i in range(1, 7)}
+L = {f"L{i}": f"AB{i}00CD" for i in range(1, 8)}
+MODEL = {"V1": "Tern", "V2": "Heron", "V3": "Stork", "V4": "Finch", "V5": "Crane", "V6": "Swift"}
 
 
 def person(label, first, kind, badge=None, rank=None, dept=None, licence="B", score=0):
@@ -30,12 +30,13 @@ def person(label, first, kind, badge=None, rank=None, dept=None, licence="B", sc
 
 def people_rows():
     return [
-        person("P1", "Anna", "citizen"),
-        person("P2", "Boris", "officer", 101, "captain", "traffic"),
-        person("P3", "Cyril", "officer", 102, "sergeant", "highway"),
-        person("P4", "Dana", "officer", 103, "major", "property crime"),
-        person("P5", "Emil", "officer", 104, "private", "traffic", licence=None),
-        person("P6", "Fero", "citizen"),
+        person("P1", "Ivana", "citizen"),
+        person("P2", "Jan", "citizen", score=4),
+        person("P3", "Klara", "officer", 210, "inspector", "traffic"),
+        person("P4", "Leo", "officer", 211, "cadet", "harbour"),
+        person("P5", "Mira", "citizen", licence=None),
+        person("P6", "Nora", "officer", 212, "captain", "traffic"),
+        person("P7", "Oto", "citizen"),
     ]
 
 
@@ -44,40 +45,44 @@ def vehicle(label, owner, year):
 
 
 def vehicles_rows():
-    return [vehicle("V1", "P5", 2003), vehicle("V2", "P5", 1995), vehicle("V3", "P4", 1985),
-            vehicle("V4", "P3", 2003), vehicle("V5", "P6", 2014)]
+    return [vehicle("V1", "P1", 2008), vehicle("V2", "P1", 2021), vehicle("V3", "P1", 1999),
+            vehicle("V4", "P3", 2016), vehicle("V5", "P6", 2001), vehicle("V6", "P7", 2012)]
 
 
 def registrations_rows():
-    pairs = [("V1", "P5", "L1"), ("V2", "P5", "L2"), ("V3", "P4", "L3"),
-             ("V4", "P3", "L4"), ("V5", "P4", "L5"), ("V5", "P3", "L6")]
-    return [(i + 1, V[v], P["P5"], P[o], D(2010 + i, 5, 1), L[p]) for i, (v, o, p) in enumerate(pairs)]
+    """V1 was P2's before it was P1's; every other vehicle was registered once."""
+    rows = [("V1", "P4", "P2", 2009), ("V1", "P4", "P1", 2015), ("V2", "P3", "P1", 2021), ("V3", "P4", "P1", 2003),
+            ("V4", "P4", "P3", 2017), ("V5", "P3", "P6", 2005), ("V6", "P4", "P7", 2013)]
+    return [(i, V[v], P[officer], P[owner], D(year, 9, i), L[f"L{i}"])
+            for i, (v, officer, owner, year) in enumerate(rows, 1)]
 
 
 def thefts_rows():
-    rows = [("V5", "P5", 1000000, "found"), ("V5", "P3", 900000, "missing"),
-            ("V4", "P5", 10, "missing"), ("V3", "P4", 25000, "missing")]
-    return [(i + 1, V[v], P[o], D(2020, 1, i + 1), "Square", dmg, st) for i, (v, o, dmg, st) in enumerate(rows)]
+    rows = [("V2", "P4", 4000, "missing"), ("V2", "P4", 800, "found"), ("V6", "P6", 1500, "found"),
+            ("V1", "P4", 300, "missing"), ("V4", "P6", 0, "missing")]
+    return [(i, V[v], P[o], D(2022, 2 * i, 11), "Car park", damage, status)
+            for i, (v, o, damage, status) in enumerate(rows, 1)]
 
 
 def fine_batch_rows():
-    rows = [("P6", 10), ("P6", 10), ("P3", 10)]
-    return [(i, 1, dt.datetime(2026, 11, 1, 8, i), P[d], P["P5"], "speeding", pts, 9999, D(2021, 3, 1), "Road 7")
-            for i, (d, pts) in enumerate(rows)]
+    rows = [("P2", 7, 365), ("P7", 10, 90), ("P2", 0, 30), ("P5", 3, 730)]
+    return [(i, 1, dt.datetime(2026, 11, 1, 8, i), P[driver], P["P3"], "no lights", points, days, D(2026, 10, 20 + i),
+             "Bridge") for i, (driver, points, days) in enumerate(rows)]
 
 
 def bans_rows():
-    return [(1, P["P6"], P["P5"], "crashed often", 9999, D(2020, 2, 23)),
-            (2, P["P3"], P["P5"], "speed", 9999, D(2000, 7, 10))]
+    return [(1, P["P6"], P["P3"], "unsafe load", 120, D(2024, 6, 2)),
+            (2, P["P1"], P["P4"], "no insurance", 365, D(2025, 1, 15)),
+            (3, P["P1"], P["P3"], "blocked a tram", 365, D(2025, 8, 30))]
 
 
 def fines_rows():
-    """The three fines once recorded (ids 1-3)."""
+    """The new fines once recorded (ids 1-4)."""
     return [(i + 1, r[3], r[4], r[5], r[6], r[7], r[8], r[9]) for i, r in enumerate(fine_batch_rows())]
 
 
 def plate_lookup_rows():
-    return [(1, L["L3"], dt.datetime(2026, 12, 1)), (2, "ZZ999ZZ", dt.datetime(2026, 12, 2))]
+    return [(1, L["L5"], dt.datetime(2026, 12, 1)), (2, "ZZ999ZZ", dt.datetime(2026, 12, 2))]
 
 
 def person_intake_rows():

@@ -27,17 +27,17 @@ def test_reload_gives_the_same_state(spark, tmp_path):
 
 def test_child_of_rejected_parent_is_rejected(spark, tmp_path):
     rows = list(fx.people_rows())
-    rows[4] = tuple(list(rows[4])[:5] + ["not an email"] + list(rows[4])[6:])  # P5's email breaks the rule
+    rows[0] = tuple(list(rows[0])[:5] + ["not an email"] + list(rows[0])[6:])  # P1's email breaks the rule
     folder = fx.write(spark, str(tmp_path / "data"),
                       overrides={"people": spark.createDataFrame(rows, S.PEOPLE)})
     counts = {r.table_name: (r.rows_read, r.rows_rejected)
               for r in registry.load_registry(spark, folder, str(tmp_path / "out")).collect()}
-    assert counts["people"] == (6, 1)
-    assert counts["vehicles"] == (5, 2)        # V1 and V2 belong to P5
-    assert counts["registrations"] == (6, 6)  # P5 recorded every registration
+    assert counts["people"] == (7, 1)
+    assert counts["vehicles"] == (6, 3)  # V1, V2 and V3 belong to P1
+    assert counts["registrations"] == (7, 4)  # theirs, and the earlier one of V1
     store = registry.open_registry(spark, str(tmp_path / "out"))
     rules = {(r.table_name, r.row_key, r.column_name, r.rule) for r in store.read("violations").collect()}
-    assert ("people", P["P5"], "email", "email") in rules
+    assert ("people", P["P1"], "email", "email") in rules
     assert ("vehicles", V["V1"], "owner_id", "foreign_key") in rules
 
 
@@ -58,6 +58,6 @@ def test_append_validated_keeps_good_rows_only(spark, tmp_path):
     assert got == {V["V1"]: ["primary_key"], "8AAAAAAAAAA000008": ["foreign_key"],
                    "9aaaaaaaaaa000009": ["vin", "width"]}
     after = registry.open_registry(spark, out)
-    assert after.read("vehicles").count() == 6
+    assert after.read("vehicles").count() == 7
     assert after.read("rejections").count() == 3
     assert os.path.isdir(out)

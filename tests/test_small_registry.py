@@ -31,56 +31,55 @@ def test_no_violations_on_clean_registry(reg):
 
 def test_driver_scores(reg):
     got = {r.person_id: r.score for r in penalties.driver_scores(reg["people"], reg["fine_batch"]).collect()}
-    assert got[P["P6"]] == 20 and got[P["P3"]] == 10
-    assert all(got[P[k]] == 0 for k in ["P1", "P2", "P4", "P5"])
+    assert got == {P["P2"]: 11, P["P7"]: 10, P["P5"]: 3} | {P[k]: 0 for k in ["P1", "P3", "P4", "P6"]}
 
 
-def test_one_automatic_ban_from_second_fine(reg):
+def test_every_fine_above_the_threshold_bans(reg):
     bans = penalties.automatic_bans(reg["people"], reg["fine_batch"]).collect()
-    assert [(b.arrival_seq, b.driver_id, b.duration, b.reason) for b in bans] == [
-        (1, P["P6"], 9999, "driver score too high")]
+    assert sorted((b.arrival_seq, b.driver_id, b.duration, b.reason) for b in bans) == [
+        (0, P["P2"], 365, "driver score too high"), (2, P["P2"], 30, "driver score too high")]
 
 
 def test_recent_registrations(reg):
-    assert ids(reports.recent_registrations(reg["vehicles"], reg["registrations"]), "registration_id") == [1, 4, 5, 6]
+    assert ids(reports.recent_registrations(reg["vehicles"], reg["registrations"]), "registration_id") == [1, 2, 3, 5, 6, 7]
 
 
 def test_missing_vehicles(reg):
-    assert ids(reports.missing_vehicles(reg["vehicles"], reg["thefts"]), "theft_id") == [2, 3, 4]
+    assert ids(reports.missing_vehicles(reg["vehicles"], reg["thefts"]), "theft_id") == [1, 4, 5]
 
 
 def test_banned_owners_collapse_equal_durations(reg):
     auto = penalties.automatic_bans(reg["people"], reg["fine_batch"]).select("driver_id", "duration")
     bans = reg["bans"].select("driver_id", "duration").unionByName(auto)
     got = sorted((r.person_id, r.duration) for r in reports.banned_owners(reg["people"], reg["vehicles"], bans).collect())
-    assert got == sorted([(P["P3"], 9999), (P["P6"], 9999)])
+    assert got == sorted([(P["P1"], 365), (P["P6"], 120)])
 
 
 def test_vehicles_per_owner(reg):
     got = {r.person_id: r.vehicle_count for r in reports.vehicles_per_owner(reg["people"], reg["vehicles"]).collect()}
-    assert got == {P["P5"]: 2, P["P3"]: 1, P["P4"]: 1, P["P6"]: 1}
+    assert got == {P["P1"]: 3, P["P3"]: 1, P["P6"]: 1, P["P7"]: 1}
 
 
 def test_officer_theft_stats(reg):
     got = {r.person_id: (r.theft_count, r.avg_damage)
            for r in reports.officer_theft_stats(reg["people"], reg["thefts"]).collect()}
-    assert got == {P["P5"]: (2, 500005.0), P["P3"]: (1, 900000.0), P["P4"]: (1, 25000.0)}
+    assert got == {P["P4"]: (3, 1700.0), P["P6"]: (2, 750.0)}
 
 
 def test_never_fined(spark):
     stored = fx.tables(spark, stored_fines=True)
     assert ids(reports.never_fined(stored["people"], stored["fines"]), "person_id") == sorted(
-        P[k] for k in ["P1", "P2", "P4", "P5"])
+        P[k] for k in ["P1", "P3", "P4", "P6"])
 
 
 def test_department_owners_once(reg):
-    assert ids(reports.department_owners(reg["people"], reg["vehicles"]), "person_id") == [P["P5"]]
+    assert ids(reports.department_owners(reg["people"], reg["vehicles"]), "person_id") == sorted([P["P3"], P["P6"]])
 
 
 def test_recovery_rate(reg):
     row = reports.recovery_rate(reg["thefts"]).first()
-    assert (row.found, row.total, row.percent) == (1, 4, 25.0)
-    assert row.message == "25% of stolen vehicles were found."
+    assert (row.found, row.total, row.percent) == (2, 5, 40.0)
+    assert row.message == "40% of stolen vehicles were found."
 
 
 def test_recovery_rate_without_thefts(reg):
@@ -92,32 +91,33 @@ def test_recovery_rate_without_thefts(reg):
 def test_find_by_plate(reg):
     got = {r.lookup_id: (r.status, r.built_year, r.model)
            for r in lookups.find_by_plate(reg["plate_lookups"], reg["registrations"], reg["vehicles"]).collect()}
-    assert got == {1: ("found", 1985, "Gamma"), 2: ("not_found", None, None)}
+    assert got == {1: ("found", 2016, "Finch"), 2: ("not_found", None, None)}
 
 
 def test_record_fines_then_manual_bans(spark, folder, tmp_path):
     result = fines_plan.record_fines(spark, folder, str(tmp_path / "store"))
     rows = sorted((r.arrival_seq, r.fine_id, r.new_score, r.banned) for r in result.collect())
-    assert rows == [(0, 1, 10, False), (1, 2, 20, True), (2, 3, 10, False)]
+    assert rows == [(0, 1, 11, True), (1, 2, 10, False), (2, 3, 11, True), (3, 4, 3, False)]
     store = fines_plan.open_store(spark, str(tmp_path / "store"))
     bans = sorted((r.ban_id, r.driver_id, r.reason, r.duration) for r in store.read("bans").collect())
-    assert [b[1:] for b in bans] == [(P["P6"], "crashed often", 9999), (P["P3"], "speed", 9999),
-                                     (P["P6"], "driver score too high", 9999)]
-    assert bans[2][0] > 2  # a new ban id after the stored ones (ids may leave gaps)
+    assert [b[1:] for b in bans] == [
+        (P["P6"], "unsafe load", 120), (P["P1"], "no insurance", 365), (P["P1"], "blocked a tram", 365),
+        (P["P2"], "driver score too high", 365), (P["P2"], "driver score too high", 30)]
+    assert bans[3][0] > 3  # a new ban id after the stored ones (ids may leave gaps)
     scores = {r.person_id: r.score for r in store.read("people").collect()}
-    assert scores[P["P6"]] == 20 and scores[P["P3"]] == 10
+    assert scores[P["P2"]] == 11 and scores[P["P7"]] == 10
 
 
 def test_snapshot_stays_stale_until_refresh(spark, reg, tmp_path):
     home = str(tmp_path / "snap")
-    assert ids(snapshots.refresh_missing_thefts(spark, reg["thefts"], home), "theft_id") == [2, 3, 4]
+    assert ids(snapshots.refresh_missing_thefts(spark, reg["thefts"], home), "theft_id") == [1, 4, 5]
     newer = reg["thefts"].unionByName(spark.createDataFrame(
-        [(5, V["V2"], P["P4"], fx.D(2022, 4, 28), "School", 200, "missing")], reg["thefts"].schema))
-    assert ids(snapshots.read_missing_thefts(spark, home), "theft_id") == [2, 3, 4]
+        [(6, V["V3"], P["P6"], fx.D(2024, 2, 9), "Depot", 650, "missing")], reg["thefts"].schema))
+    assert ids(snapshots.read_missing_thefts(spark, home), "theft_id") == [1, 4, 5]
     drift = {r.theft_id: r.change for r in snapshots.snapshot_changes(snapshots.read_missing_thefts(spark, home),
                                                                      newer).collect()}
-    assert drift == {5: "added"}
-    assert ids(snapshots.refresh_missing_thefts(spark, newer, home), "theft_id") == [2, 3, 4, 5]
+    assert drift == {6: "added"}
+    assert ids(snapshots.refresh_missing_thefts(spark, newer, home), "theft_id") == [1, 4, 5, 6]
     assert snapshots.snapshot_changes(snapshots.read_missing_thefts(spark, home), newer).count() == 0
 
 
@@ -126,15 +126,15 @@ def test_snapshot_changes_removed_and_changed(spark, reg, tmp_path):
     snapshots.refresh_missing_thefts(spark, reg["thefts"], home)
     from pyspark.sql import functions as F
     now = reg["thefts"].withColumn(
-        "status", F.when(F.col("theft_id") == 2, "found").otherwise(F.col("status"))
-    ).withColumn("damage", F.when(F.col("theft_id") == 3, 11).otherwise(F.col("damage")))
+        "status", F.when(F.col("theft_id") == 4, "found").otherwise(F.col("status"))
+    ).withColumn("damage", F.when(F.col("theft_id") == 5, 11).otherwise(F.col("damage")))
     drift = {r.theft_id: r.change for r in snapshots.snapshot_changes(
         snapshots.read_missing_thefts(spark, home), now).collect()}
-    assert drift == {2: "removed", 3: "changed"}
+    assert drift == {4: "removed", 5: "changed"}
 
 
 def test_jobs_run_on_written_folder(spark, folder):
-    assert jobs.officer_theft_stats(spark, folder).count() == 3
+    assert jobs.officer_theft_stats(spark, folder).count() == 2
     assert jobs.find_by_plate(spark, folder).count() == 2
     assert {r.table_name: r.rows_rejected for r in jobs.load_registry(spark, folder).collect()} == {
         t: 0 for t in ["people", "vehicles", "registrations", "thefts", "fines", "bans"]}
@@ -151,7 +151,7 @@ def test_strict_lookup_fails_on_ambiguous_plate(spark, reg):
     strict = lookups.find_by_plate_strict(reg["plate_lookups"], reg["registrations"], reg["vehicles"])
     assert strict.count() == 2
     twice = reg["registrations"].unionByName(
-        reg["registrations"].filter(F.col("registration_id") == 3).withColumn("registration_id", F.lit(7).cast("long")))
+        reg["registrations"].filter(F.col("registration_id") == 5).withColumn("registration_id", F.lit(8).cast("long")))
     failing = lookups.find_by_plate_strict(reg["plate_lookups"], twice, reg["vehicles"])
-    with pytest.raises(PySparkException, match=L["L3"]):
+    with pytest.raises(PySparkException, match=L["L5"]):
         failing.count()

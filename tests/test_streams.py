@@ -101,7 +101,7 @@ def test_recovery_and_plate_streams(spark, tmp_path):
     reg = fx.tables(spark)
     folder = fx.write(spark, str(tmp_path / "data"))
     rate = stream_rep.stream_recovery_rate(spark, folder, str(tmp_path / "rate")).first()
-    assert (rate.found, rate.total, rate.percent) == (1, 4, 25.0)
+    assert (rate.found, rate.total, rate.percent) == (2, 5, 40.0)
     answers = stream_rep.stream_plate_lookups(spark, folder, str(tmp_path / "plates"))
     batch = lookups.find_by_plate(reg["plate_lookups"], reg["registrations"], reg["vehicles"])
     cols = ["lookup_id", "plate", "status", "built_year", "model"]
@@ -121,7 +121,7 @@ def test_recovery_rate_resumes_counts_after_restart(spark, tmp_path):
     assert (first.found, first.total, first.percent) == (1, 2, 50.0)
     reg["thefts"].filter("theft_id > 2").coalesce(1).write.parquet(os.path.join(landing, "part=1"))
     again = stream_rep.run_recovery_stream(spark, stream(), out).read("recovery_rate").first()
-    assert (again.found, again.total, again.percent) == (1, 4, 25.0)
+    assert (again.found, again.total, again.percent) == (2, 5, 40.0)
 
 
 def test_sink_ignores_a_replayed_micro_batch(spark, tmp_path):
@@ -133,4 +133,4 @@ def test_sink_ignores_a_replayed_micro_batch(spark, tmp_path):
     sink(rows, 0)
     sink(rows, 0)  # the same micro-batch delivered again after a restart
     sink(rows.filter("theft_id = 1"), 1)
-    assert store.read("t").count() == 5
+    assert store.read("t").count() == 6
