@@ -167,6 +167,6 @@ def test_a_citizen_may_record_a_fine(spark):
 def test_plate_on_two_registrations_of_one_vehicle_is_ambiguous(spark):
     from roadledger.operators import lookups
     reg = fx.tables(spark)
-    again = spark.createDataFrame([(7, V["V3"], P["P5"], P["P4"], fx.D(2020, 1, 1), fx.L["L3"])], S.REGISTRATIONS)
+    again = spark.createDataFrame([(8, V["V4"], P["P4"], P["P3"], fx.D(2020, 1, 1), fx.L["L5"])], S.REGISTRATIONS)
     answers = lookups.find_by_plate(reg["plate_lookups"], reg["registrations"].unionByName(again), reg["vehicles"])
     assert {r.lookup_id: r.status for r in answers.collect()}[1] == "ambiguous"
