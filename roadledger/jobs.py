@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger import schemas as S
-from roadledger.operators import intake, lookups, penalties, reports, validation
+from roadledger.operators import enforcement, histories, intake, lookups, penalties, reports, validation
 from roadledger.plans import fines as fines_plan
 from roadledger.plans import people as people_plan
 from roadledger.plans import registry, snapshots
@@ -290,3 +290,35 @@ def fine_history_by_driver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theft_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.theft_hotspots(*_t(spark, data_dir, "thefts"))
+
+
+def ban_expiry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enforcement.ban_expiry_report(*_t(spark, data_dir, "bans"))
+
+
+def fines_during_ban(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enforcement.fines_during_ban(*_t(spark, data_dir, "fines", "bans"))
+
+
+def points_over_limit_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enforcement.points_over_limit_periods(*_t(spark, data_dir, "fines"))
+
+
+def officer_department_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enforcement.officer_department_workload(*_t(spark, data_dir, "people", "registrations", "thefts", "fines"))
+
+
+def vehicle_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.vehicle_history(*_t(spark, data_dir, "registrations", "thefts"))
+
+
+def plate_reuse_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.plate_reuse_chains(*_t(spark, data_dir, "registrations"))
+
+
+def missing_vehicle_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.missing_vehicle_leads(*_t(spark, data_dir, "thefts", "registrations", "plate_lookups"))
+
+
+def theft_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.theft_networks(*_t(spark, data_dir, "thefts", "vehicles", "registrations"))

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -44,6 +44,18 @@ def run_dir(spark: SparkSession, *parts: str) -> str:
     return job_dir(spark, *parts, uuid.uuid4().hex[:12])
 
 
+def staged(df: DataFrame, job: str = "staged") -> DataFrame:
+    """The same rows, written once below the session's checkpoint folder and read back.
+
+    Cuts the lineage: later steps, retries and lost executors reread the files.
+    The planner knows the size of the written table, so it broadcasts one only
+    when that size is below the session's threshold.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join(base: str, *parts: str) -> str:
     if "://" in base:
         return "/".join([base.rstrip("/"), *parts])
