@@ -5,24 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.sources.workspace import join, run_dir
+from roadledger.sources import workspace
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table (a file or a folder of parts) of a data folder."""
-    return spark.read.parquet(join(data_dir, f"{name}.parquet"))
+    return spark.read.parquet(workspace.join(data_dir, f"{name}.parquet"))
 
 
 def staged(df: DataFrame) -> DataFrame:
-    """The same rows, written once below the session's checkpoint folder and read back.
-
-    Cuts the lineage: later steps, retries and lost executors reread the files.
-    The planner knows the size of the written table, so it broadcasts one only
-    when that size is below the session's threshold.
-    """
-    path = run_dir(df.sparkSession, "corpus")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """The same rows, written once to the shared folder and read back."""
+    return workspace.staged(df, "corpus")
 
 
 def unused_name(df: DataFrame, base: str) -> str:
