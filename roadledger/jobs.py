@@ -18,7 +18,7 @@ from roadledger import schemas as S
 from roadledger.operators import enforcement, histories, intake, lookups, penalties, reports, validation
 from roadledger.plans import fines as fines_plan
 from roadledger.plans import people as people_plan
-from roadledger.plans import registry, snapshots
+from roadledger.plans import nightly, registry, snapshots
 from roadledger.sources import workspace
 from roadledger.sources.store import TableStore
 from roadledger.sources.tables import load_tables, read_table
@@ -232,6 +232,11 @@ def record_fines_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return fines_plan.record_fines_in_batches(spark, data_dir, workspace.run_dir(spark, "fines_in_batches"))
 
 
+def nightly_registry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace last night's registry, snapshot and reports of this input; one row per person."""
+    return nightly.nightly_registry_run(spark, data_dir, _home(spark, "nightly", data_dir))
+
+
 def missing_thefts_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored snapshot of unresolved thefts and return it."""
     thefts = read_table(spark, data_dir, "thefts")

@@ -16,24 +16,27 @@ from pyspark.sql import functions as F
 from roadledger import schemas as S
 from roadledger.functions import rules as R
 from roadledger.functions.casting import apply_defaults, coerce_types
+from roadledger.operators.validation import join_badges
+from roadledger.sources.workspace import staged
 
 PERSON_DEFAULTS = {"score": 0}  # an omitted score is 0; other omitted columns are NULL
 
 
 def coerce_person_intake(intake: DataFrame) -> DataFrame:
-    """Distinct intake rows typed to the people columns, with ``cast_failures``."""
-    return coerce_types(intake.dropDuplicates(["intake_seq"]), S.PEOPLE, keep=["intake_seq", "given"])
+    """Distinct intake rows typed to the people columns, with ``cast_failures`` and the id as typed in."""
+    distinct = intake.dropDuplicates(["intake_seq"]).withColumn("raw_person_id", F.col("person_id"))
+    return coerce_types(distinct, S.PEOPLE, keep=["intake_seq", "given", "raw_person_id"])
 
 
 def apply_person_defaults(typed: DataFrame) -> DataFrame:
     """Replace omitted columns (absent from ``given``) by their defaults."""
-    return apply_defaults(typed, S.PEOPLE, PERSON_DEFAULTS, keep=["intake_seq", "cast_failures"])
+    return apply_defaults(typed, S.PEOPLE, PERSON_DEFAULTS,
+                          keep=["intake_seq", "cast_failures", "raw_person_id"])
 
 
 def prepared_intake(intake: DataFrame) -> DataFrame:
-    """Typed and defaulted intake with the raw person id kept as ``raw_person_id``."""
-    raw = intake.dropDuplicates(["intake_seq"]).select("intake_seq", F.col("person_id").alias("raw_person_id"))
-    return apply_person_defaults(coerce_person_intake(intake)).join(raw, "intake_seq", "inner")
+    """Typed and defaulted intake."""
+    return apply_person_defaults(coerce_person_intake(intake))
 
 
 def _local_failures(df: DataFrame) -> Column:
@@ -64,10 +67,8 @@ def validate_person_intake(intake: DataFrame, people: DataFrame) -> DataFrame:
         F.min("intake_seq").alias("_first_id"))
     first_badge = rows.filter(F.col("badge_no").isNotNull()).groupBy("badge_no").agg(
         F.min("intake_seq").alias("_first_badge"))
-    joined = (
-        rows.join(stored_ids, "person_id", "left").join(stored_badges, "badge_no", "left")
-        .join(first_id, "person_id", "left").join(first_badge, "badge_no", "left")
-    )
+    badges = stored_badges.join(first_badge, "badge_no", "full")
+    joined = join_badges(rows.join(stored_ids, "person_id", "left").join(first_id, "person_id", "left"), badges, "intake_seq")
     pk_bad = (
         F.col("person_id").isNull() | F.col("_id_stored").isNotNull()
         | (F.col("intake_seq") > F.col("_first_id"))
@@ -87,16 +88,16 @@ def validate_person_intake(intake: DataFrame, people: DataFrame) -> DataFrame:
 def screen_person_intake(intake: DataFrame, people: DataFrame) -> DataFrame:
     """Decide which intake rows may be appended to people.
 
-    A row is accepted when it breaks no row rule, its id and badge are not
-    stored yet, and among the otherwise valid rows sharing its id (and its
-    badge) it has the smallest intake_seq.  Returns the typed people columns
+    Rows are taken in intake_seq order: one is accepted when it breaks no row
+    rule and its id and badge are neither stored nor those of a row accepted
+    before it.  Returns the typed people columns
     with ``intake_seq``, ``raw_person_id``, ``accepted`` and ``rules``.
     """
     rows = prepared_intake(intake)
     stored_ids = people.select(F.col("person_id"), F.lit(True).alias("_id_stored")).dropDuplicates(["person_id"])
     stored_badges = people.filter(F.col("badge_no").isNotNull()).select(
         "badge_no", F.lit(True).alias("_badge_stored")).dropDuplicates(["badge_no"])
-    joined = rows.join(stored_ids, "person_id", "left").join(stored_badges, "badge_no", "left")
+    joined = join_badges(rows.join(stored_ids, "person_id", "left"), stored_badges, "intake_seq")
     base = F.concat(
         _local_failures(joined),
         F.array(
@@ -106,12 +107,11 @@ def screen_person_intake(intake: DataFrame, people: DataFrame) -> DataFrame:
                    _key_struct("badge_no", "unique")),
         ),
     )
-    checked = joined.withColumn("_base", F.filter(base, lambda x: x.isNotNull())).drop("_id_stored", "_badge_stored")
-    ok = checked.filter(F.size("_base") == 0)
-    first_id = ok.groupBy("person_id").agg(F.min("intake_seq").alias("_first_id"))
-    first_badge = ok.filter(F.col("badge_no").isNotNull()).groupBy("badge_no").agg(
-        F.min("intake_seq").alias("_first_badge"))
-    ranked = checked.join(first_id, "person_id", "left").join(first_badge, "badge_no", "left")
+    checked = staged(joined.withColumn("_base", F.filter(base, lambda x: x.isNotNull())).drop("_id_stored", "_badge_stored"))
+    taken = first_comers(checked.filter(F.size("_base") == 0))
+    ids = taken.select("person_id", F.col("intake_seq").alias("_first_id"))
+    badges = taken.filter("badge_no IS NOT NULL").select("badge_no", F.col("intake_seq").alias("_first_badge"))
+    ranked = join_badges(checked.join(ids, "person_id", "left"), badges, "intake_seq")
     valid_so_far = F.size("_base") == 0
     lost_id = valid_so_far & (F.col("intake_seq") > F.col("_first_id"))
     lost_badge = valid_so_far & F.col("badge_no").isNotNull() & (F.col("intake_seq") > F.col("_first_badge"))
@@ -125,6 +125,29 @@ def screen_person_intake(intake: DataFrame, people: DataFrame) -> DataFrame:
         "intake_seq", "raw_person_id", *S.PEOPLE.names, "accepted", "rules")
 
 
+def first_comers(valid: DataFrame) -> DataFrame:
+    """The rows that get in when each takes its id and badge away from all later ones.
+
+    A row that is first for both its id and its badge gets in and puts out the
+    rows that share either; the rest is decided again.  Nearly every
+    row is decided at once: each further pass needs a chain of rows that
+    share by turns an id and a badge.
+    """
+    columns = ["intake_seq", "person_id", "badge_no"]
+    undecided, accepted = staged(valid.select(*columns)), None
+    while accepted is None or not undecided.isEmpty():
+        first_id = undecided.groupBy("person_id").agg(F.min("intake_seq").alias("_first_id"))
+        first_badge = undecided.filter("badge_no IS NOT NULL").groupBy("badge_no").agg(
+            F.min("intake_seq").alias("_first_badge"))
+        won = staged(join_badges(undecided.join(first_id, "person_id"), first_badge, "intake_seq").filter(
+            "intake_seq = _first_id AND (badge_no IS NULL OR intake_seq = _first_badge)").select(*columns))
+        accepted = won if accepted is None else accepted.unionByName(won)
+        taken = won.filter("badge_no IS NOT NULL").select("badge_no", F.lit(True).alias("_taken"))
+        undecided = staged(join_badges(undecided.join(won, "person_id", "left_anti"), taken, "intake_seq").filter(
+            "_taken IS NULL").select(*columns))
+    return accepted
+
+
 def intake_decisions(screened: DataFrame) -> DataFrame:
     """(intake_seq, person_id as typed, accepted, rules)."""
     return screened.select("intake_seq", F.col("raw_person_id").alias("person_id"), "accepted", "rules")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from roadledger import schemas as S
 from roadledger.functions import rules as R
+from roadledger.sources.workspace import staged
 
 DEFAULT_CHUNK = 1 << 20
 
@@ -78,20 +79,22 @@ def person_keys(people: DataFrame) -> DataFrame:
     return people.select("person_id", "score").dropDuplicates(["person_id"])
 
 
-def fine_failures(batch: DataFrame, people: DataFrame, dedupe: bool = True) -> DataFrame:
+def fine_failures(batch: DataFrame, people: DataFrame) -> DataFrame:
     """Distinct batch rows with ``_failures`` (array<struct<column_name, rule>>)
     and the driver's stored score as ``opening_score``.
 
     A fine is valid when driver and officer are known people, reason and place
     are non-empty and at most 50 bytes, points and validity are present, at
-    least 0 and below 10^10, and the date is present.  ``dedupe=False`` leaves
-    re-sent copies to the caller (a stream removes them with its own state).
+    least 0 and below 10^10, and the date is present.
     """
     keys = person_keys(people)
     drivers = keys.select(F.col("person_id").alias("driver_id"), F.lit(True).alias("_driver_known"),
                           F.col("score").alias("opening_score"))
-    officers = keys.select(F.col("person_id").alias("officer_id"), F.lit(True).alias("_officer_known"))
-    rows = (distinct_arrivals(batch) if dedupe else batch).join(drivers, "driver_id", "left").join(officers, "officer_id", "left")
+    # Few officers write many fines, so their ids are made distinct before they meet people.
+    officers = batch.select("officer_id").distinct().join(
+        people.select(F.col("person_id").alias("officer_id")), "officer_id", "left_semi").withColumn(
+        "_officer_known", F.lit(True))
+    rows = distinct_arrivals(batch).join(drivers, "driver_id", "left").join(officers, "officer_id", "left")
     checks = []
     for c in FINE_COLUMNS:
         text = c in ("driver_id", "officer_id", "reason", "place")
@@ -131,10 +134,14 @@ def score_fines(valid: DataFrame, order: str = "arrival_seq", threshold: int = S
 
 def driver_scores(people: DataFrame, batch: DataFrame) -> DataFrame:
     """Every person's score after adding the points of their valid new fines."""
-    added = valid_fines(batch, people).groupBy("driver_id").agg(F.sum("points").alias("_added"))
-    return people.select("person_id", "score").join(
-        added.withColumnRenamed("driver_id", "person_id"), "person_id", "left"
-    ).select("person_id", (F.col("score") + F.coalesce(F.col("_added"), F.lit(0).cast("long"))).alias("score"))
+    return with_points(people.select("person_id", "score"), valid_fines(batch, people))
+
+
+def with_points(people: DataFrame, fines: DataFrame) -> DataFrame:
+    """``people`` with the ``points`` of each ``driver_id`` added to their scores (NULL stays NULL)."""
+    added = fines.groupBy(F.col("driver_id").alias("person_id")).agg(F.sum("points").alias("_added"))
+    score = F.col("score") + F.coalesce(F.col("_added"), F.lit(0).cast("long"))
+    return people.join(added, "person_id", "left").withColumn("score", score).select(*people.columns)
 
 
 def ban_rows(scored: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -181,33 +188,28 @@ def assign_fine_ids(batch: DataFrame, fines: DataFrame) -> DataFrame:
 
 
 def record_fines_frames(people: DataFrame, fines: DataFrame, bans: DataFrame, batch: DataFrame,
-                        threshold: int = S.BAN_THRESHOLD, chunk: int = DEFAULT_CHUNK,
-                        materialize=None) -> dict[str, DataFrame]:
+                        order: str = "arrival_seq", threshold: int = S.BAN_THRESHOLD,
+                        chunk: int = DEFAULT_CHUNK) -> dict[str, DataFrame]:
     """Everything one batch of new fines changes, as DataFrames.
 
     Returns ``result`` (arrival_seq, fine_id, driver_id, new_score, banned),
     ``new_fines`` and ``new_bans`` to append, ``people`` with updated scores
-    and ``quarantine`` of rows that cannot be recorded.  ``materialize``
-    (for example ``DataFrame.checkpoint``) is applied to the checked and the
-    scored fines, which every output reuses.
+    and ``quarantine`` of rows that cannot be recorded.  Fines count in the
+    order of the column ``order``.  The checked and the scored fines are
+    written once, since every output reuses them.
     """
-    keep = materialize or (lambda df: df)
-    checked = keep(fine_failures(batch, people))
+    checked = staged(fine_failures(batch, people))
     base = min_order(batch, "arrival_seq")
     valid = checked.filter(F.size("_failures") == 0).drop("_failures")
-    scored = keep(assign_ids(score_fines(valid, threshold=threshold, chunk=chunk), "arrival_seq", "fine_id",
-                             max_id(fines, "fine_id"), base))
+    scored = staged(assign_ids(score_fines(valid, order, threshold, chunk), "arrival_seq", "fine_id",
+                               max_id(fines, "fine_id"), base))
     result = scored.select("arrival_seq", "fine_id", "driver_id", "new_score", "banned")
     new_fines = scored.select("fine_id", *FINE_COLUMNS)
     bans_by_arrival = assign_ids(ban_rows(scored, keep=["batch_no"]), "arrival_seq", "ban_id",
                                  max_id(bans, "ban_id"), base).select(
         "ban_id", "driver_id", "officer_id", "reason", "duration", "issued_on", "batch_no", "arrival_seq")
-    added = scored.groupBy("driver_id").agg(F.sum("points").alias("_added"))
-    updated = people.join(added.withColumnRenamed("driver_id", "person_id"), "person_id", "left").withColumn(
-        "score", F.col("score") + F.coalesce(F.col("_added"), F.lit(0).cast("long"))
-    ).select(*S.PEOPLE.names)
     return {"result": result, "new_fines": new_fines, "new_bans": bans_by_arrival.drop("batch_no", "arrival_seq"),
-            "people": updated, "quarantine": quarantine_rows(checked),
+            "people": with_points(people, scored), "quarantine": quarantine_rows(checked),
             "scored": scored, "checked": checked, "new_bans_by_arrival": bans_by_arrival}
 
 

@@ -6,7 +6,7 @@ first column as text.  Row-local rules of one table are evaluated in a single
 projection that builds an array of failed rules and explodes it, so a table
 is scanned once whatever the number of rules.  Key and uniqueness checks
 aggregate by the key (a partial aggregate, so a hot key collapses before the
-shuffle) and reference checks are anti joins against the parent keys.
+shuffle) and reference checks compare distinct references with the parent keys.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from roadledger import schemas as S
 from roadledger.functions import rules as R
+from roadledger.sources.workspace import staged
 
 VIOLATION_COLUMNS = ["table_name", "row_key", "column_name", "rule"]
 
@@ -71,45 +72,48 @@ def unique_badge_violations(people: DataFrame) -> DataFrame:
     )
 
 
-def foreign_key_violations(child: DataFrame, table: str, column: str, parent: DataFrame,
-                           parent_table: str, skip_empty: bool = True) -> DataFrame:
-    """Non-NULL references with no exactly equal parent key.
+def dangling_references(references: list[DataFrame], keys: DataFrame) -> DataFrame:
+    """Distinct values (``reference``) of one-column tables that are no parent key.
 
-    With ``skip_empty`` an empty reference is treated as missing (it fails
-    'required', not this rule).
+    The references are made distinct before the anti join (a partial
+    aggregate, so an officer on a tenth of all rows is one row here).  The few
+    dangling values are written, so their size is known and the join back to
+    the rows is a broadcast only when they are small.
     """
-    pk = S.PRIMARY_KEYS[parent_table]
-    refs = child.select(_row_key(table), F.col(column).alias("_ref")).filter(F.col("_ref").isNotNull())
-    if skip_empty:
-        refs = refs.filter(F.col("_ref") != "")
-    parents = parent.select(F.col(pk).alias("_ref"))
-    return refs.join(parents, "_ref", "left_anti").select(
-        F.lit(table).alias("table_name"), "row_key",
-        F.lit(column).alias("column_name"), F.lit("foreign_key").alias("rule"),
-    )
+    values = _union([r.toDF("reference") for r in references]).filter("reference IS NOT NULL").distinct()
+    return staged(values.join(keys.toDF("reference"), "reference", "left_anti"))
+
+
+def join_badges(rows: DataFrame, badges: DataFrame, spread_by: str) -> DataFrame:
+    """Left join on ``badge_no``.
+
+    Most people have no badge.  They get a key of their own that no badge
+    equals, so they spread over all tasks instead of filling one.
+    """
+    key = F.coalesce(F.col("badge_no").cast("string"), F.concat(F.lit("none:"), F.col(spread_by).cast("string")))
+    right = badges.withColumn("_badge", F.col("badge_no").cast("string")).drop("badge_no")
+    return rows.withColumn("_badge", key).join(right, "_badge", "left").drop("_badge")
 
 
 def all_foreign_key_violations(tables: dict[str, DataFrame], skip_empty: bool = True) -> DataFrame | None:
-    """All ten references at once: the references to one parent table from
-    every child column are unioned and anti-joined to that parent's keys in a
-    single join, so each parent is shuffled once, not once per reference."""
+    """Non-NULL references that name no parent, for all ten references.
+
+    With ``skip_empty`` an empty reference counts as missing (it fails
+    'required', not this rule).
+    """
     parts = []
     for parent in sorted({p for _, _, p in S.FOREIGN_KEYS}):
-        if parent not in tables:
-            continue
-        refs = _union([
-            tables[t].select(F.lit(t).alias("table_name"), _row_key(t), F.lit(c).alias("column_name"),
-                             F.col(c).alias("_ref"))
-            for t, c, p in S.FOREIGN_KEYS if p == parent and t in tables
-        ])
-        if refs is None:
+        children = [(t, c) for t, c, p in S.FOREIGN_KEYS if p == parent and t in tables]
+        if parent not in tables or not children:
             continue
-        refs = refs.filter(F.col("_ref").isNotNull())
+        dangling = dangling_references([tables[t].select(c) for t, c in children],
+                                       tables[parent].select(S.PRIMARY_KEYS[parent]))
         if skip_empty:
-            refs = refs.filter(F.col("_ref") != "")
-        keys = tables[parent].select(F.col(S.PRIMARY_KEYS[parent]).alias("_ref"))
-        parts.append(refs.join(keys, "_ref", "left_anti").select(
-            "table_name", "row_key", "column_name", F.lit("foreign_key").alias("rule")))
+            dangling = dangling.filter("reference <> ''")
+        parts += [
+            tables[t].select(_row_key(t), F.col(c).alias("reference")).join(dangling, "reference", "left_semi").select(
+                F.lit(t).alias("table_name"), "row_key", F.lit(c).alias("column_name"), F.lit("foreign_key").alias("rule"))
+            for t, c in children]
     return _union(parts)
 
 

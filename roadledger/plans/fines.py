@@ -5,8 +5,7 @@ stored fines, adds their points to the drivers' scores, derives the automatic
 bans and quarantines the rest.  Fines, scores, bans and the quarantine are
 published as one version of the registry store, so they change together or
 not at all.  The checked and scored fines are computed once and every
-output is derived from them: they are written once into the store's folder
-(a staging area readers never see) and read back.
+output is derived from them.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from roadledger import schemas as S
 from roadledger.operators import penalties
 from roadledger.sources.store import TableStore
 from roadledger.sources.tables import read_table, table_path
+from roadledger.sources.workspace import staged
 
 RECORDED = T.StructType([
     T.StructField("arrival_seq", T.LongType()), T.StructField("fine_id", T.LongType()),
@@ -30,7 +30,9 @@ FINE_QUARANTINE = T.StructType(
     + [f for f in S.FINES.fields if f.name != "fine_id"]
     + [T.StructField("rules", T.ArrayType(T.StringType()))]
 )
-STORE_SCHEMAS = {**S.REGISTRY_SCHEMAS, "recorded_fines": RECORDED, "fine_quarantine": FINE_QUARANTINE}
+SCORE_CHANGES = T.StructType([T.StructField("driver_id", T.StringType()), T.StructField("points", T.LongType())])
+STORE_SCHEMAS = {**S.REGISTRY_SCHEMAS, "recorded_fines": RECORDED, "fine_quarantine": FINE_QUARANTINE,
+                 "score_changes": SCORE_CHANGES}
 
 
 def open_store(spark: SparkSession, store_root: str, data_dir: str | None = None) -> TableStore:
@@ -47,9 +49,9 @@ def open_store(spark: SparkSession, store_root: str, data_dir: str | None = None
 def record_batch(store: TableStore, batch: DataFrame, note: str | None = None,
                  chunk: int = penalties.DEFAULT_CHUNK) -> int:
     """Record one batch of new fines into the store; returns the new version."""
+    fold_score_changes(store)
     frames = penalties.record_fines_frames(
-        store.read("people"), store.read("fines"), store.read("bans"), batch,
-        chunk=chunk, materialize=store.stage)
+        store.read("people"), store.read("fines"), store.read("bans"), batch, chunk=chunk)
     return store.commit(
         replace={"people": frames["people"]},
         append={"fines": frames["new_fines"], "bans": frames["new_bans"],
@@ -76,68 +78,51 @@ def not_yet_recorded(store: TableStore, batch: DataFrame) -> DataFrame:
     """The arrivals that the store has neither recorded nor quarantined, so that a rerun adds nothing."""
     seen = store.read("recorded_fines").select("arrival_seq").unionByName(
         store.read("fine_quarantine").select("arrival_seq"))
-    return batch.join(store.stage(seen.distinct()), "arrival_seq", "left_anti").select(*batch.columns)
+    return batch.join(staged(seen.distinct()), "arrival_seq", "left_anti").select(*batch.columns)
+
+
+def current_people(store: TableStore) -> DataFrame:
+    """The stored people with the points of delivery batches that are not in their scores yet."""
+    return penalties.with_points(store.read("people"), store.read("score_changes"))
 
 
 def record_fines_in_batches(spark: SparkSession, data_dir: str, store_root: str,
                             chunk: int = penalties.DEFAULT_CHUNK) -> DataFrame:
     """Record ``fine_batch`` delivery batch by delivery batch, in batch_no order.
 
-    Each batch is recorded on the state the previous one left and published
-    on its own, so a stopped run resumes at the first batch not yet stored.
-    Returns, per person whose score changed or who got new automatic bans,
-    the final score and the number of new automatic bans.
+    The fines are checked and scored in one pass, by batch and then arrival,
+    which gives each the score it would get on the state the previous batch
+    left.  Each batch's fines, bans and score changes are published on their
+    own, so a stopped run resumes at the first batch not yet stored.  The score
+    changes are folded into people once, at the end.  Returns, per person whose
+    score changed or who got new automatic bans, the final score and the
+    number of new automatic bans.
     """
     store = open_store(spark, store_root, data_dir)
-    batch = read_table(spark, data_dir, "fine_batch")
-    pending = store.stage(not_yet_recorded(store, batch))
-    spans = [tuple(r) for r in pending.groupBy("batch_no").agg(
-        F.min("arrival_seq"), F.max("arrival_seq")).orderBy("batch_no").collect()]
-    if _in_arrival_order(spans):
-        _record_batches_in_one_pass(store, pending, [b for b, _, _ in spans], chunk)
-    else:
-        for number, _, _ in spans:
-            record_batch(store, pending.filter(F.col("batch_no") == number), note=f"batch_no={number}", chunk=chunk)
+    place = F.col("batch_no") * F.lit(1 << 40) + F.col("arrival_seq")
+    pending = staged(not_yet_recorded(store, read_table(spark, data_dir, "fine_batch")).withColumn("_place", place))
+    numbers = sorted(r[0] for r in pending.select("batch_no").distinct().collect())
+    frames = penalties.record_fines_frames(
+        current_people(store), store.read("fines"), store.read("bans"), pending, order="_place", chunk=chunk)
+    for number in numbers:
+        this = F.col("batch_no") == number
+        scored = frames["scored"].filter(this)
+        store.commit(append={
+            "fines": scored.select("fine_id", *penalties.FINE_COLUMNS),
+            "bans": frames["new_bans_by_arrival"].filter(this),
+            "fine_quarantine": penalties.quarantine_rows(frames["checked"].filter(this)),
+            "recorded_fines": scored,
+            "score_changes": scored.groupBy("driver_id").agg(F.sum("points").alias("points")),
+        }, note=f"batch_no={number}")
+    fold_score_changes(store)
     return batch_outcome(read_table(spark, data_dir, "people"), store.read("people"), store.read("recorded_fines"))
 
 
-def _in_arrival_order(spans: list[tuple]) -> bool:
-    """True when every delivery batch arrives wholly after the one before it."""
-    return all(prev[2] < nxt[1] for prev, nxt in zip(spans, spans[1:]))
-
-
-def _record_batches_in_one_pass(store: TableStore, pending: DataFrame, numbers: list[int], chunk: int) -> None:
-    """Record batches that follow arrival order from one scoring pass.
-
-    When each batch arrives after the previous one, recording them one by one
-    scores every fine on exactly the running total a single pass in arrival
-    order gives, and the id formula stays increasing across batches.  So the
-    fines are checked and scored once, and each batch's slice is published in
-    turn (fines, bans, quarantine, and people with the points of the batches
-    so far), one version per batch as if recorded separately.
-    """
-    people = store.read("people")
-    frames = penalties.record_fines_frames(
-        people, store.read("fines"), store.read("bans"), pending, chunk=chunk, materialize=store.stage)
-    scored, checked = frames["scored"], frames["checked"]
-    bans = frames["new_bans_by_arrival"]
-    for number in numbers:
-        this = F.col("batch_no") == F.lit(number)
-        added = scored.filter(F.col("batch_no") <= F.lit(number)).groupBy(
-            F.col("driver_id").alias("person_id")).agg(F.sum("points").alias("_added"))
-        people_now = people.join(added, "person_id", "left").withColumn(
-            "score", F.col("score") + F.coalesce(F.col("_added"), F.lit(0).cast("long"))).select(*S.PEOPLE.names)
-        store.commit(
-            replace={"people": people_now},
-            append={
-                "fines": scored.filter(this).select("fine_id", *penalties.FINE_COLUMNS),
-                "bans": bans.filter(this).drop("batch_no", "arrival_seq"),
-                "fine_quarantine": penalties.quarantine_rows(checked.filter(this)),
-                "recorded_fines": scored.filter(this).select(*RECORDED.names),
-            },
-            order=["people", "fines", "bans", "fine_quarantine", "recorded_fines"],
-            note=f"batch_no={number}",
-        )
+def fold_score_changes(store: TableStore) -> None:
+    """Write the points of recorded delivery batches into people, if there are any."""
+    if store.has("score_changes") and not store.read("score_changes").isEmpty():
+        store.commit(replace={"people": current_people(store),
+                              "score_changes": store.read("score_changes").limit(0)}, note="score changes folded")
 
 
 def batch_outcome(before: DataFrame, after: DataFrame, recorded: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from roadledger import schemas as S
 from roadledger.operators import intake
 from roadledger.sources.store import TableStore
 from roadledger.sources.tables import read_table, table_path
+from roadledger.sources.workspace import staged
 
 PERSON_QUARANTINE = T.StructType(
     [T.StructField("intake_seq", T.LongType()), T.StructField("raw_person_id", T.StringType())]
@@ -39,8 +40,7 @@ def append_validated_people(spark: SparkSession, data_dir: str, store_root: str)
     store = TableStore(spark, store_root, STORE_SCHEMAS)
     if store.version() is None:
         store.adopt({"people": table_path(data_dir, "people")}, note="adopted")
-    screened = intake.screen_person_intake(read_table(spark, data_dir, "person_intake"),
-                                           store.read("people")).checkpoint()
+    screened = staged(intake.screen_person_intake(read_table(spark, data_dir, "person_intake"), store.read("people")))
     store.commit(
         append={
             "people": screened.filter(F.col("accepted")).select(*S.PEOPLE.names),

@@ -24,8 +24,10 @@ from pyspark.sql import types as T
 
 from roadledger import schemas as S
 from roadledger.functions import rules as R
+from roadledger.operators.validation import dangling_references, join_badges
 from roadledger.sources.store import TableStore
 from roadledger.sources.tables import load_tables
+from roadledger.sources.workspace import staged
 
 VIOLATIONS = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("row_key", T.StringType()),
@@ -47,26 +49,11 @@ def _struct(column: str, rule: str):
     return F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"))
 
 
-def dangling_references(df: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
-    """Distinct values of ``column`` that name no parent key.
-
-    The references are made distinct before the anti join (a partial
-    aggregate, so an officer on a tenth of all rows is one row here), so only
-    distinct values are shuffled, never the table's rows.
-    """
-    refs = df.select(column).filter(F.col(column).isNotNull()).distinct()
-    return refs.join(parent_keys, column, "left_anti")
-
-
-def flag_table(df: DataFrame, table: str, accepted_parents: dict[str, DataFrame], materialize=None) -> DataFrame:
+def flag_table(df: DataFrame, table: str, accepted_parents: dict[str, DataFrame]) -> DataFrame:
     """The table's rows with ``_failures``: every rule each row breaks.
 
     ``accepted_parents`` maps a parent table name to its accepted rows.
-    References are checked through the set of dangling values; with
-    ``materialize`` that set is written first, so its real size is known and
-    the join back to the rows is a broadcast only when the set is small.
     """
-    keep = materialize or (lambda frame: frame)
     key = S.PRIMARY_KEYS[table]
     shared_keys = (
         df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter((F.col("_n") >= 2) & F.col(key).isNotNull())
@@ -79,36 +66,33 @@ def flag_table(df: DataFrame, table: str, accepted_parents: dict[str, DataFrame]
             df.filter(F.col("badge_no").isNotNull()).groupBy("badge_no").agg(F.count(F.lit(1)).alias("_b"))
             .filter(F.col("_b") >= 2).select("badge_no", F.lit(True).alias("_badge_shared"))
         )
-        rows = rows.join(shared_badges, "badge_no", "left")
+        rows = join_badges(rows, shared_badges, spread_by=key)
         extra.append(F.when(R.fails(F.col("_badge_shared")), _struct("badge_no", "unique")))
     for child, column, parent in S.FOREIGN_KEYS:
         if child != table:
             continue
         pk = S.PRIMARY_KEYS[parent]
         flag = f"_dangling_{column}"
-        keys = accepted_parents[parent].select(F.col(pk).alias(column))
-        dangling = keep(dangling_references(df, column, keys)).withColumn(flag, F.lit(True))
+        dangling = dangling_references([df.select(column)], accepted_parents[parent].select(pk)).select(
+            F.col("reference").alias(column), F.lit(True).alias(flag))
         rows = rows.join(dangling, column, "left")
         extra.append(F.when(R.fails(F.col(flag)), _struct(column, "foreign_key")))
     failures = F.concat(R.failure_array(R.row_checks(table)), F.filter(F.array(*extra), lambda x: x.isNotNull()))
     return rows.select(*S.REGISTRY_SCHEMAS[table].names, failures.alias("_failures"))
 
 
-def validated_registry(tables: dict[str, DataFrame], materialize=None
-                       ) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+def validated_registry(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
     """(accepted tables, violations, summary) for the six registry tables.
 
-    ``materialize`` (for example ``TableStore.stage``) writes each table's
-    flagged rows once; every output, and the children's reference checks, are
-    derived from that copy, so no table is validated twice and lineage stays
-    short.
+    Each table's flagged rows are written once; every output, and the
+    children's reference checks, are derived from that copy, so no table is
+    validated twice and lineage stays short.
     """
-    keep = materialize or (lambda df: df)
     accepted: dict[str, DataFrame] = {}
     violations: list[DataFrame] = []
     summaries: list[DataFrame] = []
     for table in S.LOAD_ORDER:
-        flagged = keep(flag_table(tables[table], table, accepted, materialize))
+        flagged = staged(flag_table(tables[table], table, accepted))
         accepted[table] = flagged.filter(F.size("_failures") == 0).drop("_failures")
         key = S.PRIMARY_KEYS[table]
         violations.append(flagged.select(
@@ -138,7 +122,7 @@ def load_registry(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
     """
     tables = load_tables(spark, input_dir)
     store = TableStore(spark, output_dir, STORE_SCHEMAS)
-    accepted, violations, summary = validated_registry(tables, materialize=store.stage)
+    accepted, violations, summary = validated_registry(tables)
     store.commit(replace={**accepted, "violations": violations, "load_summary": summary},
                  order=[*S.LOAD_ORDER, "violations", "load_summary"], note="load")
     return store.read("load_summary")
@@ -163,7 +147,7 @@ def screen_batch(stored: dict[str, DataFrame], table: str, batch: DataFrame) ->
     if table == "people":
         badges = stored["people"].filter(F.col("badge_no").isNotNull()).select(
             "badge_no", F.lit(True).alias("_badge_taken")).dropDuplicates(["badge_no"])
-        flagged = flagged.join(badges, "badge_no", "left")
+        flagged = join_badges(flagged, badges, spread_by=key)
         extra.append(F.when(R.fails(F.col("_badge_taken")), _struct("badge_no", "unique")))
     failures = F.concat(F.col("_failures"), F.filter(F.array(*extra), lambda x: x.isNotNull()))
     return flagged.select(*S.REGISTRY_SCHEMAS[table].names, failures.alias("_failures"))
@@ -180,7 +164,7 @@ def append_validated(store: TableStore, table: str, batch: DataFrame) -> tuple[D
     if table == "fines":
         raise ValueError("record new fines with roadledger.plans.fines, which also updates scores and bans")
     current = {name: store.read(name) for name in S.LOAD_ORDER}
-    flagged = store.stage(screen_batch(current, table, batch))
+    flagged = staged(screen_batch(current, table, batch))
     key = S.PRIMARY_KEYS[table]
     accepted = flagged.filter(F.size("_failures") == 0).drop("_failures")
     rejected = flagged.filter(F.size("_failures") > 0).select(

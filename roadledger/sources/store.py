@@ -34,7 +34,10 @@ LOG_SCHEMA = T.StructType([
 
 
 class TableStore:
-    """Versioned tables under one root folder (one writer at a time)."""
+    """Versioned tables under one root folder (one writer at a time).
+
+    Tables without a declared schema keep the columns they are written with.
+    """
 
     FORMAT = "store1"  # layout of the log; part of stable job folder names
 
@@ -92,11 +95,11 @@ class TableStore:
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         segments = self.manifest(version).get(name, ([], None))[0]
-        schema = self.schemas[name]
         if not segments:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], self.schemas[name])
         paths = [s if "/" in s else join(self.root, name, s) for s in segments]
-        return self.spark.read.schema(schema).parquet(*paths)
+        reader = self.spark.read.schema(self.schemas[name]) if name in self.schemas else self.spark.read
+        return reader.parquet(*paths)
 
     def read_last_segment(self, name: str) -> DataFrame:
         """Only the rows the latest write to a table added."""
@@ -104,33 +107,31 @@ class TableStore:
         path = segments[-1] if "/" in segments[-1] else join(self.root, name, segments[-1])
         return self.spark.read.schema(self.schemas[name]).parquet(path)
 
-    def read_all(self) -> dict[str, DataFrame]:
-        return {name: self.read(name) for name in self.manifest()}
-
     # -- writing ----------------------------------------------------------------
     def write_segment(self, name: str, df: DataFrame) -> str:
         """Write rows as a new, not yet committed segment; returns its id."""
         seg = f"seg-{uuid.uuid4().hex}"
-        df.select(*self.schemas[name].names).write.mode("errorifexists").parquet(join(self.root, name, seg))
+        columns = self.schemas[name].names if name in self.schemas else df.columns
+        df.select(*columns).write.mode("errorifexists").parquet(join(self.root, name, seg))
         return seg
 
-    def stage(self, df: DataFrame, name: str = "_staging") -> DataFrame:
-        """Write intermediate rows once into the store folder and read them back.
+    def write_ahead(self, name: str, df: DataFrame) -> tuple[str, DataFrame]:
+        """Write a table's rows before the commit that publishes them.
 
-        This cuts the lineage (later steps and retries read the written copy)
-        without computing the rows twice.  Staged rows are never published.
+        Returns the segment, for ``commit(replace=...)``, and its rows, from
+        which other tables of the same version can be derived.
         """
-        path = join(self.root, name, f"seg-{uuid.uuid4().hex}")
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        segment = self.write_segment(name, df)
+        return segment, self.spark.read.schema(self.schemas[name]).parquet(join(self.root, name, segment))
 
-    def commit(self, replace: dict[str, DataFrame] | None = None,
+    def commit(self, replace: dict[str, DataFrame | str] | None = None,
                append: dict[str, DataFrame] | None = None, note: str | None = None,
                order: list[str] | None = None) -> int:
         """Write all changes, then publish them as one new version.
 
         Tables are written in ``order`` (parents first); nothing is visible to
-        readers until the final log append.
+        readers until the final log append.  ``replace`` also takes segments
+        that ``write_ahead`` has written.
         """
         replace, append = replace or {}, append or {}
         current = self.manifest()
@@ -139,7 +140,8 @@ class TableStore:
         segments = {n: list(segs) for n, (segs, _) in current.items()}
         for name in names:
             if name in replace:
-                segments[name] = [self.write_segment(name, replace[name])]
+                rows = replace[name]
+                segments[name] = [rows if isinstance(rows, str) else self.write_segment(name, rows)]
             elif name in append:
                 segments[name] = segments.get(name, []) + [self.write_segment(name, append[name])]
         self._publish(version, segments, note)

@@ -30,9 +30,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def load_tables(spark: SparkSession, base_dir: str, names=None) -> dict[str, DataFrame]:
     """The six registry tables (or the given names) as DataFrames."""
     return {n: read_table(spark, base_dir, n) for n in (names or REGISTRY_SCHEMAS)}
-
-
-def register_views(tables: dict[str, DataFrame]) -> None:
-    """Expose DataFrames as temporary views under their table names."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)

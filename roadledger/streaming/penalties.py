@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from roadledger import schemas as S
 from roadledger.operators import penalties
 from roadledger.sources.store import TableStore
-from roadledger.sources.workspace import join
+from roadledger.sources.workspace import join, staged
 from roadledger.streaming.io import StoreSink, read_stream, run_to_end
 
 SCORED = T.StructType([
@@ -52,7 +52,7 @@ def scored_batch(store: TableStore, people: DataFrame, threshold: int = S.BAN_TH
         new = penalties.valid_fines(batch, people).join(stored.select("arrival_seq"), "arrival_seq", "left_anti")
         opened = new.join(current, "driver_id", "left").withColumn(
             "opening_score", F.coalesce("_current", "opening_score"))
-        scored = store.stage(penalties.score_fines(opened, threshold=threshold).select(*SCORED.names))
+        scored = staged(penalties.score_fines(opened, threshold=threshold).select(*SCORED.names))
         return {"scored_fines": scored, "automatic_bans": penalties.ban_rows(scored)}
 
     return split

@@ -2,140 +2,63 @@
 
 Scores depend on arrival order, so a fine that arrives after later fines of
 its driver changes their scores.  Each fine is scored as soon as it arrives;
-when an earlier-arriving fine shows up late, the driver's later fines are
-re-emitted with corrected scores and a higher ``revision``.  The current
-answer for a fine is its highest revision, so the sink stays append-only and
-no fine waits for a watermark (the last fines of a finite stream are never
-held back).
-
-State per driver is bounded: fines received more than ``disorder`` before the
-newest fine of that driver can no longer be overtaken, so they are folded
-into a base score and forgotten.  A fine older than that bound (arriving
-after its driver's fines were folded) is scored on top of the base score and
-flagged ``in_order = false``; it is never dropped.  Within the bound the
-final revisions equal the batch result exactly.
+when an earlier one shows up late, the driver's later fines are written again
+with corrected scores and a higher ``revision``.  The current answer for a fine
+is its highest revision, so the sink stays append-only and no fine waits.
+
+The stored fines are the stream's memory.  A micro-batch rescores the fines of
+the drivers it touches with the batch operators, so the final revisions equal
+the batch result whatever the disorder, and a re-sent fine is recognised
+however old it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadledger import schemas as S
 from roadledger.operators import penalties
 from roadledger.sources.store import TableStore
-from roadledger.sources.workspace import join
+from roadledger.sources.workspace import join, staged
 from roadledger.streaming.io import StoreSink, run_to_end
 
 REVISED = T.StructType([
     T.StructField("arrival_seq", T.LongType()), T.StructField("driver_id", T.StringType()),
+    T.StructField("points", T.LongType()), T.StructField("opening_score", T.LongType()),
     T.StructField("new_score", T.LongType()), T.StructField("banned", T.BooleanType()),
-    T.StructField("revision", T.LongType()), T.StructField("in_order", T.BooleanType()),
-])
-STATE = T.StructType([
-    T.StructField("null_score", T.BooleanType()), T.StructField("base", T.LongType()),
-    T.StructField("folded_seq", T.LongType()), T.StructField("newest_ms", T.LongType()),
-    T.StructField("seqs", T.ArrayType(T.LongType())), T.StructField("points", T.ArrayType(T.LongType())),
-    T.StructField("received_ms", T.ArrayType(T.LongType())), T.StructField("scores", T.ArrayType(T.LongType())),
-    T.StructField("revisions", T.ArrayType(T.LongType())),
+    T.StructField("revision", T.LongType()),
 ])
 STORE_SCHEMAS = {"revised_fines": REVISED}
-INPUT = ["arrival_seq", "driver_id", "points", "received_ms", "opening_score"]
-
-
-def _ms(duration: str) -> int:
-    return int(pd.Timedelta(duration).total_seconds() * 1000)
-
-
-def make_reviser(disorder: str = "7 days", threshold: int = S.BAN_THRESHOLD):
-    """The per-driver state function for ``applyInPandasWithState``."""
-    bound = _ms(disorder)
 
-    def revise(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True).drop_duplicates("arrival_seq")
-        if state.exists:
-            null_score, base, folded_seq, newest, seqs, pts, rec, scores, revs = state.get
-            seqs, pts, rec = list(seqs), list(pts), list(rec)
-            scores, revs = list(scores), list(revs)
-        else:
-            opening = rows["opening_score"].iloc[0]
-            null_score = bool(pd.isna(opening))
-            base, folded_seq, newest = (0 if null_score else int(opening)), None, None
-            seqs, pts, rec, scores, revs = [], [], [], [], []
-        known = set(seqs)
-        rows = rows[~rows["arrival_seq"].isin(known)]
-        late = rows[rows["arrival_seq"] <= folded_seq] if folded_seq is not None else rows.iloc[0:0]
-        fresh = rows.drop(late.index)
-        out = []
-        # Fines behind the folded part: scored on top of the base, flagged.
-        for _, r in late.sort_values("arrival_seq").iterrows():
-            base += int(r["points"])
-            out.append((int(r["arrival_seq"]), None if null_score else base, 0, False))
-        # Merge fresh fines into the retained window and rescore it.
-        new_seqs = set(int(s) for s in fresh["arrival_seq"])
-        seqs += [int(s) for s in fresh["arrival_seq"]]
-        pts += [int(p) for p in fresh["points"]]
-        rec += [int(m) for m in fresh["received_ms"]]
-        scores += [None] * len(fresh)
-        revs += [-1] * len(fresh)
-        order = np.argsort(np.array(seqs, dtype="int64"), kind="stable")
-        seqs, pts, rec = [seqs[i] for i in order], [pts[i] for i in order], [rec[i] for i in order]
-        scores, revs = [scores[i] for i in order], [revs[i] for i in order]
-        running = base + np.cumsum(np.array(pts, dtype="int64")) if pts else np.array([], dtype="int64")
-        for i, s in enumerate(seqs):
-            value = int(running[i])
-            if s in new_seqs or scores[i] != value:
-                revs[i] += 1
-                scores[i] = value
-                out.append((s, None if null_score else value, revs[i], True))
-        # Fold fines that can no longer be overtaken.
-        if rec:
-            newest = max(rec) if newest is None else max(newest, max(rec))
-            keep = [i for i, m in enumerate(rec) if m >= newest - bound]
-            first = keep[0] if keep else len(seqs)
-            if first > 0:
-                base = int(running[first - 1])
-                folded_seq = seqs[first - 1] if folded_seq is None else max(folded_seq, seqs[first - 1])
-                seqs, pts, rec = seqs[first:], pts[first:], rec[first:]
-                scores, revs = scores[first:], revs[first:]
-        state.update((null_score, base, folded_seq, newest, seqs, pts, rec, scores, revs))
-        if out:
-            frame = pd.DataFrame(out, columns=["arrival_seq", "new_score", "revision", "in_order"])
-            frame.insert(1, "driver_id", key[0])
-            frame["new_score"] = frame["new_score"].astype("Int64")
-            frame["banned"] = (frame["new_score"] > threshold).fillna(False).astype(bool)
-            yield frame[[f.name for f in REVISED.fields]]
 
-    return revise
+def revised_batch(store: TableStore, people: DataFrame, threshold: int = S.BAN_THRESHOLD):
+    """Turns a micro-batch of fines into the new and corrected scores it causes."""
 
+    def split(batch: DataFrame) -> dict[str, DataFrame]:
+        stored = current_scores(store.read("revised_fines"))
+        fresh = staged(penalties.valid_fines(batch, people).join(stored, "arrival_seq", "left_anti").select(
+            "arrival_seq", "driver_id", "points", "opening_score", F.lit(None).cast("long").alias("old_score"),
+            F.lit(-1).cast("long").alias("revision")))
+        earlier = stored.join(fresh.select("driver_id").distinct(), "driver_id", "left_semi").select(
+            "arrival_seq", "driver_id", "points", "opening_score", F.col("new_score").alias("old_score"), "revision")
+        scored = penalties.score_fines(fresh.unionByName(earlier), threshold=threshold)
+        changed = (F.col("revision") < 0) | ~F.col("new_score").eqNullSafe(F.col("old_score"))
+        return {"revised_fines": scored.filter(changed).withColumn("revision", F.col("revision") + 1)}
 
-def revise_stream(fines: DataFrame, people: DataFrame, disorder: str = "7 days",
-                  threshold: int = S.BAN_THRESHOLD) -> DataFrame:
-    """Valid fines of an unordered stream, scored and revised per driver."""
-    checked = penalties.fine_failures(fines, people, dedupe=False)
-    valid = checked.filter(F.size("_failures") == 0).withColumn(
-        "received_ms", F.unix_millis(F.col("received_at"))).select(*INPUT)
-    return valid.groupBy("driver_id").applyInPandasWithState(
-        make_reviser(disorder, threshold), REVISED, STATE, "append", GroupStateTimeout.NoTimeout)
+    return split
 
 
-def run_unordered_stream(spark: SparkSession, fines: DataFrame, people: DataFrame, out_dir: str,
-                         disorder: str = "7 days") -> TableStore:
+def run_unordered_stream(spark: SparkSession, fines: DataFrame, people: DataFrame, out_dir: str) -> TableStore:
+    """Run the stream over everything available; the same ``out_dir`` resumes it."""
     store = TableStore(spark, join(out_dir, "tables"), STORE_SCHEMAS)
-    writer = revise_stream(fines, people, disorder).writeStream.foreachBatch(
-        StoreSink(store, lambda b: {"revised_fines": b}))
+    writer = fines.writeStream.foreachBatch(StoreSink(store, revised_batch(store, people)))
     run_to_end(spark, writer, join(out_dir, "checkpoint"))
     return store
 
 
 def current_scores(revised: DataFrame) -> DataFrame:
-    """The latest revision of every fine: arrival_seq, driver_id, new_score, banned, in_order."""
-    latest = revised.groupBy("arrival_seq").agg(
-        F.max(F.struct("revision", "driver_id", "new_score", "banned", "in_order")).alias("r"))
-    return latest.select("arrival_seq", "r.driver_id", "r.new_score", "r.banned", "r.in_order")
+    """The latest revision of every fine."""
+    latest = revised.groupBy("arrival_seq").agg(F.max_by(F.struct(*REVISED.names), "revision").alias("latest"))
+    return latest.select("latest.*")

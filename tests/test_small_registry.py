@@ -155,3 +155,46 @@ def test_strict_lookup_fails_on_ambiguous_plate(spark, reg):
     failing = lookups.find_by_plate_strict(reg["plate_lookups"], twice, reg["vehicles"])
     with pytest.raises(PySparkException, match=L["L5"]):
         failing.count()
+
+
+def rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_ambiguous_plates_and_owner_mismatch(spark, reg):
+    later = spark.createDataFrame([(8, V["V3"], P["P3"], P["P5"], fx.D(2024, 5, 5), L["L1"])], reg["registrations"].schema)
+    registrations = reg["registrations"].unionByName(later)
+    assert rows(reports.ambiguous_plates(registrations, reg["vehicles"])) == [(L["L1"], 2, 2)]
+    assert rows(reports.owner_registration_mismatch(reg["vehicles"], registrations)) == [
+        (V["V3"], P["P1"], P["P5"], 8, fx.D(2024, 5, 5))]
+
+
+def test_officer_activity_and_score_audit(spark):
+    stored = fx.tables(spark, stored_fines=True)
+    activity = reports.officer_activity(*(stored[t] for t in ["people", "registrations", "thefts", "fines"]))
+    assert {r.person_id: (r.registrations, r.thefts, r.fines) for r in activity.collect()} == {
+        P["P3"]: (2, 0, 4), P["P4"]: (5, 3, 0), P["P6"]: (0, 2, 0)}
+    assert rows(reports.score_audit(stored["people"], stored["fines"])) == sorted(
+        [(P["P2"], 4, 7, 2), (P["P5"], 0, 3, 1), (P["P7"], 0, 10, 1)])
+
+
+def test_damage_quantiles_and_hotspots(reg):
+    assert rows(reports.damage_quantiles_by_officer(reg["people"], reg["thefts"])) == sorted(
+        [(P["P4"], 3, 800, 4000), (P["P6"], 2, 0, 1500)])
+    assert rows(reports.theft_hotspots(reg["thefts"])) == [("Car park", 2022, 5, 2, 40.0, 1320.0, 100.0)]
+
+
+def test_fine_history_by_driver(spark):
+    stored = fx.tables(spark, stored_fines=True)
+    assert rows(reports.fine_history_by_driver(stored["people"], stored["fines"], stored["bans"])) == sorted([
+        (P["P2"], 2026, 2, 7, 0, 0), (P["P5"], 2026, 1, 3, 0, 0), (P["P7"], 2026, 1, 10, 0, 0),
+        (P["P6"], 2024, 0, 0, 0, 1), (P["P1"], 2025, 0, 0, 0, 2)])
+
+
+def test_violation_summary_counts_rows_once(spark, reg):
+    """One person with an empty name and a wrong email, named by nobody."""
+    bad = list(fx.people_rows()[4])
+    bad[0], bad[1], bad[3], bad[5] = "9001016060", "", None, "nobody"
+    people = reg["people"].unionByName(spark.createDataFrame([tuple(bad)], reg["people"].schema))
+    assert rows(validation.violation_summary(validation.validate_registry({**reg, "people": people}))) == [
+        ("people", "email", 1, 1), ("people", "required", 2, 1)]

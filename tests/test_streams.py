@@ -87,13 +87,12 @@ def test_unordered_stream_revises_to_batch(spark, tmp_path):
     for part, chunk in enumerate([seqs[20:40], seqs[0:20], seqs[40:60]]):  # out of arrival order
         _land(spark, landing, _fines(chunk), part)
     stream = spark.readStream.schema(S.FINE_BATCH).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "*"))
-    store = unordered.run_unordered_stream(spark, stream, people, str(tmp_path / "out"), disorder="30 days")
+    store = unordered.run_unordered_stream(spark, stream, people, str(tmp_path / "out"))
     got = unordered.current_scores(store.read("revised_fines"))
     all_rows = spark.createDataFrame(_fines(seqs), S.FINE_BATCH)
     batch = penalties.score_fines(penalties.valid_fines(all_rows, people))
     cols = ["arrival_seq", "driver_id", "new_score", "banned"]
     assert _rows(got, cols) == _rows(batch, cols)
-    assert got.filter("not in_order").count() == 0
     assert store.read("revised_fines").filter("revision > 0").count() > 0
 
 
