@@ -6,7 +6,7 @@ import io
 import pytest
 
 from roadledger import jobs
-from roadledger.plans import snapshots
+from roadledger.plans import registry, snapshots
 
 BATCH_JOBS = [
     "recent_registrations", "missing_vehicles", "banned_owners", "vehicles_per_owner", "officer_theft_stats",
@@ -14,7 +14,8 @@ BATCH_JOBS = [
     "officer_activity", "score_audit", "damage_quantiles_by_officer", "find_by_plate", "validate_registry",
     "violation_summary", "check_foreign_keys", "coerce_person_intake", "validate_person_intake",
     "quarantine_fine_batch", "assign_fine_ids", "driver_scores", "automatic_bans", "penalty_replay",
-    "banned_owners_after_batch",
+    "banned_owners_after_batch", "ban_expiry_report", "fines_during_ban", "points_over_limit_periods",
+    "officer_department_workload", "vehicle_history", "plate_reuse_chains", "missing_vehicle_leads",
 ]
 
 
@@ -32,6 +33,12 @@ def test_no_all_pairs_join_and_no_python(spark, data_root, name):
         assert bad not in text, f"{name} plans {bad}"
 
 
+def test_people_without_badge_do_not_share_a_join_key(spark, data_root):
+    people = jobs._t(spark, str(data_root / "sf0.001"), "people")[0]
+    joins = [line for line in plan(registry.flag_table(people, "people", {})).splitlines() if "Left keys" in line]
+    assert any("_badge#" in line for line in joins) and not any("badge_no#" in line for line in joins)
+
+
 def test_filter_and_columns_reach_the_scan(spark, data_root):
     text = plan(jobs.missing_vehicles(spark, str(data_root / "sf0.001")))
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,missing)" in text
