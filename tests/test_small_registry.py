@@ -3,7 +3,7 @@
 import pytest
 
 from roadledger import jobs
-from roadledger.operators import lookups, penalties, reports, validation
+from roadledger.operators import enforcement, lookups, penalties, reports, validation
 from roadledger.plans import fines as fines_plan
 from roadledger.plans import snapshots
 from tests import registry_fixture as fx
@@ -198,3 +198,14 @@ def test_violation_summary_counts_rows_once(spark, reg):
     people = reg["people"].unionByName(spark.createDataFrame([tuple(bad)], reg["people"].schema))
     assert rows(validation.violation_summary(validation.validate_registry({**reg, "people": people}))) == [
         ("people", "email", 1, 1), ("people", "required", 2, 1)]
+
+
+def test_department_workload(spark):
+    """P4 has left, so that work has no department."""
+    stored = fx.tables(spark, stored_fines=True)
+    people = stored["people"].filter(f"person_id <> '{P['P4']}'")
+    got = enforcement.officer_department_workload(people, stored["registrations"].limit(0), stored["thefts"], stored["fines"])
+    assert rows(got) == [
+        ("", fx.D(2022, 2, 1), 0, 1, 0), ("", fx.D(2022, 4, 1), 0, 1, 0), ("", fx.D(2022, 8, 1), 0, 1, 0),
+        ("traffic", fx.D(2022, 6, 1), 0, 1, 0), ("traffic", fx.D(2022, 10, 1), 0, 1, 0),
+        ("traffic", fx.D(2026, 10, 1), 0, 0, 4)]
