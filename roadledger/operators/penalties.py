@@ -213,10 +213,10 @@ def record_fines_frames(people: DataFrame, fines: DataFrame, bans: DataFrame, ba
             "scored": scored, "checked": checked, "new_bans_by_arrival": bans_by_arrival}
 
 
-def quarantine_rows(checked: DataFrame) -> DataFrame:
-    """Checked batch rows that fail a rule, with all fine columns and sorted rule names."""
+def quarantine_rows(checked: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Checked batch rows that fail a rule, with all fine columns, sorted rule names and any ``keep`` columns."""
     return checked.filter(F.size("_failures") > 0).select(
-        "arrival_seq", *FINE_COLUMNS, R.sorted_rule_names(F.col("_failures")).alias("rules"))
+        "arrival_seq", *FINE_COLUMNS, R.sorted_rule_names(F.col("_failures")).alias("rules"), *(keep or []))
 
 
 def penalty_replay(fines: DataFrame, people: DataFrame, threshold: int = S.BAN_THRESHOLD,

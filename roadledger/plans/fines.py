@@ -92,28 +92,29 @@ def record_fines_in_batches(spark: SparkSession, data_dir: str, store_root: str,
 
     The fines are checked and scored in one pass, by batch and then arrival,
     which gives each the score it would get on the state the previous batch
-    left.  Each batch's fines, bans and score changes are published on their
-    own, so a stopped run resumes at the first batch not yet stored.  The score
-    changes are folded into people once, at the end.  Returns, per person whose
+    left.  Each table is written once, split by batch.  Each batch's fines, bans
+    and score changes are then published on their own, so a stopped run resumes
+    at the first batch not yet stored.  The score changes are folded into people
+    once, at the end.  Returns, per person whose
     score changed or who got new automatic bans, the final score and the
     number of new automatic bans.
     """
     store = open_store(spark, store_root, data_dir)
     place = F.col("batch_no") * F.lit(1 << 40) + F.col("arrival_seq")
     pending = staged(not_yet_recorded(store, read_table(spark, data_dir, "fine_batch")).withColumn("_place", place))
-    numbers = sorted(r[0] for r in pending.select("batch_no").distinct().collect())
     frames = penalties.record_fines_frames(
         current_people(store), store.read("fines"), store.read("bans"), pending, order="_place", chunk=chunk)
-    for number in numbers:
-        this = F.col("batch_no") == number
-        scored = frames["scored"].filter(this)
-        store.commit(append={
-            "fines": scored.select("fine_id", *penalties.FINE_COLUMNS),
-            "bans": frames["new_bans_by_arrival"].filter(this),
-            "fine_quarantine": penalties.quarantine_rows(frames["checked"].filter(this)),
-            "recorded_fines": scored,
-            "score_changes": scored.groupBy("driver_id").agg(F.sum("points").alias("points")),
-        }, note=f"batch_no={number}")
+    scored = frames["scored"]
+    segments = {name: store.write_split(name, rows, by="batch_no") for name, rows in {
+        "fines": scored,
+        "bans": frames["new_bans_by_arrival"],
+        "fine_quarantine": penalties.quarantine_rows(frames["checked"], keep=["batch_no"]),
+        "recorded_fines": scored,
+        "score_changes": scored.groupBy("driver_id", "batch_no").agg(F.sum("points").alias("points")),
+    }.items()}
+    for number in sorted(set().union(*segments.values())):
+        store.commit(append={name: split[number] for name, split in segments.items() if number in split},
+                     note=f"batch_no={number}")
     fold_score_changes(store)
     return batch_outcome(read_table(spark, data_dir, "people"), store.read("people"), store.read("recorded_fines"))
 

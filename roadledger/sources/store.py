@@ -124,14 +124,27 @@ class TableStore:
         segment = self.write_segment(name, df)
         return segment, self.spark.read.schema(self.schemas[name]).parquet(join(self.root, name, segment))
 
+    def write_split(self, name: str, df: DataFrame, by: str) -> dict[object, str]:
+        """Write a table's rows before their commits, one segment per value of ``by``.
+
+        Returns the segment of each value, for ``commit(append=...)``.  Rows
+        are spread by ranges of ``by`` and the table's first column, so a value
+        with many rows is written by many tasks, and a task writes few values.
+        """
+        columns = self.schemas[name].names
+        folder = join(self.root, name, f"seg-{uuid.uuid4().hex}")
+        df.select(*columns, by).repartitionByRange(by, columns[0]).write.partitionBy(by).parquet(folder)
+        values = df.select(by).distinct().collect()
+        return {value: join(folder, f"{by}={value}") for value, in values}
+
     def commit(self, replace: dict[str, DataFrame | str] | None = None,
-               append: dict[str, DataFrame] | None = None, note: str | None = None,
+               append: dict[str, DataFrame | str] | None = None, note: str | None = None,
                order: list[str] | None = None) -> int:
         """Write all changes, then publish them as one new version.
 
         Tables are written in ``order`` (parents first); nothing is visible to
-        readers until the final log append.  ``replace`` also takes segments
-        that ``write_ahead`` has written.
+        readers until the final log append.  Segments that ``write_ahead`` or
+        ``write_split`` have written can stand for their rows.
         """
         replace, append = replace or {}, append or {}
         current = self.manifest()
@@ -139,11 +152,9 @@ class TableStore:
         names = order or list(dict.fromkeys([*replace, *append]))
         segments = {n: list(segs) for n, (segs, _) in current.items()}
         for name in names:
-            if name in replace:
-                rows = replace[name]
-                segments[name] = [rows if isinstance(rows, str) else self.write_segment(name, rows)]
-            elif name in append:
-                segments[name] = segments.get(name, []) + [self.write_segment(name, append[name])]
+            rows = replace.get(name, append.get(name))
+            kept = [] if name in replace else segments.get(name, [])
+            segments[name] = [*kept, rows if isinstance(rows, str) else self.write_segment(name, rows)]
         self._publish(version, segments, note)
         return version
 

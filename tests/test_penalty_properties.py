@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from roadledger import schemas as S
 from roadledger.operators import penalties
 from roadledger.plans import fines as fines_plan
+from roadledger.sources.store import TableStore
 from tests import registry_fixture as fx
 
 DRIVERS = ["8001011111", "8102022222", "7203033333"]
@@ -127,3 +129,26 @@ def test_replay_counts_negative_points_from_zero(spark):
     got = [(r.fine_id, r.running_score, r.duration) for r in
            penalties.penalty_replay(fines, _people(spark, [None, 0, 0]), chunk=2).orderBy("fine_id").collect()]
     assert got == [(2, 12, 6)]
+
+
+def test_batches_stopped_between_two_deliveries(spark, tmp_path, monkeypatch):
+    """The first delivery is published and the second is not; a rerun records the rest once."""
+    fines = [(seq, 1 + seq // 5, seq % 3, 2) for seq in range(15)]
+    folder = fx.write(spark, str(tmp_path / "data"),
+                      overrides={"people": _people(spark, [0, 0, 0]), "fine_batch": _batch(spark, fines)})
+    home, commit = str(tmp_path / "store"), TableStore.commit
+
+    def stop(store, *args, note=None, **kwargs):
+        if note == "batch_no=2":
+            raise KeyboardInterrupt
+        return commit(store, *args, note=note, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TableStore, "commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            fines_plan.record_fines_in_batches(spark, folder, home)
+    assert fines_plan.open_store(spark, home).read("fines").count() == 5
+    resumed = fines_plan.record_fines_in_batches(spark, folder, home)
+    assert {r.person_id: r.final_score for r in resumed.collect()} == {d: 10 for d in DRIVERS}
+    ids = [r.fine_id for r in fines_plan.open_store(spark, home).read("fines").collect()]
+    assert len(ids) == len(set(ids)) == 15
