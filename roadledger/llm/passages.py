@@ -6,6 +6,12 @@ into the middle of a line is still made of whole units.  Units are normalised
 whole corpus.  The earliest occurrence stays: the one in the document with the
 smallest id, and there the first.  Other occurrences are removed where they
 form a run of enough words, so a stock phrase inside an original text stays.
+
+Short units recur by chance, so they do not count by themselves.  Neighbouring
+units that include short ones are also grouped together, as passages just long
+enough to be removed; lists, verse and logs are found by these.  Every run of
+whole units with enough words that an earlier text has in the same order is
+covered by such passages.  Whole texts are grouped too, however short.
 """
 
 from __future__ import annotations
@@ -13,6 +19,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import md5
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -22,10 +29,17 @@ from roadledger.llm.common import column, staged, unused_name
 
 MIN_WORDS = 20
 SHORT_UNIT = 4  # units with fewer words recur by chance and do not count towards a run
-_UNIT = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|(?=\n)|\Z)\s*")
+_UNIT = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|[。！？｡]+[」』”’）]*|(?=\n)|\Z)\s*")
 _WORD = re.compile(r"\w+")
+_UNSPACED = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"  # Chinese and Japanese
+_COUNTED = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")  # in writing without blanks each character is a word
+
+UNITS = "doc bigint, version bigint, place int, start int, end int, words int, joined int, digest binary"
+
 
-UNITS = "doc bigint, version bigint, place int, start int, end int, words int, digest binary"
+def _digest(data: bytes) -> bytes:
+    """80 bits: enough to keep 10^11 parts apart, and little to store for each."""
+    return md5(data).digest()[:10]
 
 
 def text_units(text: str) -> Iterator[tuple[int, int, int, bytes]]:
@@ -33,17 +47,56 @@ def text_units(text: str) -> Iterator[tuple[int, int, int, bytes]]:
     for unit in _UNIT.finditer(text):
         words = _WORD.findall(unit[0].lower())
         if words:
-            yield unit.start(), unit.end(), len(words), md5(" ".join(words).encode()).digest()
+            count = len(words) if unit[0].isascii() else len(_COUNTED.findall(unit[0]))
+            yield unit.start(), unit.end(), count, _digest(" ".join(words).encode())
+
+
+def short_passages(words: list[int], min_words: int) -> set[tuple[int, int]]:
+    """(first, last) places of neighbouring units with just ``min_words`` words, some of them in short units.
+
+    One passage starts at each unit and one ends at each, where the text has enough words.
+    """
+    total = [0, *accumulate(words)]
+    short = [0, *accumulate(w < SHORT_UNIT for w in words)]
+    found, last, first = set(), 0, 0
+    for place in range(len(words)):
+        while last < len(words) and total[last] - total[place] < min_words:
+            last += 1
+        if total[last] - total[place] >= min_words:
+            found.add((place, last - 1))
+        while total[place + 1] - total[first + 1] >= min_words:
+            first += 1
+        if total[place + 1] - total[first] >= min_words:
+            found.add((first, place))
+    return {(a, b) for a, b in found if a <= b and short[b + 1] > short[a]}
+
+
+def text_parts(text: str, min_words: int) -> Iterator[tuple[int, int, int, int, int, bytes]]:
+    """(place, start, end, words, joined, digest) of units, of passages with short units, and of the whole text.
+
+    ``words`` are those that count towards a run: none for a short unit.  The
+    whole text always has enough of them.  ``joined`` is a passage's number of
+    units, and 0 for a unit by itself.
+    """
+    units = list(text_units(text))
+    for place, (start, end, words, digest) in enumerate(units):
+        yield place, start, end, words if words >= SHORT_UNIT else 0, 0, digest
+    for first, last in short_passages([u[2] for u in units], min_words):
+        digest = _digest(b"".join(u[3] for u in units[first:last + 1]))
+        yield first, units[first][0], units[last][1], min_words, last - first + 1, digest
+    if text.strip():
+        whole = " ".join(_WORD.findall(text.lower())) or text.strip()
+        yield -1, 0, len(text), min_words, 1, _digest(b"\0" + whole.encode())
 
 
-def _units(docs: DataFrame, doc: Column, version: Column) -> DataFrame:
+def _parts(docs: DataFrame, doc: Column, version: Column, min_words: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start:start + 500]
-                rows = [(d, v, place, *unit) for d, v, text in part.itertuples(index=False)
-                        for place, unit in enumerate(text_units(text))]
-                yield pd.DataFrame(rows, columns=["doc", "version", "place", "start", "end", "words", "digest"])
+                rows = [(d, v, *found) for d, v, text in part.itertuples(index=False)
+                        for found in text_parts(text, min_words)]
+                yield pd.DataFrame(rows, columns=["doc", "version", "place", "start", "end", "words", "joined", "digest"])
 
     return docs.select(doc.alias("doc"), version.alias("version"), column(docs, "text").alias("text")).filter(
         "text IS NOT NULL").mapInPandas(run, UNITS)
@@ -54,9 +107,10 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, into: str = "rem
 
     ``into`` holds structs (start, end) of code point offsets in the original
     text, in order; it is empty for a document that stays whole.  Only runs of
-    repeated units with at least ``min_words`` words are removed, not counting
-    units of one to three words.  A copy of a
-    whole document becomes an empty text; NULL and empty texts stay.  Rows
+    repeated units with at least ``min_words`` words are removed; units of one
+    to three words count where the same neighbours are repeated with them.  A
+    copy of a whole document becomes an empty text, however short it is; NULL,
+    empty and blank texts stay.  Rows
     equal in id and text are one document and all get the same result.  Rows
     without ``doc_id`` rank after all others.  ``into`` must be a new name.
     """
@@ -65,18 +119,28 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, into: str = "rem
     # The text's hash tells rows with the same id, or without one, apart.
     doc = F.coalesce(column(docs, "doc_id").cast("long"), F.lit((1 << 63) - 1))
     version = F.xxhash64(column(docs, "text"))
-    units = staged(_units(docs, doc, version))
-    occurrence = F.struct("doc", "version", "place")
-    repeated = staged(units.groupBy("digest").agg(F.min(occurrence).alias("first"), F.max(occurrence).alias("last"))
-                      .filter("first <> last").select("digest", "first"))
-    later = (units.join(repeated, "digest").filter(occurrence != F.col("first"))
-             .select("doc", "version", "place", "start", "end", "words").distinct())
-    order = Window.partitionBy("doc", "version").orderBy("place")
-    runs = (later.withColumn("run", F.col("place") - F.row_number().over(order))
-            .groupBy("doc", "version", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), 
-                 F.sum(F.when(F.col("words") >= SHORT_UNIT, F.col("words"))).alias("words"))
+    parts = staged(_parts(docs, doc, version, min_words))
+    repeated = staged(parts.groupBy("digest").agg(F.min(F.struct("doc", "version", "place")).alias("first"),
+                                                  F.count("*").alias("times"))
+                      .filter("times > 1").select("digest", "first"))
+    # A passage that overlaps its own first occurrence is part of it.
+    first = ((F.col("doc") == F.col("first.doc")) & (F.col("version") == F.col("first.version"))
+             & (F.col("place") < F.col("first.place") + F.greatest("joined", F.lit(1))))
+    # Dealt by document once, which serves all steps below.
+    later = (parts.join(repeated, "digest").filter(~first)
+             .select("doc", "version", "place", "start", "end", "words", "joined")
+             .repartition("doc", "version").distinct())
+    order = Window.partitionBy("doc", "version", "joined").orderBy("place")
+    runs = (later.withColumn("run", F.when(F.col("joined") > 0, F.col("place")).otherwise(
+                F.col("place") - F.row_number().over(order)))
+            .groupBy("doc", "version", "joined", "run")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
             .filter(F.col("words") >= min_words))
+    by_start = Window.partitionBy("doc", "version").orderBy("start", "end")
+    reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    runs = (runs.withColumn("apart", F.when(F.col("start") < reached, 0).otherwise(1))
+            .withColumn("run", F.sum("apart").over(by_start))
+            .groupBy("doc", "version", "run").agg(F.min("start").alias("start"), F.max("end").alias("end")))
     doc_key, version_key = unused_name(docs, "passage_doc"), unused_name(docs, "passage_version")
     spans = staged(runs.groupBy("doc", "version").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(into))
                    .withColumnsRenamed({"doc": doc_key, "version": version_key}))

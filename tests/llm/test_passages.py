@@ -19,6 +19,37 @@ def test_the_earliest_occurrence_stays_and_offsets_are_original(spark):
     assert all(found[i].text == docs[i] for i in (1, 2, 4))
 
 
+def cleaned(spark, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in remove_repeats(docs).orderBy("doc_id").collect()]
+
+
+def test_copies_of_short_lines_go(spark):
+    names = [f"item {i}" for i in range(15)]
+    listed, shuffled = "\n".join(names), "\n".join(names[::2] + names[1::2])
+    assert cleaned(spark, listed, f"A new start of the list.\n{listed}\nThe end of this list.", shuffled, listed) == [
+        listed, "A new start of the list.\nThe end of this list.", shuffled, ""]
+    # The whole run goes, up to a last line that fills no passage of its own.
+    verse = "One two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen.\n" \
+            "Six more words stand right here.\nAll gone."
+    assert cleaned(spark, f"{verse}\nFirst.", f"{verse}\nSecond.") == [f"{verse}\nFirst.", "Second."]
+
+
+def test_short_copies_of_whole_texts_go(spark):
+    assert cleaned(spark, "Good morning!", "Good morning!", "Good morning! And you?", "***", "***", "---", " ", " ") == [
+        "Good morning!", "", "Good morning! And you?", "***", "", "---", " ", " "]
+
+
+def test_the_first_of_many_equal_lines_stays_a_passage(spark):
+    assert cleaned(spark, "la\n" * 50) == ["la\n" * 20]
+
+
+def test_passages_in_writing_without_blanks_go(spark):
+    passage = "渡船每天早上七点从北码头出发。船票在船上出售，每位成人四枚硬币。"
+    assert cleaned(spark, f"这是第一篇。{passage}", f"另一篇文章的开头。{passage}然后结束了。") == [
+        f"这是第一篇。{passage}", "另一篇文章的开头。然后结束了。"]
+
+
 def test_odd_and_empty_tables(spark):
     copies = odd(spark).union(spark.createDataFrame([(None, PASSAGE, None, None, None), (9, PASSAGE, None, None, None)],
                                                     odd(spark).schema))
