@@ -34,13 +34,25 @@ def test_the_same_seed_draws_the_same_and_order_is_shuffled(spark):
     assert sorted(once) != sorted(rows(mix_sources(docs, seed=3)))
 
 
-def test_odd_tables_and_impossible_weights(spark):
+def test_odd_tables_and_wrong_weights(spark):
     assert mix_sources(odd(spark)).columns == odd(spark).columns
     assert {r[0] for r in rows(mix_sources(odd(spark)))} <= {r[0] for r in rows(odd(spark))}
     assert rows(mix_sources(empty(spark))) == []
     with pytest.raises(ValueError):
         mix_sources(odd(spark), {"a": -1.0})
-    docs = spark.createDataFrame([(i, "x" * 1000, "big") for i in range(100)] + [(100, "", "tiny")],
+
+
+def test_a_tiny_source_reaches_its_weight(spark):
+    docs = spark.createDataFrame([(i, "x" * 999, "big") for i in range(100)] + [(i, "", "tiny") for i in range(100, 110)],
                                  "doc_id long, text string, source string")
-    with pytest.raises(Exception, match="too small for its weight"):
-        mix_sources(docs, {"big": 1, "tiny": 9}).collect()
+    counts = Counter(r.doc_id for r in mix_sources(docs, {"big": 1, "tiny": 9}).collect())
+    mean = 0.9 * 100_010 / 10  # copies of each tiny document
+    tiny = [counts[i] for i in range(100, 110)]
+    assert all(abs(n - mean) < 5 * math.sqrt(mean) for n in tiny) and len(set(tiny)) > 5
+
+
+def test_one_empty_text_without_source_does_not_stop_the_mixture(spark):
+    docs = spark.range(300).selectExpr("id AS doc_id", "repeat('x', 100000) AS text", "'big' AS source").union(
+        spark.createDataFrame([(300, "", None)], "doc_id long, text string, source string"))
+    counts = Counter(r.source for r in mix_sources(docs).select("source").collect())
+    assert counts["big"] > 200 and counts[None] > 100
