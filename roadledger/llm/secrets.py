@@ -42,8 +42,9 @@ SECRETS = (
     Pattern("access", r"AKIA[A-Z0-9]+", least=20, literal="AKIA"),
     Pattern("hex", r"[0-9a-f]{24,}"),
 )
-IDENTIFIER = Pattern("identifier", r"(?i:(?:access_?key|client|account|user)_?(?:id|name)?)\x20*[:=]\x20*[\w.@+-]{4,}")
-RANDOM = Pattern("secret", r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/]))(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{40}")
+IDENTIFIER = Pattern(
+    "identifier", r"""(?i:(?:access_?key|client|account|user)_?(?:id|name)?)["']?\x20*[:=]\x20*["']?[\w.@+-]{4,}""")
+RANDOM = Pattern("secret", r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{40,}")
 ENDPOINT = Pattern("endpoint", r"(?:https?|ftp|jdbc|postgres|mysql|redis|amqp)://[^\s\"'<>]+", literal="://")
 KINDS = (*SECRETS, IDENTIFIER, RANDOM)
 SCOPE = 300
