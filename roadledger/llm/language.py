@@ -108,8 +108,8 @@ def fit(docs: DataFrame, train_rows: int = TRAIN_ROWS) -> Model:
     """Train on about ``train_rows`` documents of each language in ``lang``.
 
     The sample is chosen by a hash of the texts, so its size does not grow with
-    the table.  NULL languages and texts without letters are left out; at
-    least one labelled text is needed.
+    the table.  NULL languages and texts without letters are left out.
+    Without any labelled text the model has no languages and knows none.
     """
     labelled = docs.select(column(docs, "text").alias("text"), column(docs, "lang").alias("lang")).filter(
         F.col("lang").isNotNull() & has_letter(F.col("text")))
@@ -124,7 +124,7 @@ def fit(docs: DataFrame, train_rows: int = TRAIN_ROWS) -> Model:
     sample = (labelled.join(counts, "lang").filter(share * F.col("count") < train_rows)
               .select("lang", some_windows(F.col("text").cast("binary")).alias("windows")).toPandas())
     if sample.empty:
-        raise ValueError("no labelled text to learn languages from")
+        return Model([], [], np.empty((0, 0), np.float32))
     sample = sample.sort_values(["lang", "windows"])
     languages = sorted(sample["lang"].unique())
     parts = [np.frombuffer(w, np.uint8).reshape(-1, WINDOW) for w in sample["windows"]]
@@ -139,8 +139,12 @@ def has_letter(text: Column) -> Column:
 def identify(text: Column, model: Model) -> Column:
     """Struct (lang, score) of a text column: the language and its mean probability.
 
-    A text that is NULL or has no letter gets the language ``und`` and score 0.
+    A text that is NULL or has no letter gets the language ``und`` and score 0,
+    and so does every text if the model has no languages.
     """
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+    if not model.languages:
+        return unknown
 
     @F.pandas_udf("lang string, score double")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -152,7 +156,6 @@ def identify(text: Column, model: Model) -> Column:
             yield pd.DataFrame({"lang": np.array(model.languages, object)[means.argmax(axis=1)],
                                 "score": np.minimum(means.max(axis=1), 1.0)})
 
-    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     lettered = has_letter(text)
     return F.when(lettered, predicted(F.when(lettered, text).otherwise("").cast("binary"))).otherwise(unknown)
 

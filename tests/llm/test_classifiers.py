@@ -1,6 +1,5 @@
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from roadledger.llm import language, toxicity
@@ -25,8 +24,14 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= r.found.score <= 1 for r in got)
     assert language.keep_identified(odd(spark), model).columns == odd(spark).columns
     assert rows(language.keep_identified(empty(spark), model)) == []
-    with pytest.raises(ValueError):
-        language.fit(empty(spark))
+
+
+def test_without_labelled_texts_no_language_is_known(spark):
+    for docs in (empty(spark), odd(spark).withColumn("lang", F.lit(None).cast("string"))):
+        model = language.fit(docs)
+        found = docs.select(language.identify(F.col("text"), model).alias("found")).select("found.*")
+        assert rows(found) == [("und", 0.0)] * docs.count()
+        assert rows(language.keep_identified(docs, model)) == []
 
 
 def test_toxicity_of_unseen_texts(spark):
