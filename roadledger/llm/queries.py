@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import base64
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.llm import (
+    alignment,
+    articles,
     embeddings,
     language,
     mixing,
@@ -22,6 +25,7 @@ from roadledger.llm import (
 from roadledger.llm.common import fold, read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def piece_model(folder: str | None = None) -> bytes:
@@ -30,6 +34,12 @@ def piece_model(folder: str | None = None) -> bytes:
         return file.read()
 
 
+def byte_ranks(folder: str | None = None) -> dict[bytes, int]:
+    """Tokens and merge ranks of the byte-level vocabulary, from the same folder."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], BYTE_RANKS), "rb") as file:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+
+
 def size_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document in one of 16 shards of near-equal size; equal texts stay together."""
     placed = sharding.shard_by_size(read_table(spark, data_dir, "documents"), shards=16)
@@ -110,3 +120,14 @@ def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.when(
         F.abs(x) < float("inf"), F.floor(x.cast("double") * 256).cast("double")))
     return top_products.top_products(vectors.select("vec_id", whole.alias("embedding")), F.col("vec_id") % 50 == 0)
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page and its length."""
+    found = articles.extract_articles(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary lie over each document."""
+    return alignment.align_tokenizers(read_table(spark, data_dir, "documents"), byte_ranks(), piece_model())
