@@ -18,7 +18,7 @@ from roadledger import schemas as S
 from roadledger.operators import enforcement, histories, intake, lookups, penalties, reports, validation
 from roadledger.plans import fines as fines_plan
 from roadledger.plans import people as people_plan
-from roadledger.plans import nightly, registry, snapshots
+from roadledger.plans import deliveries, nightly, registry, snapshots
 from roadledger.sources import workspace
 from roadledger.sources.store import TableStore
 from roadledger.sources.tables import load_tables, read_table
@@ -99,7 +99,16 @@ def find_by_plate_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- validation -------------------------------------------------------------------
 
 def validate_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.validate_registry(load_tables(spark, data_dir))
+    """Write every failure to the violations table and return it as stored."""
+    found = validation.validate_registry(load_tables(spark, data_dir))
+    return _published(spark, "violations", registry.VIOLATIONS, found, workspace.run_dir(spark, "validation"))
+
+
+def _published(spark: SparkSession, name: str, schema, rows: DataFrame, store_root: str) -> DataFrame:
+    """Store the rows as the table ``name`` and return that."""
+    store = TableStore(spark, store_root, {name: schema})
+    store.commit(replace={name: rows}, note=name)
+    return store.read(name)
 
 
 def violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +182,9 @@ def validate_person_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- penalties ----------------------------------------------------------------------
 
 def quarantine_fine_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return penalties.quarantine_fine_batch(*_t(spark, data_dir, "fine_batch", "people"))
+    """Write the new fines that cannot be recorded to a quarantine table and return it as stored."""
+    found = penalties.quarantine_fine_batch(*_t(spark, data_dir, "fine_batch", "people"))
+    return _published(spark, "fine_quarantine", stream_pen.QUARANTINE, found, workspace.run_dir(spark, "quarantine"))
 
 
 def assign_fine_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,6 +230,11 @@ def reload_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.load_registry(spark, data_dir, _home(spark, "registry", data_dir))
 
 
+def append_office_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add this year's registrations and thefts, sent twice, to the registry of the years before."""
+    return deliveries.append_office_delivery(spark, data_dir, workspace.run_dir(spark, "deliveries"))
+
+
 def append_validated_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return people_plan.append_validated_people(spark, data_dir, workspace.run_dir(spark, "people"))
 
@@ -255,8 +271,8 @@ def snapshot_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucketed_theft_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     people, thefts = _t(spark, data_dir, "people", "thefts")
-    path = _home(spark, "thefts_by_officer", data_dir)
-    return snapshots.bucketed_theft_stats(spark, people, thefts, path)
+    path = workspace.run_dir(spark, "thefts_by_officer")
+    return snapshots.bucketed_theft_stats(spark, people, thefts, path, table=f"thefts_by_officer_{path[-12:]}")
 
 
 # --- streams --------------------------------------------------------------------------

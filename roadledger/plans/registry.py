@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from roadledger import schemas as S
 from roadledger.functions import rules as R
+from roadledger.operators.intake import first_comers
 from roadledger.operators.validation import dangling_references, join_badges
 from roadledger.sources.store import TableStore
 from roadledger.sources.tables import load_tables
@@ -49,12 +50,16 @@ def _struct(column: str, rule: str):
     return F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"))
 
 
-def flag_table(df: DataFrame, table: str, accepted_parents: dict[str, DataFrame]) -> DataFrame:
+def flag_table(df: DataFrame, table: str, accepted_parents: dict[str, DataFrame], shared_keys_fail: bool = True,
+               keep: tuple[str, ...] = ()) -> DataFrame:
     """The table's rows with ``_failures``: every rule each row breaks.
 
-    ``accepted_parents`` maps a parent table name to its accepted rows.
+    ``accepted_parents`` maps a parent table name to its accepted rows.  Rows
+    with a common key or badge all fail, unless ``shared_keys_fail`` is off.
     """
     key = S.PRIMARY_KEYS[table]
+    if not shared_keys_fail:
+        return _with_failures(df, table, accepted_parents, [], keep)
     shared_keys = (
         df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter((F.col("_n") >= 2) & F.col(key).isNotNull())
         .select(key, F.lit(True).alias("_key_shared"))
@@ -68,6 +73,13 @@ def flag_table(df: DataFrame, table: str, accepted_parents: dict[str, DataFrame]
         )
         rows = join_badges(rows, shared_badges, spread_by=key)
         extra.append(F.when(R.fails(F.col("_badge_shared")), _struct("badge_no", "unique")))
+    return _with_failures(rows, table, accepted_parents, extra, keep)
+
+
+def _with_failures(rows: DataFrame, table: str, accepted_parents: dict[str, DataFrame], extra: list,
+                   keep: tuple[str, ...]) -> DataFrame:
+    """The rows with all their failures: those given, those of row rules and those of references."""
+    df = rows
     for child, column, parent in S.FOREIGN_KEYS:
         if child != table:
             continue
@@ -77,8 +89,10 @@ def flag_table(df: DataFrame, table: str, accepted_parents: dict[str, DataFrame]
             F.col("reference").alias(column), F.lit(True).alias(flag))
         rows = rows.join(dangling, column, "left")
         extra.append(F.when(R.fails(F.col(flag)), _struct(column, "foreign_key")))
-    failures = F.concat(R.failure_array(R.row_checks(table)), F.filter(F.array(*extra), lambda x: x.isNotNull()))
-    return rows.select(*S.REGISTRY_SCHEMAS[table].names, failures.alias("_failures"))
+    failures = R.failure_array(R.row_checks(table))
+    if extra:
+        failures = F.concat(failures, F.filter(F.array(*extra), lambda x: x.isNotNull()))
+    return rows.select(*S.REGISTRY_SCHEMAS[table].names, *keep, failures.alias("_failures"))
 
 
 def validated_registry(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
@@ -113,33 +127,38 @@ def validated_registry(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFram
     return accepted, all_violations.distinct(), summary.coalesce(1)
 
 
-def load_registry(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def load_registry(spark: SparkSession, input_dir: str, output_dir: str,
+                  organised_by: dict[str, str] | None = None) -> DataFrame:
     """Validate the registry in ``input_dir`` and publish it in ``output_dir``.
 
     Running it again on the same output replaces the stored registry (a
     reload): tables are written parents first and become visible together
-    only after the last one is written.  Returns the per-table summary.
+    only after the last one is written.  ``organised_by`` maps tables to the
+    column that their rows are laid out by.  Returns the per-table summary.
     """
     tables = load_tables(spark, input_dir)
-    store = TableStore(spark, output_dir, STORE_SCHEMAS)
+    store = open_registry(spark, output_dir, organised_by)
     accepted, violations, summary = validated_registry(tables)
     store.commit(replace={**accepted, "violations": violations, "load_summary": summary},
                  order=[*S.LOAD_ORDER, "violations", "load_summary"], note="load")
     return store.read("load_summary")
 
 
-def open_registry(spark: SparkSession, output_dir: str) -> TableStore:
-    return TableStore(spark, output_dir, STORE_SCHEMAS)
+def open_registry(spark: SparkSession, output_dir: str, organised_by: dict[str, str] | None = None) -> TableStore:
+    """The registry stored in a folder; what is written from now on is laid out by the given columns."""
+    return TableStore(spark, output_dir, STORE_SCHEMAS, organised_by)
 
 
-def screen_batch(stored: dict[str, DataFrame], table: str, batch: DataFrame) -> DataFrame:
+def screen_batch(stored: dict[str, DataFrame], table: str, batch: DataFrame, order: str | None = None) -> DataFrame:
     """A batch of new rows for ``table`` with ``_failures`` against the stored registry.
 
-    Row rules as in a load; keys (and people's badges) shared within the batch
-    or already stored fail; references must name stored rows.
+    Row rules as in a load; keys (and people's badges) already stored fail, and
+    references must name stored rows.  Rows of the batch that share a key all
+    fail, or, with a column ``order``, all but the first that fails nothing else.
     """
     parents = {p: stored[p] for c, _, p in S.FOREIGN_KEYS if c == table}
-    flagged = flag_table(batch, table, parents)
+    keep = (order,) if order else ()
+    flagged = flag_table(batch, table, parents, shared_keys_fail=order is None, keep=keep)
     key = S.PRIMARY_KEYS[table]
     taken = stored[table].select(F.col(key), F.lit(True).alias("_key_taken")).dropDuplicates([key])
     flagged = flagged.join(taken, key, "left")
@@ -150,28 +169,62 @@ def screen_batch(stored: dict[str, DataFrame], table: str, batch: DataFrame) ->
         flagged = join_badges(flagged, badges, spread_by=key)
         extra.append(F.when(R.fails(F.col("_badge_taken")), _struct("badge_no", "unique")))
     failures = F.concat(F.col("_failures"), F.filter(F.array(*extra), lambda x: x.isNotNull()))
-    return flagged.select(*S.REGISTRY_SCHEMAS[table].names, failures.alias("_failures"))
+    screened = flagged.select(*S.REGISTRY_SCHEMAS[table].names, *keep, failures.alias("_failures"))
+    return _first_rows(staged(screened), table, order) if order else screened
+
 
+def _first_rows(screened: DataFrame, table: str, order: str) -> DataFrame:
+    """The rows, in which only the first valid one of each key has no failures.
 
-def append_validated(store: TableStore, table: str, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    Rows count one after another in ``order``, so it must differ between rows
+    with a common key.  A row that fails takes nothing away from later ones.
+    """
+    key, valid = S.PRIMARY_KEYS[table], screened.filter(F.size("_failures") == 0)
+    if table == "people":
+        winners = first_comers(valid.withColumnRenamed(order, "intake_seq")).select(
+            key, "badge_no", F.col("intake_seq").alias("_first"))
+    else:
+        winners = valid.groupBy(key).agg(F.min(order).alias("_first"))
+    rows = screened.join(winners.select(key, "_first"), key, "left")
+    lost = [F.when(R.fails(F.col(order) > F.col("_first")), _struct(key, "primary_key"))]
+    if table == "people":
+        badges = winners.filter("badge_no IS NOT NULL").select("badge_no", F.col("_first").alias("_first_badge"))
+        rows = join_badges(rows, badges, spread_by=key)
+        lost.append(F.when(R.fails(F.col(order) > F.col("_first_badge")), _struct("badge_no", "unique")))
+    failures = F.array_distinct(F.concat(F.col("_failures"), F.filter(F.array(*lost), lambda x: x.isNotNull())))
+    return rows.select(*S.REGISTRY_SCHEMAS[table].names, order, failures.alias("_failures"))
+
+
+def append_validated(store: TableStore, table: str, batch: DataFrame, order: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Append the rows of ``batch`` that pass every rule to a stored table.
 
+    With a column ``order`` the rows count one after another, so the first valid
+    one of each key is appended; without it no row of a shared key is.
     Returns (accepted rows, rejected rows as table_name, row_key, rules).
     Accepted rows and the rejections are published in one version; rejected
     rows change nothing else.  Fines are refused: they also change scores and
     bans, so they go through ``roadledger.plans.fines``.
     """
+    screened = screened_for(store, table, batch, order)
+    accepted, rejected = split_screened(screened, table)
+    store.commit(append={table: accepted, "rejections": rejected}, order=[table, "rejections"],
+                 note=f"append {table}")
+    return accepted, rejected
+
+
+def screened_for(store: TableStore, table: str, batch: DataFrame, order: str | None = None) -> DataFrame:
+    """``screen_batch`` against the stored tables, written once."""
     if table == "fines":
         raise ValueError("record new fines with roadledger.plans.fines, which also updates scores and bans")
-    current = {name: store.read(name) for name in S.LOAD_ORDER}
-    flagged = staged(screen_batch(current, table, batch))
-    key = S.PRIMARY_KEYS[table]
-    accepted = flagged.filter(F.size("_failures") == 0).drop("_failures")
-    rejected = flagged.filter(F.size("_failures") > 0).select(
-        F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"),
+    return staged(screen_batch({name: store.read(name) for name in S.LOAD_ORDER}, table, batch, order))
+
+
+def split_screened(screened: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """The accepted rows, and the rejected ones as table_name, row_key and rules."""
+    accepted = screened.filter(F.size("_failures") == 0).select(*S.REGISTRY_SCHEMAS[table].names)
+    rejected = screened.filter(F.size("_failures") > 0).select(
+        F.lit(table).alias("table_name"), F.col(S.PRIMARY_KEYS[table]).cast("string").alias("row_key"),
         R.sorted_rule_names(F.col("_failures")).alias("rules"))
-    store.commit(append={table: accepted, "rejections": rejected}, order=[table, "rejections"],
-                 note=f"append {table}")
     return accepted, rejected
 
 

@@ -37,14 +37,19 @@ class TableStore:
     """Versioned tables under one root folder (one writer at a time).
 
     Tables without a declared schema keep the columns they are written with.
+    ``organised_by`` names a column for some tables: their rows are written by
+    ranges of it, sorted, so that a query for some of its values reads few files
+    and few row groups.  Rows of a frequent value are spread by the first column.
     """
 
     FORMAT = "store1"  # layout of the log; part of stable job folder names
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType]):
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType],
+                 organised_by: dict[str, str] | None = None):
         self.spark = spark
         self.root = root
         self.schemas = schemas
+        self.organised_by = organised_by or {}
         self._latest: tuple[int, dict] | None = None  # the manifest this writer last saw or wrote
 
     # -- reading ----------------------------------------------------------------
@@ -101,6 +106,14 @@ class TableStore:
         reader = self.spark.read.schema(self.schemas[name]) if name in self.schemas else self.spark.read
         return reader.parquet(*paths)
 
+    def read_parts(self, name: str, by: str, values: list) -> DataFrame:
+        """Only the rows that ``write_split`` filed under these values of ``by``."""
+        ends = tuple(f"/{by}={value}" for value in values)
+        paths = [s for s in self.manifest().get(name, ([], None))[0] if s.endswith(ends)] if ends else []
+        if not paths:
+            return self.spark.createDataFrame([], self.schemas[name])
+        return self.spark.read.schema(self.schemas[name]).parquet(*paths)
+
     def read_last_segment(self, name: str) -> DataFrame:
         """Only the rows the latest write to a table added."""
         segments = self.manifest().get(name, ([], None))[0]
@@ -112,7 +125,11 @@ class TableStore:
         """Write rows as a new, not yet committed segment; returns its id."""
         seg = f"seg-{uuid.uuid4().hex}"
         columns = self.schemas[name].names if name in self.schemas else df.columns
-        df.select(*columns).write.mode("errorifexists").parquet(join(self.root, name, seg))
+        rows = df.select(*columns)
+        if name in self.organised_by:
+            order = list(dict.fromkeys([self.organised_by[name], columns[0]]))
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows.write.mode("errorifexists").parquet(join(self.root, name, seg))
         return seg
 
     def write_ahead(self, name: str, df: DataFrame) -> tuple[str, DataFrame]:
@@ -137,8 +154,8 @@ class TableStore:
         values = df.select(by).distinct().collect()
         return {value: join(folder, f"{by}={value}") for value, in values}
 
-    def commit(self, replace: dict[str, DataFrame | str] | None = None,
-               append: dict[str, DataFrame | str] | None = None, note: str | None = None,
+    def commit(self, replace: dict[str, DataFrame | str | list[str]] | None = None,
+               append: dict[str, DataFrame | str | list[str]] | None = None, note: str | None = None,
                order: list[str] | None = None) -> int:
         """Write all changes, then publish them as one new version.
 
@@ -154,7 +171,8 @@ class TableStore:
         for name in names:
             rows = replace.get(name, append.get(name))
             kept = [] if name in replace else segments.get(name, [])
-            segments[name] = [*kept, rows if isinstance(rows, str) else self.write_segment(name, rows)]
+            written = rows if isinstance(rows, list) else [rows if isinstance(rows, str) else self.write_segment(name, rows)]
+            segments[name] = [*kept, *written]
         self._publish(version, segments, note)
         return version
 

@@ -6,7 +6,9 @@ import io
 import pytest
 
 from roadledger import jobs
+from roadledger.operators import penalties, validation
 from roadledger.plans import registry, snapshots
+from roadledger.sources.tables import load_tables
 
 BATCH_JOBS = [
     "recent_registrations", "missing_vehicles", "banned_owners", "vehicles_per_owner", "officer_theft_stats",
@@ -19,6 +21,12 @@ BATCH_JOBS = [
 ]
 
 
+# These jobs store their result; the plan is that of the rows they store.
+STORED = {"validate_registry": lambda spark, folder: validation.validate_registry(load_tables(spark, folder)),
+          "quarantine_fine_batch": lambda spark, folder: penalties.quarantine_fine_batch(
+              *jobs._t(spark, folder, "fine_batch", "people"))}
+
+
 def plan(df) -> str:
     buffer = io.StringIO()
     with contextlib.redirect_stdout(buffer):
@@ -28,7 +36,7 @@ def plan(df) -> str:
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_no_all_pairs_join_and_no_python(spark, data_root, name):
-    text = plan(getattr(jobs, name)(spark, str(data_root / "sf0.001")))
+    text = plan(STORED.get(name, getattr(jobs, name))(spark, str(data_root / "sf0.001")))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in text, f"{name} plans {bad}"
 

@@ -65,6 +65,30 @@ def test_penalty_stream_equals_batch_across_restart(spark, tmp_path):
     assert sum(n for _, n in scores.values()) == penalties.valid_fines(all_rows, people).count()
 
 
+def test_late_micro_batches_read_no_more_than_early_ones(spark, tmp_path, monkeypatch):
+    landing, width = str(tmp_path / "landing"), 10
+    people, read = _people(spark), []
+    for part in range(20):
+        copies = [part * 10 - 3] if part else []  # re-sent in the next micro-batch
+        _land(spark, landing, _fines([*range(part * 10, part * 10 + 10), *copies]), part)
+
+    def noted(store, table, batch, own_width, search=stream_pen.stored_arrivals):
+        found = search(store, table, batch, own_width)
+        totals = store.manifest().get("driver_totals", ([], None))[0]
+        read.append((len(found.inputFiles()), len(totals)))
+        return found
+
+    monkeypatch.setattr(stream_pen, "stored_arrivals", noted)
+    stream = spark.readStream.schema(S.FINE_BATCH).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "*"))
+    store = stream_pen.run_penalty_stream(spark, stream, people, str(tmp_path / "out"), width=width)
+    assert len(read) == 20 and max(files for files, _ in read) <= 8 and max(parts for _, parts in read) <= stream_pen.REDUCE_AFTER
+    all_rows = spark.createDataFrame(_fines(range(200)), S.FINE_BATCH)
+    cols = ["arrival_seq", "driver_id", "new_score", "banned"]
+    assert _rows(store.read("scored_fines"), cols) == _rows(penalties.score_fines(penalties.valid_fines(all_rows, people)), cols)
+    totals = stream_pen.latest_scores(store.read("scored_fines"))
+    assert _rows(stream_pen.driver_totals(store), totals.columns) == _rows(totals, totals.columns)
+
+
 def test_quarantine_stream_quarantines_copies_once(spark, tmp_path):
     landing = str(tmp_path / "landing")
     people = _people(spark)
