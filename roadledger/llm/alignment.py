@@ -24,6 +24,7 @@ from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
@@ -39,7 +40,7 @@ _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 _UNEVEN = re.compile(r"\s\s|^\s|\s\Z")
 _SLICE_CHARS = 1 << 20  # text tokenized at once
 _BLOCK_CHARS = 1 << 23  # text whose pairs are counted together
-_KNOWN_WORDS = 1 << 18  # remembered words before a task starts afresh
+_KNOWN_WORDS = 1 << 17  # remembered words before a task starts afresh
 
 _NUMBERS = ("n_a", "n_b", "n_groups", "n_links")
 _LONGS, _INTS = T.ArrayType(T.LongType(), False), T.ArrayType(T.IntegerType(), False)
@@ -265,13 +266,12 @@ def align_tokenizers(docs: DataFrame, ranks: dict[bytes, int], model: bytes, tex
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str | None]]]:
     """Rows in runs that hold a bounded amount of text (one row at least)."""
     for batch in batches:
-        texts = batch.column(1).to_pylist()
-        start, chars = 0, 0
-        for i, t in enumerate(texts):
-            chars += len(t or "")
-            if chars >= _SLICE_CHARS or i == len(texts) - 1:
-                yield batch.column(0).slice(start, i + 1 - start), texts[start:i + 1]
-                start, chars = i + 1, 0
+        ids, texts = batch.columns
+        until = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy())
+        cuts = [0, *(np.flatnonzero(np.diff(until // _SLICE_CHARS)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            if a < b:
+                yield ids.slice(a, b - a), texts.slice(a, b - a).to_pylist()
 
 
 def _pair_totals(blocks: DataFrame) -> DataFrame:

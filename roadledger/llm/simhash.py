@@ -5,23 +5,23 @@ half of the hashes of the document's word shingles.  Documents are linked when
 their fingerprints differ in at most two bits.
 
 Links are found through tables instead of comparisons.  A fingerprint is cut
-into segments, and every member of the small Hamming ball around each segment
-(one changed bit, the other segments kept) is an entry under which the
-fingerprint is filed.  Two fingerprints at a distance of one or two bits
-always meet at an entry halfway between them, whether their differences lie in
-one segment or in two, so no pair is missed.  An entry can hold at most 65
-different fingerprints, however many copies the corpus has, so the work grows
-with the number of different fingerprints and no group is compared pairwise.
+into segments and filed once under each of them.  Two fingerprints that differ in
+few bits differ in even fewer within one of their segments.  So each looks up
+the small Hamming ball around every one of its segments (with two segments: the
+segment itself and its 32 single-bit changes), and the distance of the whole
+fingerprints decides about what it finds.  No pair is missed.  Equal fingerprints
+are one node, so copies cost nothing, and a segment that very many fingerprints
+share is split over tasks like any skewed join.
 """
 
 from __future__ import annotations
 
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.llm.common import column, staged, unused_name
@@ -62,7 +62,7 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     return fingerprints(text.cast("binary"))
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, segments: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, segments: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id), one row per row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` reachable through links, the
@@ -71,40 +71,53 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, segments: int = 4)
     each keep a row.  A row without ``doc_id`` links nothing and has no
     component.  An empty table gives an empty result.
     """
-    prints = staged(docs.select(
-        column(docs, "doc_id").alias("doc_id"), fingerprint(column(docs, "text"), shingle_words).alias("fingerprint")))
+    return _grouped(docs, shingle_words, segments).drop("text_hash")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, segments: int) -> DataFrame:
+    """``near_duplicates`` with a hash of each text."""
+    text = column(docs, "text")
+    prints = staged(docs.select(column(docs, "doc_id").alias("doc_id"), fingerprint(text, shingle_words).alias("fingerprint"),
+                                F.xxhash64(text).alias("text_hash")))
     # Equal fingerprints are one node, named by its smallest document.
     nodes = staged(prints.filter("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     components = connected_components(_links(nodes, segments))
     named = staged(nodes.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")))
     return prints.join(named, "fingerprint", "left").select(
-        "doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
+        "doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"), "text_hash")
 
 
 def _links(nodes: DataFrame, segments: int) -> DataFrame:
-    """Links (a, b) that connect all fingerprints within two bits of each other."""
-    width = BITS // segments
-    balls = [[1 << bit for bit in range(s * width, BITS if s == segments - 1 else (s + 1) * width)]
-             for s in range(segments)]
-    changes = [0, *(change - (1 << BITS) if change >> (BITS - 1) else change for ball in balls for change in ball)]
-    filed = nodes.select("node", "fingerprint", F.explode(F.array(*map(F.lit, changes))).alias("change")).select(
-        "node", "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("change")).alias("entry"))
-    first = F.min(F.struct("node", "fingerprint")).over(Window.partitionBy("entry"))
-    return (filed.withColumn("first", first)
-            .filter("node <> first.node")
-            .filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("first.fingerprint"))) <= MAX_DISTANCE)
-            .select(F.col("node").alias("a"), F.col("first.node").alias("b")))
-
-
-def keep_one_per_group(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """Links (a, b) of all fingerprints within ``MAX_DISTANCE`` bits of each other."""
+    width = -(-BITS // segments)
+    radius = MAX_DISTANCE // segments  # some segment has no more differing bits than that
+    changes = [sum(1 << bit for bit in bits) for r in range(radius + 1) for bits in combinations(range(width), r)]
+    mask = F.lit((1 << width) - 1 if width < BITS else -1).cast("long")
+    parts = F.array(*(F.shiftrightunsigned("fingerprint", s * width).bitwiseAND(mask) for s in range(segments)))
+    filed = nodes.select(F.col("node").alias("b"), F.col("fingerprint").alias("other"), F.posexplode(parts).alias("segment", "part"))
+    probes = nodes.select(F.col("node").alias("a"), "fingerprint", F.posexplode(parts).alias("segment", "own")).select(
+        "a", "fingerprint", "segment", F.explode(F.transform(
+            F.array(*(F.lit(c).cast("long") for c in changes)), lambda c: F.col("own").bitwiseXOR(c))).alias("part"))
+    near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= MAX_DISTANCE
+    return probes.join(filed, ["segment", "part"]).filter((F.col("a") > F.col("b")) & near).select("a", "b")
+
+
+def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, segments: int = 2) -> DataFrame:
     """The documents that are the smallest ``doc_id`` of their near-duplicate group.
 
-    Columns stay as they are.  Rows that repeat a kept ``doc_id`` are dropped
-    too; rows without ``doc_id`` belong to no group and stay.
+    Columns stay as they are.  If several rows have that ``doc_id``, one of those
+    in the group stays, always the same text; rows without ``doc_id`` belong to
+    no group and stay.
     """
-    kept = unused_name(docs, "kept_id")
-    smallest = (near_duplicates(docs, shingle_words).filter("doc_id = component_id")
-                .select(F.col("doc_id").alias(kept)))
-    named = docs.join(staged(smallest), column(docs, "doc_id") == F.col(kept), "left_semi")
-    return named.dropDuplicates(["doc_id"]).unionByName(docs.filter(column(docs, "doc_id").isNull()))
+    kept, text_hash = unused_name(docs, "kept_id"), unused_name(docs, "kept_text")
+    chosen = staged(_grouped(docs, shingle_words, segments).filter("doc_id = component_id").groupBy("doc_id").agg(
+        F.min("text_hash").alias(text_hash), F.count("*").alias("rows")).withColumnRenamed("doc_id", kept))
+
+    def named(ids: DataFrame) -> DataFrame:
+        same = (column(docs, "doc_id") == F.col(kept)) & (F.xxhash64(column(docs, "text")) == F.col(text_hash))
+        return docs.join(ids.drop("rows"), same, "left_semi")
+
+    # Only ids that repeat have rows to drop, so the texts of all others need not meet.
+    repeated = named(staged(chosen.filter("rows > 1"))).dropDuplicates(["doc_id"])
+    return named(chosen.filter("rows = 1")).unionByName(repeated).unionByName(docs.filter(column(docs, "doc_id").isNull()))

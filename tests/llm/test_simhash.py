@@ -60,3 +60,18 @@ def test_odd_and_empty_tables(spark):
     assert kept.columns == odd(spark).columns
     assert sorted(str(r[0]) for r in rows(kept)) == ["1", "2", "5", "6", "None"]
     assert rows(near_duplicates(empty(spark))) == [] and rows(keep_one_per_group(empty(spark))) == []
+
+
+def test_repeated_ids_keep_a_text_of_their_own_group(spark):
+    text, other = "one two three four five six seven eight", "a quite different text about old stone bridges"
+    docs = spark.createDataFrame([(1, text), (2, text), (2, other), (2, other), (3, None)], "doc_id long, text string")
+    for parts in (1, 3):
+        assert sorted(map(tuple, keep_one_per_group(docs.repartition(parts)).collect())) == [(1, text), (2, other), (3, None)]
+
+
+def test_links_need_no_more_than_the_looked_up_segments(spark):
+    near = [(0, 0), (1, 3), (2, 1 | 1 << 40), (3, -1 << 62), (4, 7 << 30), (5, (7 << 30) - (1 << 63))]
+    nodes = spark.createDataFrame(near, "node long, fingerprint long")
+    want = {(a, b) for a, x in near for b, y in near if a > b and ((x ^ y) & (1 << 64) - 1).bit_count() <= 2}
+    for segments in (1, 2, 3, 4):
+        assert {tuple(r) for r in _links(nodes, segments).collect()} == want
