@@ -15,7 +15,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger import schemas as S
-from roadledger.operators import enforcement, histories, intake, lookups, penalties, reports, validation
+from roadledger.operators import (
+    enforcement,
+    histories,
+    intake,
+    lookups,
+    penalties,
+    repairs,
+    reports,
+    sampling,
+    surges,
+    validation,
+)
+from roadledger.plans import annulments, pseudonyms, summaries
 from roadledger.plans import fines as fines_plan
 from roadledger.plans import people as people_plan
 from roadledger.plans import deliveries, nightly, registry, snapshots
@@ -24,6 +36,7 @@ from roadledger.sources.store import TableStore
 from roadledger.sources.tables import load_tables, read_table
 from roadledger.streaming import penalties as stream_pen
 from roadledger.streaming import reports as stream_rep
+from roadledger.streaming import roadside
 
 
 def _t(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -343,3 +356,36 @@ def missing_vehicle_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theft_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.theft_networks(*_t(spark, data_dir, "thefts", "vehicles", "registrations"))
+
+
+def reference_repair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repairs.reference_repair_candidates(load_tables(spark, data_dir))
+
+
+def theft_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return surges.theft_surges(*_t(spark, data_dir, "thefts"))
+
+
+def audit_sample_of_fines(spark: SparkSession, data_dir: str, size: int = 1000, seed: int = 11) -> DataFrame:
+    return sampling.audit_sample_of_fines(*_t(spark, data_dir, "fines"), size=size, seed=seed)
+
+
+def distinct_vehicles_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store monthly summaries of the registry and answer every span of years from them."""
+    tables = _t(spark, data_dir, "people", "registrations", "thefts")
+    return summaries.distinct_vehicles_by_year_span(spark, *tables, workspace.run_dir(spark, "summaries"))
+
+
+def annul_officer_fines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annul this year's fines of the busiest officer in a fresh store."""
+    return annulments.annul_officer_fines(spark, data_dir, workspace.run_dir(spark, "annulments"))
+
+
+def pseudonymise_registry(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Write a copy without names; without a key a new random one is drawn and forgotten."""
+    return pseudonyms.pseudonymise_registry(
+        spark, load_tables(spark, data_dir), key or os.urandom(32), workspace.run_dir(spark, "pseudonyms"))
+
+
+def stream_roadside_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roadside.stream_roadside_checks(spark, data_dir, workspace.run_dir(spark, "roadside"))
