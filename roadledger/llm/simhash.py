@@ -92,7 +92,8 @@ def _links(nodes: DataFrame, segments: int) -> DataFrame:
     """Links (a, b) of all fingerprints within ``MAX_DISTANCE`` bits of each other."""
     width = -(-BITS // segments)
     radius = MAX_DISTANCE // segments  # some segment has no more differing bits than that
-    changes = [sum(1 << bit for bit in bits) for r in range(radius + 1) for bits in combinations(range(width), r)]
+    changes = [sum(-1 << bit if bit == BITS - 1 else 1 << bit for bit in bits)  # the highest bit is the sign
+               for r in range(radius + 1) for bits in combinations(range(width), r)]
     mask = F.lit((1 << width) - 1 if width < BITS else -1).cast("long")
     parts = F.array(*(F.shiftrightunsigned("fingerprint", s * width).bitwiseAND(mask) for s in range(segments)))
     filed = nodes.select(F.col("node").alias("b"), F.col("fingerprint").alias("other"), F.posexplode(parts).alias("segment", "part"))
