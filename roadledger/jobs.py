@@ -25,9 +25,10 @@ from roadledger.operators import (
     reports,
     sampling,
     surges,
+    suspicion,
     validation,
 )
-from roadledger.plans import annulments, pseudonyms, summaries
+from roadledger.plans import annulments, pseudonyms, repair, summaries
 from roadledger.plans import fines as fines_plan
 from roadledger.plans import people as people_plan
 from roadledger.plans import deliveries, nightly, registry, snapshots
@@ -387,5 +388,14 @@ def pseudonymise_registry(spark: SparkSession, data_dir: str, key: bytes | None
         spark, load_tables(spark, data_dir), key or os.urandom(32), workspace.run_dir(spark, "pseudonyms"))
 
 
+def repair_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct misspelt values, store and load the corrected registry; one row per correction."""
+    return repair.repair_registry(spark, load_tables(spark, data_dir), workspace.run_dir(spark, "repair"))
+
+
+def network_suspicion_scores(spark: SparkSession, data_dir: str, ending: float = 0.5) -> DataFrame:
+    return suspicion.network_suspicion_scores(*_t(spark, data_dir, "thefts", "vehicles", "registrations"), ending=ending)
+
+
 def stream_roadside_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return roadside.stream_roadside_checks(spark, data_dir, workspace.run_dir(spark, "roadside"))

@@ -136,7 +136,12 @@ def load_registry(spark: SparkSession, input_dir: str, output_dir: str,
     only after the last one is written.  ``organised_by`` maps tables to the
     column that their rows are laid out by.  Returns the per-table summary.
     """
-    tables = load_tables(spark, input_dir)
+    return store_registry(spark, load_tables(spark, input_dir), output_dir, organised_by)
+
+
+def store_registry(spark: SparkSession, tables: dict[str, DataFrame], output_dir: str,
+                   organised_by: dict[str, str] | None = None) -> DataFrame:
+    """``load_registry`` for tables that are already read."""
     store = open_registry(spark, output_dir, organised_by)
     accepted, violations, summary = validated_registry(tables)
     store.commit(replace={**accepted, "violations": violations, "load_summary": summary},
