@@ -2,7 +2,9 @@
 
 Unit vectors are filed in coarse inverted lists, and what is left after taking
 off the list's centre is coded by subspace.  A query visits its own list and
-those whose border lies close enough for a near-duplicate to have crossed it.
+those whose border lies close enough for a near-duplicate to have crossed it:
+any such list if results must be exact, else those within a few times the usual
+step of a difference towards a border, which is measured on the training sample.
 Within a list, distances are summed from small tables of code distances.  A
 vector goes on when this distance, less the coding error stored with it, is
 within the radius, so coding never loses a link.  The exact cosine decides.
@@ -31,7 +33,7 @@ TRAIN_ROWS = 16_384  # vectors that the centres are fitted on
 SUBSPACES = 8
 CODES = 256
 BLOCK = 2_048  # expected vectors, and queries, of a task's block
-CROSSING = 4.0  # border distance, in standard deviations of an even difference, up to which lists are visited
+CROSSING = 4.0  # border distance, in usual steps towards a border, up to which lists are visited
 _PAIRS = 1 << 16
 
 
@@ -52,20 +54,30 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(axis=1)[:, None] - 2 * (a @ b.T) + (b * b).sum(axis=1), 0)
 
 
+def widest_share(rest: np.ndarray) -> float:
+    """Share of a difference's length that usually lies along the direction in which the vectors vary most.
+
+    1 / sqrt(dimensions) if they vary evenly, and near 1 if they vary in one direction.
+    """
+    varied = np.linalg.eigvalsh(rest.T @ rest)
+    return math.sqrt(varied[-1] / varied.sum()) if varied[-1] > 0 else 1.0
+
+
 @dataclass
 class Quantiser:
-    """List centres, and for each subspace its columns and code centres."""
+    """List centres, for each subspace its columns and code centres, and the ``widest_share`` of what is coded."""
 
     lists: np.ndarray
     spaces: list[np.ndarray]
     codes: list[np.ndarray]
+    share: float
 
     @classmethod
     def fit(cls, units: np.ndarray, lists: int) -> Quantiser:
         coarse = centres(units, lists)
         rest = units - coarse[distances(units, coarse).argmin(axis=1)]
         spaces = [s for s in np.array_split(np.arange(units.shape[1]), SUBSPACES) if len(s)]
-        return cls(coarse, spaces, [centres(rest[:, s], CODES) for s in spaces])
+        return cls(coarse, spaces, [centres(rest[:, s], CODES) for s in spaces], widest_share(rest))
 
     def file(self, units: np.ndarray, crossing: float) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
         """Each vector's list, the lists it visits, its codes and its coding error."""
@@ -102,12 +114,14 @@ def forest(left: np.ndarray, right: np.ndarray, nodes: np.ndarray) -> np.ndarray
             return label
 
 
-def near_duplicates(vectors: DataFrame, cosine: float = 0.98, vector: str = "embedding") -> DataFrame:
+def near_duplicates(vectors: DataFrame, cosine: float = 0.98, vector: str = "embedding", exact: bool = False) -> DataFrame:
     """(vec_id, n_links, component_id, kept), one row per row of ``vectors``.
 
     Two vectors are linked when their labels are equal and not NULL and their
     cosine is at least ``cosine``.  ``component_id`` is the smallest ``vec_id``
     reachable by links, itself included, and ``kept`` marks that vector.
+    With ``exact`` no link is missed, at the price of visiting about three times
+    as many lists; without it a few links across list borders can be.
     Vectors that are NULL, zero or empty or hold NULL or non-finite components
     link with nothing, nor do rows without id.  Repeated rows are vectors of
     their own, linked with each other.  Shorter vectors are read as ending in
@@ -121,7 +135,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.98, vector: str = "emb
     rows = staged(rows.withColumn("vector", F.when(able, F.col("vector"))))
     classes = staged(rows.filter("vector IS NOT NULL").groupBy("label", "vector").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    links = staged(_links(classes, cosine))
+    links = staged(_links(classes, cosine, exact))
     components = connected_components(links.select(F.col("node").alias("a"), F.col("peer").alias("b")))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     known = staged(classes.join(counts, "node", "left").join(components, "node", "left").select(
@@ -133,7 +147,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.98, vector: str = "emb
         F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))
 
 
-def _links(classes: DataFrame, cosine: float) -> DataFrame:
+def _links(classes: DataFrame, cosine: float, exact: bool) -> DataFrame:
     """(node, links, peer): parts of each class's link count, and links that connect what is linked."""
     schema = "node long, links long, peer long"
     count, size = classes.count(), dimension(classes, "vector")
@@ -141,8 +155,9 @@ def _links(classes: DataFrame, cosine: float) -> DataFrame:
         return classes.sparkSession.createDataFrame([], schema)
     sample = classes.orderBy(F.xxhash64("node"), "node").limit(TRAIN_ROWS).select("vector").toPandas()
     radius = math.sqrt(max(0.0, 2 - 2 * cosine))
-    crossing = radius * min(1.0, CROSSING / math.sqrt(size))
     quantiser = Quantiser.fit(_units(matrix(sample["vector"], size)), max(1, round(math.sqrt(count) / 8)))
+    # The margin keeps rounding from losing a vector that lies right on the radius.
+    crossing = radius * (1.0 if exact else min(1.0, CROSSING * quantiser.share)) + 1e-9
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -177,9 +192,9 @@ def _links(classes: DataFrame, cosine: float) -> DataFrame:
         near = quantiser.looked_up(a, int(members["list"].iloc[0]), codes)
         near = near <= radius + members["error"].to_numpy() + 1e-9
         left, right = np.nonzero(near & (queries["node"].to_numpy()[:, None] != members["node"].to_numpy()))
-        exact = [np.einsum("ij,ij->i", a[left[i:i + _PAIRS]], b[right[i:i + _PAIRS]]) >= cosine
+        close = [np.einsum("ij,ij->i", a[left[i:i + _PAIRS]], b[right[i:i + _PAIRS]]) >= cosine
                  for i in range(0, len(left), _PAIRS)]
-        linked = np.concatenate([np.zeros(0, bool), *exact])
+        linked = np.concatenate([np.zeros(0, bool), *close])
         left, right = left[linked], right[linked]
         nodes, at = np.unique(np.concatenate([queries["node"], members["node"]]), return_inverse=True)
         left, right = at[left], at[len(a) + right]

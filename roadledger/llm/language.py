@@ -22,7 +22,7 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16  # of each width
 TRAIN_ROWS = 800  # expected documents per language that training uses
-TRAIN_WINDOWS = 4  # of each such document
+TRAIN_WINDOWS = 4  # of each such document, unless told otherwise
 UNKNOWN = "und"
 _BATCH = 256  # windows at once
 
@@ -104,9 +104,13 @@ def train(rows: np.ndarray, labels: np.ndarray, languages: list[str], epochs: in
     return Model(languages, filters, layer)
 
 
-def fit(docs: DataFrame, train_rows: int = TRAIN_ROWS) -> Model:
+def fit(docs: DataFrame, train_rows: int = TRAIN_ROWS, train_windows: int | None = TRAIN_WINDOWS) -> Model:
     """Train on about ``train_rows`` documents of each language in ``lang``.
 
+    Of each of them ``train_windows`` windows are used, spread evenly from its
+    first to its last, so one long text does not outweigh the others; None uses
+    all.  This bounds the training only: ``identify`` reads every window.
+
     The sample is chosen by a hash of the texts, so its size does not grow with
     the table.  NULL languages and texts without letters are left out.
     Without any labelled text the model has no languages and knows none.
@@ -119,7 +123,7 @@ def fit(docs: DataFrame, train_rows: int = TRAIN_ROWS) -> Model:
     @F.pandas_udf("binary")
     def some_windows(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: (w := windows(t))[
-            np.unique(np.linspace(0, len(w) - 1, TRAIN_WINDOWS).astype(int))].tobytes())
+            np.unique(np.linspace(0, len(w) - 1, train_windows or len(w)).astype(int))].tobytes())
 
     sample = (labelled.join(counts, "lang").filter(share * F.col("count") < train_rows)
               .select("lang", some_windows(F.col("text").cast("binary")).alias("windows")).toPandas())

@@ -21,7 +21,7 @@ from roadledger.llm.common import column
 
 CELLS = 1 << 20
 TRAIN_ROWS = 16_000  # labelled documents that training uses at most
-MIN_TEXTS = 3  # training texts that must have a feature for it to get a weight
+MIN_TEXTS = 3  # training texts that must have a feature for it to get a weight, unless told otherwise
 _SLICE = 1 << 21  # bytes of text hashed at once
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -99,9 +99,9 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(sums + self.bias, -35, 35)))
 
 
-def train(texts: list[bytes], labels: np.ndarray, epochs: int = 3, alpha: float = 1.0, beta: float = 1.0,
-          l1: float = 6.0, l2: float = 0.0) -> Model:
-    """Fit the model one text at a time; the last cell is the bias, which has no penalty."""
+def train(rows: list[np.ndarray], labels: np.ndarray, min_texts: int = MIN_TEXTS, epochs: int = 3, alpha: float = 1.0,
+          beta: float = 1.0, l1: float = 6.0, l2: float = 0.0) -> Model:
+    """Fit the model to the different cells of one text at a time; the last cell is the bias, which has no penalty."""
     penalty = np.full(CELLS + 1, l1)
     penalty[CELLS] = 0
     z, squares = np.zeros(CELLS + 1), np.zeros(CELLS + 1)
@@ -110,9 +110,10 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 3, alpha: float
         pulled = np.maximum(np.abs(z[at]) - penalty[at], 0) * -np.sign(z[at])
         return pulled / ((beta + np.sqrt(squares[at])) / alpha + l2)
 
-    rows = [own for group in _groups(texts) for own in _distinct([texts[i] for i in group])]
-    texts_with = np.bincount(np.concatenate([np.zeros(0, np.int64), *rows]), minlength=CELLS)
-    rows = [np.append(r[texts_with[r] >= MIN_TEXTS], CELLS) for r in rows]
+    texts_with = np.zeros(CELLS, np.int64)
+    for row in rows:
+        texts_with[row] += 1
+    rows = [np.append(r[texts_with[r] >= min_texts], CELLS) for r in rows]
     for _ in range(epochs):
         for at, label in zip(rows, labels, strict=True):
             weight = weights(at)
@@ -125,23 +126,34 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 3, alpha: float
     return Model(cells, final[cells].astype(np.float32), float(final[CELLS]))
 
 
-def fit(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS, min_texts: int = MIN_TEXTS) -> Model:
     """Train on at most ``train_rows`` labelled documents, chosen by a hash of their ids.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).  NULL labels and labels
     without a document are left out; without any label every score is 0.5.
-    Training runs in one task, over the bounded sample only.
+    Features found in fewer than ``min_texts`` training texts get no weight,
+    since they tell more about those texts than about toxicity; 1 keeps all.
+    The texts are hashed where they are read.  One task trains, on the bounded
+    sample's cells only.
     """
     chosen = (labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL")
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_rows))
-    sample = docs.select(column(docs, "doc_id").alias("doc_id"),
-                         F.coalesce(column(docs, "text").cast("binary"), F.lit(b"")).alias("text")).join(chosen, "doc_id")
+
+    @F.pandas_udf("binary")
+    def cells_of(texts: pd.Series) -> pd.Series:
+        texts = list(texts)
+        return pd.Series([cells.astype(np.int32).tobytes()
+                          for group in _groups(texts) for cells in _distinct([texts[i] for i in group])], dtype=object)
+
+    text = F.coalesce(column(docs, "text").cast("binary"), F.lit(b""))
+    sample = docs.select(column(docs, "doc_id").alias("doc_id"), text.alias("text")).join(chosen, "doc_id").select(
+        "doc_id", "toxic", cells_of("text").alias("cells"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "toxic": []}), *batches])
-        rows = rows.sort_values(["doc_id", "text"]).sample(frac=1, random_state=1)
-        model = train(list(rows["text"]), rows["toxic"].to_numpy(float))
+        rows = pd.concat([pd.DataFrame({"doc_id": [], "toxic": [], "cells": []}), *batches])
+        rows = rows.sort_values(["doc_id", "cells"]).sample(frac=1, random_state=1)
+        model = train([np.frombuffer(c, np.int32) for c in rows["cells"]], rows["toxic"].to_numpy(float), min_texts)
         yield pd.DataFrame({"cell": np.append(model.cells, -1), "weight": np.append(model.weights, model.bias)})
 
     found = sample.repartition(1).mapInPandas(run, "cell int, weight double").toPandas()

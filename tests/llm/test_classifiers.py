@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from roadledger.llm import language, toxicity
@@ -52,3 +53,10 @@ def test_toxicity_of_unseen_texts(spark):
     assert all(0 <= r[0] <= 0.3 for r in rows(odd(spark).select(toxicity.toxicity(F.col("text"), model))))
     unlabelled = toxicity.fit(docs, labels.limit(0))
     assert {r[0] for r in rows(odd(spark).select(toxicity.toxicity(F.col("text"), unlabelled)))} == {0.5}
+
+
+def test_rare_features_count_only_if_asked_for():
+    cells = [np.array([5, 9]), np.array([9]), np.array([7, 9]), np.array([7]), np.array([7])]
+    labels = np.array([1.0, 0, 0, 1, 1])
+    assert set(toxicity.train(cells, labels, l1=0).cells) == {7, 9}
+    assert set(toxicity.train(cells, labels, min_texts=1, l1=0).cells) == {5, 7, 9}

@@ -32,6 +32,18 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     assert embeddings.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_exact_links_of_vectors_that_vary_in_few_directions(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK", 200)
+    rng = np.random.default_rng(12)
+    flat = rng.normal(size=(1500, 4)) @ rng.normal(size=(4, 48)) + rng.normal(scale=0.01, size=(1500, 48))
+    table = spark.createDataFrame([(i, p.tolist(), 1) for i, p in enumerate(flat)], SCHEMA)
+    unit = flat / np.linalg.norm(flat, axis=1)[:, None]
+    want = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    for exact, least in ((True, 1.0), (False, 0.99)):
+        got = {r.vec_id: r.n_links for r in embeddings.near_duplicates(table, exact=exact).collect()}
+        assert all(got[i] <= n for i, n in enumerate(want)) and sum(got.values()) >= least * want.sum() > 1500
+
+
 def test_top_products_equal_all_products(spark, monkeypatch):
     monkeypatch.setattr("roadledger.llm.top_products.BUCKET", 100)
     monkeypatch.setattr("roadledger.llm.top_products.SEED", 20)
