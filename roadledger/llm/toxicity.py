@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.common import column
+from roadledger.llm.common import column, staged
 
 CELLS = 1 << 20
 TRAIN_ROWS = 16_000  # labelled documents that training uses at most
@@ -136,9 +136,10 @@ def fit(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS, min_te
     The texts are hashed where they are read.  One task trains, on the bounded
     sample's cells only.
     """
-    chosen = (labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL")
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_rows))
+    # Written first, so the planner knows its size and need not shuffle the texts to join it.
+    chosen = staged(labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL")
+                    .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+                    .orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_rows))
 
     @F.pandas_udf("binary")
     def cells_of(texts: pd.Series) -> pd.Series:
