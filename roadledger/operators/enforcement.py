@@ -23,6 +23,11 @@ def end_of(start: Column, days: Column) -> Column:
     return F.when(days < ENDLESS, F.date_add(start, days.cast("int")))
 
 
+def _quarter(day: Column) -> Column:
+    """The first day of a date's quarter."""
+    return F.trunc(day, "quarter").cast("date")
+
+
 def ban_expiry_report(bans: DataFrame, on_date: dt.date = REPORT_DATE) -> DataFrame:
     """The bans running on a date, when each ends and when its driver may drive again."""
     day = F.lit(on_date)
@@ -38,20 +43,26 @@ def ban_expiry_report(bans: DataFrame, on_date: dt.date = REPORT_DATE) -> DataFr
 def fines_during_ban(fines: DataFrame, bans: DataFrame) -> DataFrame:
     """Fines of drivers on a day when an earlier ban was in force, with the latest such ban.
 
-    A driver's fines are reduced to days and the bans to distinct periods
-    before they meet, so what one driver costs is bounded by the calendar and
-    not by the number of fines.
+    Fines are reduced to days, and bans are cut by quarter and merged where they
+    cover the same days of it.  Both meet by driver and quarter, so one driver's
+    years are spread over tasks and a quarter costs no more than its days allow.
     """
-    periods = bans.filter("duration > 1").groupBy(
-        "driver_id", F.col("issued_on").alias("_from"), end_of(F.col("issued_on"), F.col("duration")).alias("_until")
-    ).agg(F.count("*").alias("_bans"), F.max("ban_id").alias("_ban_id"))
-    days = fines.select("driver_id", "issued_on").distinct()
-    banned = days.join(periods, "driver_id").filter(
-        "_from < issued_on AND (_until IS NULL OR issued_on < _until)"
-    ).groupBy("driver_id", "issued_on").agg(
-        F.sum("_bans").alias("bans"), F.max(F.struct("_from", "_ban_id")).alias("_latest"))
+    days = fines.select("driver_id", "issued_on", _quarter(F.col("issued_on")).alias("_quarter")).distinct()
+    last_day = fines.agg(F.max("issued_on")).first()[0] or dt.date.min
+    until = end_of(F.col("issued_on"), F.col("duration"))
+    last_banned = F.least(F.date_sub(until, 1), F.lit(last_day))
+    cut = bans.filter((F.col("duration") > 1) & (F.col("issued_on") < F.lit(last_day))).select(
+        "driver_id", "ban_id", F.col("issued_on").alias("_from"), until.alias("_until"),
+        F.explode(F.sequence(_quarter(F.col("issued_on")), _quarter(last_banned), F.expr("INTERVAL 3 MONTHS"))).alias("_quarter"))
+    parts = cut.groupBy(
+        "driver_id", "_quarter", F.when(F.col("_from") >= F.col("_quarter"), F.col("_from")).alias("_after"),
+        F.when(F.col("_until") < F.add_months("_quarter", 3), F.col("_until")).alias("_before"),
+    ).agg(F.count("*").alias("_bans"), F.max(F.struct("_from", "ban_id")).alias("_latest"))
+    banned = days.join(parts, ["driver_id", "_quarter"]).filter(
+        "(_after IS NULL OR _after < issued_on) AND (_before IS NULL OR issued_on < _before)"
+    ).groupBy("driver_id", "issued_on").agg(F.sum("_bans").alias("bans"), F.max("_latest").alias("_latest"))
     return fines.select("fine_id", "driver_id", "issued_on").join(banned, ["driver_id", "issued_on"]).select(
-        "fine_id", "driver_id", "issued_on", "bans", F.col("_latest._ban_id").alias("ban_id"))
+        "fine_id", "driver_id", "issued_on", "bans", F.col("_latest.ban_id").alias("ban_id"))
 
 
 def points_over_limit_periods(fines: DataFrame, threshold: int = S.BAN_THRESHOLD) -> DataFrame:

@@ -1,6 +1,7 @@
 """Histories and enforcement reports on small cases worked out by hand; all rows are made up."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -45,6 +46,19 @@ def test_fines_during_ban(spark, bans):
     assert [(r[0], r[3], r[4]) for r in rows(enforcement.fines_during_ban(fines, bans))] == [(1, 1, 1), (2, 2, 2), (3, 1, 2)]
 
 
+def test_fines_during_bans_over_many_quarters(spark):
+    rng, first = random.Random(9), D(2019, 11, 20)
+    fined = [(i, rng.choice("AB"), 0, 1, first + dt.timedelta(rng.randrange(900))) for i in range(150)]
+    banned = [(i, rng.choice("AB"), "o", "r", rng.choice([1, 2, 30, 92, 200, 9999]), first + dt.timedelta(rng.randrange(1000)))
+              for i in range(40)]
+    want = []
+    for i, driver, _, _, day in fined:
+        held = [(b[5], b[0]) for b in banned if b[1] == driver and b[5] < day and (b[4] == 9999 or day < b[5] + dt.timedelta(b[4]))]
+        if held:
+            want.append((i, driver, day, len(held), max(held)[1]))
+    assert rows(enforcement.fines_during_ban(fine(spark, fined), spark.createDataFrame(banned, S.BANS))) == sorted(want, key=repr)
+
+
 def test_ban_expiry(bans):
     early = rows(enforcement.ban_expiry_report(bans, D(2024, 1, 4)))
     assert early == [(1, "A", D(2024, 1, 1), 10, D(2024, 1, 11), 1, D(2024, 1, 11))]
