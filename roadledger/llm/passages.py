@@ -9,9 +9,11 @@ form a run of enough words, so a stock phrase inside an original text stays.
 
 Short units recur by chance, so they do not count by themselves.  Neighbouring
 units that include short ones are also grouped together, as passages just long
-enough to be removed; lists, verse and logs are found by these.  Every run of
-whole units with enough words that an earlier text has in the same order is
-covered by such passages.  Whole texts are grouped too, however short.
+enough to be removed; lists, verse and logs are found by these.  A passage can
+only recur where each of its units does, so passages are formed from repeated
+units alone.  Every run of whole units with enough words that an earlier text
+has in the same order is covered by such passages.  Whole texts are grouped
+too, however short.
 """
 
 from __future__ import annotations
@@ -19,9 +21,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import md5
-from itertools import accumulate
+from itertools import accumulate, groupby
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,12 +31,16 @@ from roadledger.llm.common import column, staged, unused_name
 
 MIN_WORDS = 20
 SHORT_UNIT = 4  # units with fewer words recur by chance and do not count towards a run
-_UNIT = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|[。！？｡]+[」』”’）]*|(?=\n)|\Z)\s*")
+# Possessive repeats keep the search linear: nothing that a unit has taken in is tried again.
+_UNIT = re.compile(r"[^\n](?:[^\n.!?。！？｡]++|[.!?]++(?!\s))*+(?:[.!?]+|[。！？｡]+[」』”’）]*|(?=\n)|\Z)\s*")
 _WORD = re.compile(r"\w+")
 _UNSPACED = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"  # Chinese and Japanese
 _COUNTED = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")  # in writing without blanks each character is a word
+_COUNTED_APART = re.compile(f"[{_UNSPACED}\u0130]")  # U+0130 falls into two words in lower case
+_ASCII_WORDS = bytes(ord(chr(c).lower()) if _WORD.match(chr(c)) and c < 128 else 32 for c in range(256))
+_SLICE = 500  # texts whose parts are held at once
 
-UNITS = "doc bigint, version bigint, place int, start int, end int, words int, joined int, digest binary"
+PART = "doc bigint, version bigint, place int, start int, end int, words int, joined int, digest binary"
 
 
 def _digest(data: bytes) -> bytes:
@@ -43,12 +49,20 @@ def _digest(data: bytes) -> bytes:
 
 
 def text_units(text: str) -> Iterator[tuple[int, int, int, bytes]]:
-    """(start, end, words, digest) of each line or sentence with words; offsets count code points."""
+    """(start, end, words, normalised text) of each line or sentence with words; offsets count code points."""
+    if text.isascii():
+        plain = text.encode().translate(_ASCII_WORDS)
+        for unit in _UNIT.finditer(text):
+            start, end = unit.span()
+            words = plain[start:end].split()
+            if words:
+                yield start, end, len(words), b" ".join(words)
+        return
+    apart = _COUNTED_APART.search(text)
     for unit in _UNIT.finditer(text):
         words = _WORD.findall(unit[0].lower())
         if words:
-            count = len(words) if unit[0].isascii() else len(_COUNTED.findall(unit[0]))
-            yield unit.start(), unit.end(), count, _digest(" ".join(words).encode())
+            yield *unit.span(), len(_COUNTED.findall(unit[0])) if apart else len(words), " ".join(words).encode()
 
 
 def short_passages(words: list[int], min_words: int) -> set[tuple[int, int]]:
@@ -72,34 +86,72 @@ def short_passages(words: list[int], min_words: int) -> set[tuple[int, int]]:
 
 
 def text_parts(text: str, min_words: int) -> Iterator[tuple[int, int, int, int, int, bytes]]:
-    """(place, start, end, words, joined, digest) of units, of passages with short units, and of the whole text.
+    """(place, start, end, words, joined, digest) of the units, and of the whole text at place -1.
 
-    ``words`` are those that count towards a run: none for a short unit.  The
-    whole text always has enough of them.  ``joined`` is a passage's number of
-    units, and 0 for a unit by itself.
+    The whole text always has enough words.  ``joined`` is a passage's number
+    of units, and 0 for a unit by itself.
     """
     units = list(text_units(text))
-    for place, (start, end, words, digest) in enumerate(units):
-        yield place, start, end, words if words >= SHORT_UNIT else 0, 0, digest
-    for first, last in short_passages([u[2] for u in units], min_words):
-        digest = _digest(b"".join(u[3] for u in units[first:last + 1]))
-        yield first, units[first][0], units[last][1], min_words, last - first + 1, digest
+    for place, (start, end, words, normal) in enumerate(units):
+        yield place, start, end, words, 0, _digest(normal)
     if text.strip():
-        whole = " ".join(_WORD.findall(text.lower())) or text.strip()
-        yield -1, 0, len(text), min_words, 1, _digest(b"\0" + whole.encode())
+        whole = b" ".join(u[3] for u in units) or text.strip().encode()
+        yield -1, 0, len(text), min_words, 1, _digest(b"\0" + whole)
+
+
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+    return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+
+_ARROW = pa.schema([("doc", pa.int64()), ("version", pa.int64()), ("place", pa.int32()), ("start", pa.int32()),
+                    ("end", pa.int32()), ("words", pa.int32()), ("joined", pa.int32()), ("digest", pa.binary())])
 
 
 def _parts(docs: DataFrame, doc: Column, version: Column, min_words: int) -> DataFrame:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.iloc[start:start + 500]
-                rows = [(d, v, *found) for d, v, text in part.itertuples(index=False)
-                        for found in text_parts(text, min_words)]
-                yield pd.DataFrame(rows, columns=["doc", "version", "place", "start", "end", "words", "joined", "digest"])
+            for start in range(0, len(batch), _SLICE):
+                texts = zip(*(c.to_pylist() for c in batch.slice(start, _SLICE).columns), strict=True)
+                yield _table([(d, v, *part) for d, v, text in texts for part in text_parts(text, min_words)], _ARROW)
 
     return docs.select(doc.alias("doc"), version.alias("version"), column(docs, "text").alias("text")).filter(
-        "text IS NOT NULL").mapInPandas(run, UNITS)
+        "text IS NOT NULL").mapInArrow(run, PART)
+
+
+def _repeated(parts: DataFrame) -> DataFrame:
+    """The parts that occur more than once, each with ``later``: whether it is outside the earliest occurrence."""
+    repeated = (parts.groupBy("digest").agg(F.min(F.struct("doc", "version", "place")).alias("first"),
+                                            F.count("*").alias("times"))
+                .filter("times > 1").select("digest", "first"))
+    # A passage that overlaps its own first occurrence is part of it.
+    first = ((F.col("doc") == F.col("first.doc")) & (F.col("version") == F.col("first.version"))
+             & (F.col("place") < F.col("first.place") + F.greatest("joined", F.lit(1))))
+    return parts.join(repeated, "digest").select(*parts.columns, (~first).alias("later"))
+
+
+def _with_passages(repeated: DataFrame, min_words: int) -> DataFrame:
+    """Later occurrences of units and whole texts, without digest, and all passages of repeated units, with one."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        found = []
+        # Neighbouring units of a text are as far apart in place as in the sorted table.
+        for (doc, version, joined, _), near in groupby(enumerate(rows), lambda r: (*r[1][:2], r[1][6], r[1][2] - r[0])):
+            units = [row for _, row in near]
+            for _, _, place, start, end, words, _, _, later in units:
+                if later:
+                    found.append((doc, version, place, start, end, words if words >= SHORT_UNIT else 0, joined, None))
+            if not joined:
+                for a, b in short_passages([u[5] for u in units], min_words):
+                    found.append((doc, version, units[a][2], units[a][3], units[b][4], min_words, b - a + 1,
+                                  _digest(b"".join(u[7] for u in units[a:b + 1]))))
+            if len(found) >= 1 << 14:
+                yield _table(found, _ARROW)
+                found = []
+        yield _table(found, _ARROW)
+
+    return (repeated.repartition("doc", "version").distinct()
+            .sortWithinPartitions("doc", "version", "joined", "place").mapInArrow(run, PART))
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, into: str = "removed") -> DataFrame:
@@ -120,16 +172,10 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, into: str = "rem
     doc = F.coalesce(column(docs, "doc_id").cast("long"), F.lit((1 << 63) - 1))
     version = F.xxhash64(column(docs, "text"))
     parts = staged(_parts(docs, doc, version, min_words))
-    repeated = staged(parts.groupBy("digest").agg(F.min(F.struct("doc", "version", "place")).alias("first"),
-                                                  F.count("*").alias("times"))
-                      .filter("times > 1").select("digest", "first"))
-    # A passage that overlaps its own first occurrence is part of it.
-    first = ((F.col("doc") == F.col("first.doc")) & (F.col("version") == F.col("first.version"))
-             & (F.col("place") < F.col("first.place") + F.greatest("joined", F.lit(1))))
+    found = staged(_with_passages(_repeated(parts), min_words))
+    passages = _repeated(found.filter("digest IS NOT NULL")).filter("later")
     # Dealt by document once, which serves all steps below.
-    later = (parts.join(repeated, "digest").filter(~first)
-             .select("doc", "version", "place", "start", "end", "words", "joined")
-             .repartition("doc", "version").distinct())
+    later = found.filter("digest IS NULL").unionByName(passages.drop("later")).drop("digest").repartition("doc", "version")
     order = Window.partitionBy("doc", "version", "joined").orderBy("place")
     runs = (later.withColumn("run", F.when(F.col("joined") > 0, F.col("place")).otherwise(
                 F.col("place") - F.row_number().over(order)))
