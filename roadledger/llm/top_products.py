@@ -93,7 +93,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, vector: str =
     # A range of (length, id) also splits many vectors of one length.
     buckets = staged(rows.repartitionByRange(-(-count // BUCKET) or 1, F.desc("length"), "vec_id")
                      .select("vec_id", "vector", "length", F.spark_partition_id().alias("bucket")))
-    reach = {r["bucket"]: r["length"] for r in buckets.groupBy("bucket").agg(F.max("length").alias("length")).collect()}
+    reach = buckets.groupBy("bucket").agg(F.max("length").alias("length")).orderBy("bucket").toPandas()
+    numbers, reaches = reach["bucket"].to_numpy(), reach["length"].to_numpy()  # lengths fall from bucket to bucket
 
     longest = rows.orderBy(F.desc("length"), "vec_id").limit(SEED).select("vec_id", "vector", "length").toPandas()
     longest = longest.drop_duplicates("vec_id")
@@ -108,14 +109,20 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, vector: str =
             out.append(float(np.partition(scores, -k)[-k]) if len(scores) >= k else -np.inf)
         return pd.Series(out, dtype="float64")
 
+    @F.pandas_udf("array<int>")
+    def visited(lengths: pd.Series, least: pd.Series) -> pd.Series:
+        with np.errstate(divide="ignore", invalid="ignore"):
+            needed = np.where(least > 0, least.to_numpy() / (lengths.to_numpy() * (1 + 1e-9)), -np.inf)
+        return pd.Series([numbers[:n] for n in np.searchsorted(-reaches, -needed, side="right")], dtype=object)
+
     queries = staged(rows.filter("is_query").select(
         "vec_id", "vector", "length", first_bound("vec_id", "vector", "length").alias("least")))
-    chunks = -(-queries.count() // CHUNK) or 1
-    stops = F.array(*(F.struct(F.lit(b).alias("bucket"), F.lit(r).alias("reach")) for b, r in sorted(reach.items())))
-    reached = F.filter(stops, lambda b: b["reach"] * F.col("length") * (1 + 1e-9) >= F.col("least"))
-    asked = (queries.withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.lit(chunks)))
-             .withColumn("bucket", F.explode(F.transform(reached, lambda b: b["bucket"]))))
-    offered = buckets.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1).cast("long"))))
+    asked = queries.withColumn("bucket", F.explode(visited("length", "least")))
+    # A bucket is copied only as often as its own queries fill a task.
+    crowds = staged(asked.groupBy("bucket").agg(F.ceil(F.count("*") / CHUNK).alias("chunks")))
+    asked = asked.join(crowds, "bucket").withColumn("chunk", F.pmod(F.xxhash64("vec_id"), "chunks")).drop("chunks")
+    offered = buckets.join(crowds, "bucket").withColumn(
+        "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))).drop("chunks")
 
     def search(queries: pd.DataFrame, bucket: pd.DataFrame) -> pd.DataFrame:
         found = []
