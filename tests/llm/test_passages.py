@@ -1,6 +1,9 @@
+import random
+import re
+
 import pytest
 
-from roadledger.llm.passages import remove_repeats
+from roadledger.llm.passages import remove_repeats, text_units
 from tests.llm.helpers import empty, odd, rows
 
 PASSAGE = ("The ferry leaves the northern pier at seven every morning in summer. "
@@ -50,6 +53,28 @@ def test_passages_in_writing_without_blanks_go(spark):
         f"这是第一篇。{passage}", "另一篇文章的开头。然后结束了。"]
 
 
+def test_units_are_lines_and_sentences():
+    # The same rule, searched character by character.
+    plain = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|[。！？｡]+[」』”’）]*|(?=\n)|\Z)\s*")
+    draw = random.Random(5)
+    for letters in ("aB .!?_ \n\t", "aB é.!?。」_ \n\t"):
+        for _ in range(20_000):
+            text = "".join(draw.choices(letters, k=draw.randrange(16)))
+            want = [(*m.span(), " ".join(re.findall(r"\w+", m[0].lower())).encode()) for m in plain.finditer(text)]
+            assert [(a, b, normal) for a, b, _, normal in text_units(text)] == [u for u in want if u[2]]
+
+
+def test_passages_across_small_batches(spark):
+    lines = "\n".join(f"item {i}" for i in range(40))
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        assert cleaned(spark, lines, f"A start.\n{lines}\nAn end.", f"Other start.\n{lines}") == [
+            lines, "A start.\nAn end.", "Other start.\n"]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
 def test_odd_and_empty_tables(spark):
     copies = odd(spark).union(spark.createDataFrame([(None, PASSAGE, None, None, None), (9, PASSAGE, None, None, None)],
                                                     odd(spark).schema))
