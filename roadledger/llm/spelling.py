@@ -51,7 +51,7 @@ def spelling_variants(occurrences: DataFrame, least_length: int = 6, least_count
         (F.col("n") >= least_count) & (F.char_length("word") >= least_length))
     # Sorted first, so that the order of the numbers is that of the words.
     words = staged(counted.orderBy("word").select("word", "n", F.monotonically_increasing_id().alias("id")))
-    near = _nearest(_places(words))
+    near = _nearest(_places(words)).hint("merge")
     formed = F.when(-F.col("best.rank") >= F.col("n") * ratio, F.col("best.id"))
     linked = staged(words.join(near, "id", "left").select(
         "id", "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), formed.alias("form_id")))
@@ -68,6 +68,9 @@ def _places(words: DataFrame) -> DataFrame:
     ``whole`` marks a cut between two letters, where nothing is skipped; other
     rows skip one letter.  ``first`` marks the first letter of a run of equal
     ones, since skipping any of them leaves the same word.
+
+    Parts and paths take many times the room of the words, which the planner can't
+    foresee.  Merge joins keep it from collecting them for a broadcast.
     """
     length = F.char_length("word")
     parts = words.select("id", "word", F.explode(F.sequence(F.lit(0), length)).alias("at")).select(
@@ -79,7 +82,7 @@ def _places(words: DataFrame) -> DataFrame:
     inner = parts.filter("part <> ''")
     nodes = staged(inner.select("forward", "part").distinct().select(
         "forward", "part", F.monotonically_increasing_id().alias("number")))
-    numbered = inner.join(nodes, ["forward", "part"]).select("id", "forward", "at", "number")
+    numbered = inner.join(nodes.hint("merge"), ["forward", "part"]).select("id", "forward", "at", "number")
 
     def path(forward: bool) -> Column:
         own = F.sort_array(F.collect_list(F.when(F.col("forward") == forward, F.struct("at", "number"))))
@@ -94,7 +97,7 @@ def _places(words: DataFrame) -> DataFrame:
                        ((F.col("at") == 1) | (letter != F.expr("substring(word, at - 1, 1)"))).alias("first"))
     cut = F.struct(F.expr("before[at]").alias("before"), F.expr("after[at]").alias("after"),
                    F.lit(True).alias("whole"), F.lit(False).alias("first"))
-    placed = words.join(paths, "id").select("*", F.explode(F.sequence(F.lit(0), length)).alias("at"))
+    placed = words.join(paths.hint("merge"), "id").select("*", F.explode(F.sequence(F.lit(0), length)).alias("at"))
     return placed.select("id", "n", F.explode(F.when(F.col("at") > 0, F.array(skipped, cut)).otherwise(
         F.array(cut))).alias("place")).select("id", "n", "place.*")
 

@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 
 from roadledger.llm import spelling
 from tests.llm.helpers import empty, odd, rows
+from tests.test_plans import plan
 
 
 def near(a, b):
@@ -44,6 +45,11 @@ def test_chains_lead_to_one_root(spark):
                    "brxdg": ("bridg", "bridges")}
 
 
+def test_parts_of_words_are_not_broadcast(spark):
+    words = spark.createDataFrame([("bridge", 5, 0), ("bridges", 9, 1)], "word string, n long, id long")
+    assert "BroadcastHashJoin" not in plan(spelling._places(words))
+
+
 def test_words_of_odd_texts(spark):
     found = Counter(r.word for r in spelling.word_occurrences(odd(spark), least_length=5).collect())
     assert found == {"stone": 2, "bridge": 2}
