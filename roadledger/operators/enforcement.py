@@ -46,6 +46,8 @@ def fines_during_ban(fines: DataFrame, bans: DataFrame) -> DataFrame:
     Fines are reduced to days, and bans are cut by quarter and merged where they
     cover the same days of it.  Both meet by driver and quarter, so one driver's
     years are spread over tasks and a quarter costs no more than its days allow.
+    A short table of long bans makes many such parts, which the planner can't
+    foresee.  Merge joins keep it from collecting them for a broadcast.
     """
     days = fines.select("driver_id", "issued_on", _quarter(F.col("issued_on")).alias("_quarter")).distinct()
     last_day = fines.agg(F.max("issued_on")).first()[0] or dt.date.min
@@ -58,10 +60,10 @@ def fines_during_ban(fines: DataFrame, bans: DataFrame) -> DataFrame:
         "driver_id", "_quarter", F.when(F.col("_from") >= F.col("_quarter"), F.col("_from")).alias("_after"),
         F.when(F.col("_until") < F.add_months("_quarter", 3), F.col("_until")).alias("_before"),
     ).agg(F.count("*").alias("_bans"), F.max(F.struct("_from", "ban_id")).alias("_latest"))
-    banned = days.join(parts, ["driver_id", "_quarter"]).filter(
+    banned = days.join(parts.hint("merge"), ["driver_id", "_quarter"]).filter(
         "(_after IS NULL OR _after < issued_on) AND (_before IS NULL OR issued_on < _before)"
     ).groupBy("driver_id", "issued_on").agg(F.sum("_bans").alias("bans"), F.max("_latest").alias("_latest"))
-    return fines.select("fine_id", "driver_id", "issued_on").join(banned, ["driver_id", "issued_on"]).select(
+    return fines.select("fine_id", "driver_id", "issued_on").join(banned.hint("merge"), ["driver_id", "issued_on"]).select(
         "fine_id", "driver_id", "issued_on", "bans", F.col("_latest.ban_id").alias("ban_id"))
 
 

@@ -41,6 +41,10 @@ def test_no_all_pairs_join_and_no_python(spark, data_root, name):
         assert bad not in text, f"{name} plans {bad}"
 
 
+def test_bans_cut_by_quarter_are_not_broadcast(spark, data_root):
+    assert "BroadcastHashJoin" not in plan(jobs.fines_during_ban(spark, str(data_root / "sf0.001")))
+
+
 def test_people_without_badge_do_not_share_a_join_key(spark, data_root):
     people = jobs._t(spark, str(data_root / "sf0.001"), "people")[0]
     joins = [line for line in plan(registry.flag_table(people, "people", {})).splitlines() if "Left keys" in line]
