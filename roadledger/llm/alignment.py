@@ -11,7 +11,8 @@ Neither tokenizer lets a token reach over a single blank between two other
 characters, so texts are cut there and each task tokenizes and aligns every
 different word once.  Which pairs of tokens overlap is counted over the whole
 corpus: a task writes the pairs of a block of texts once, not once per text, and
-gets their totals back the same way.
+gets their totals back the same way.  Texts stay rows of their own, and blocks meet
+their totals one at a time, so a task needs no more memory for more of them.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -202,8 +205,8 @@ class Block:
         self.digests += [sha256(";".join(map(texts_of, k.tolist())).encode()).hexdigest() if len(k) else "" for k in kept]
         self.chars += sum(len(t) for t in texts if t)
 
-    def row(self, names: list[str]) -> pa.RecordBatch:
-        """One row: the texts with their words, the links of each different word, and all pairs with their counts."""
+    def rows(self, number: int) -> Iterator[pa.RecordBatch]:
+        """One row per text with its words, then one with the links of each different word and all pairs with counts."""
         flat = np.concatenate([np.zeros(0, np.int32), *self.words])
         used, words, times = np.unique(flat, return_inverse=True, return_counts=True)
         first, last = self.aligner.first_link[used], self.aligner.first_link[used + 1]
@@ -212,12 +215,23 @@ class Block:
         pairs, links = np.unique(self.aligner.links[pick], return_inverse=True)
         totals = np.bincount(links, np.repeat(times, sizes), len(pairs)).astype(np.int64)
         counts = np.array(self.counts, np.int64).reshape(-1, len(_NUMBERS))
-        values = [pa.concat_arrays(self.ids), *(pa.array(c) for c in counts.T), pa.array(self.digests, pa.string()),
-                  pa.array(np.array(self.lengths, np.int32)), pa.array(words.astype(np.int32)),
-                  pa.array(sizes.astype(np.int32)), pa.array(links.astype(np.int32)),
-                  pa.array((pairs >> 32).astype(np.int32)), pa.array((pairs & 0xFFFFFFFF).astype(np.int32)), pa.array(totals)]
-        return pa.RecordBatch.from_arrays(
-            [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in values], names=names)
+        until, ids = pa.array(np.cumsum([0, *self.lengths]).astype(np.int32)), pa.concat_arrays(self.ids)
+        yield _batch(ids.type, len(self.lengths), {
+            "block": pa.array(np.full(len(self.lengths), number)), "doc_id": ids,
+            **{n: pa.array(c) for n, c in zip(_NUMBERS, counts.T, strict=True)}, "digest": pa.array(self.digests, pa.string()),
+            "word": pa.ListArray.from_arrays(until, pa.array(words.astype(np.int32)))})
+        shared = {"size": sizes.astype(np.int32), "link": links.astype(np.int32), "a": (pairs >> 32).astype(np.int32),
+                  "b": (pairs & 0xFFFFFFFF).astype(np.int32), "times": totals}
+        yield _batch(ids.type, 1, {"block": pa.array([number]), **{
+            n: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v)) for n, v in shared.items()}})
+
+
+def _batch(id_type: pa.DataType, rows: int, values: dict[str, pa.Array]) -> pa.RecordBatch:
+    """Rows of a block, with NULL in the columns that have no values."""
+    ints, longs = pa.list_(pa.int32()), pa.list_(pa.int64())
+    types = {"block": pa.int64(), "doc_id": id_type, **dict.fromkeys(_NUMBERS, pa.int64()), "digest": pa.string(),
+             **dict.fromkeys(("word", "size", "link", "a", "b"), ints), "times": longs}
+    return pa.RecordBatch.from_pydict({n: values[n] if n in values else pa.nulls(rows, t) for n, t in types.items()})
 
 
 def align_tokenizers(docs: DataFrame, ranks: dict[bytes, int], model: bytes, text: str = "text",
@@ -235,29 +249,27 @@ def align_tokenizers(docs: DataFrame, ranks: dict[bytes, int], model: bytes, tex
     gives an empty result.
     """
     id_type = docs.schema[doc_id].dataType
-    fields = [("doc_id", T.ArrayType(id_type)), *((n, _LONGS) for n in _NUMBERS), ("digest", T.ArrayType(T.StringType())),
-              ("length", _INTS), ("word", _INTS), ("size", _INTS), ("link", _INTS), ("a", _INTS), ("b", _INTS),
-              ("times", _LONGS)]
-    names = [n for n, _ in fields]
+    schema = T.StructType([T.StructField(n, t) for n, t in (
+        ("block", T.LongType()), ("doc_id", id_type), *((n, T.LongType()) for n in _NUMBERS), ("digest", T.StringType()),
+        ("word", _INTS), ("size", _INTS), ("link", _INTS), ("a", _INTS), ("b", _INTS), ("times", _LONGS))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = WordAligner(byte_vocabulary(ranks), piece_vocabulary(model))
-        block = Block(aligner)
+        block, number = Block(aligner), TaskContext.get().partitionId() << 32
         for ids, texts in _slices(batches):
             block.add(ids, texts)
             if block.chars >= _BLOCK_CHARS or len(aligner) > _KNOWN_WORDS:
-                yield block.row(names)
+                yield from block.rows(number)
                 if len(aligner) > _KNOWN_WORDS:
                     aligner.forget()
-                block = Block(aligner)
+                block, number = Block(aligner), number + 1
         if block.ids:
-            yield block.row(names)
+            yield from block.rows(number)
 
-    schema = T.StructType([T.StructField(n, t) for n, t in fields])
     blocks = staged(docs.select(column(docs, doc_id).alias("doc_id"), column(docs, text).alias("text"))
-                    .mapInArrow(run, schema).withColumn("block", F.monotonically_increasing_id()))
-    totals = _pair_totals(blocks)
-    return blocks.drop("a", "b", "times").join(totals, "block", "left").mapInArrow(_scores, T.StructType([
+                    .mapInArrow(run, schema))
+    texts = blocks.drop("a", "b", "times").groupBy("block")
+    return texts.cogroup(_pair_totals(blocks).groupBy("of_block")).applyInArrow(_scores, T.StructType([
         T.StructField("doc_id", id_type), *(T.StructField(n, T.LongType()) for n in (*_NUMBERS, "n_best", "count_sum")),
         T.StructField("groups_sha256", T.StringType())]))
 
@@ -275,34 +287,29 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[
 
 
 def _pair_totals(blocks: DataFrame) -> DataFrame:
-    """(block, totals): for each pair of a block its place there, its count in the corpus and whether it is B's best."""
-    pairs = blocks.select("block", F.posexplode(F.arrays_zip("a", "b", "times")).alias("place", "pair")).select(
-        "block", "place", "pair.*")
+    """(of_block, place, total, best): each pair's place in a block, its count in the corpus and whether it is B's best."""
+    pairs = blocks.filter("size IS NOT NULL").select(
+        "block", F.posexplode(F.arrays_zip("a", "b", "times")).alias("place", "pair")).select("block", "place", "pair.*")
     counted = staged(pairs.groupBy("a", "b").agg(F.sum("times").alias("total")))
     highest = counted.groupBy("b").agg(F.max("total").alias("highest"))
     rated = counted.join(highest, "b").select("a", "b", "total", (F.col("total") == F.col("highest")).alias("best"))
-    return pairs.select("block", "place", "a", "b").join(rated, ["a", "b"]).groupBy("block").agg(
-        F.collect_list(F.struct("place", "total", "best")).alias("totals"))
-
-
-def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts of each block with the totals of their links."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            row = {n: batch.column(n)[i].values for n in batch.schema.names if n != "block"}
-            length, word, size, link = (row[n].to_numpy() for n in ("length", "word", "size", "link"))
-            values = np.zeros((2, link.max(initial=-1) + 1), np.int64)
-            if row["totals"] is not None:
-                place = row["totals"].field("place").to_numpy()
-                values[0, place] = row["totals"].field("best").to_numpy(zero_copy_only=False)
-                values[1, place] = row["totals"].field("total").to_numpy()
-            out = []
-            for value in values:
-                by_word = _sums(value[link], size)
-                out.append(pa.array(_sums(by_word[word], length)))
-            yield pa.RecordBatch.from_arrays(
-                [row["doc_id"], *(row[n] for n in _NUMBERS), *out, row["digest"]],
-                names=["doc_id", *_NUMBERS, "n_best", "count_sum", "groups_sha256"])
+    return pairs.select("block", "place", "a", "b").join(rated, ["a", "b"]).select(
+        F.col("block").alias("of_block"), "place", "total", "best")
+
+
+def _scores(block: pa.Table, totals: pa.Table) -> pa.Table:
+    """The texts of one block with the totals of their links."""
+    is_text = block["size"].is_null()
+    texts, shared = block.filter(is_text), block.filter(pc.invert(is_text))
+    size, link = (shared[n].combine_chunks().flatten().to_numpy() for n in ("size", "link"))
+    words = texts["word"].combine_chunks()
+    word, length = words.flatten().to_numpy(), pc.list_value_length(words).to_numpy()
+    place, out = totals["place"].to_numpy(), {}
+    for name, column_name in (("n_best", "best"), ("count_sum", "total")):
+        values = np.zeros(len(place), np.int64)
+        values[place] = totals[column_name].to_numpy()
+        out[name] = pa.array(_sums(_sums(values[link], size)[word], length))
+    return pa.table({"doc_id": texts["doc_id"], **{n: texts[n] for n in _NUMBERS}, **out, "groups_sha256": texts["digest"]})
 
 
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:

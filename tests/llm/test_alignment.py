@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from roadledger.llm import alignment
-from tests.llm.helpers import ODD_DOCS, SCHEMA, empty
+from tests.llm.helpers import ODD_DOCS, SCHEMA, empty, odd
+from tests.test_plans import plan
 
 TEXTS = ["  two  blanks ", "a\n\n b \n  c\t d", "<|endoftext|> <s> </s> <0x41>", "\0 tab\there", "▁▁ x▁y", " ",
          "It's 12,345.67 naïve — 'll", "foo　 bar  baz\x1c qux", "the the the theatre thereof"]
@@ -78,5 +79,10 @@ def test_equals_whole_texts(spark, files):
     assert sorted(map(tuple, got.collect()), key=str) == expected(docs, files)
 
 
+def test_blocks_meet_their_totals_one_at_a_time(spark, files):
+    text = plan(alignment.align_tokenizers(odd(spark), *files[:2]))
+    assert "FlatMapCoGroupsInArrow" in text and "MapInArrow (" not in text
+
+
 def test_empty_table(spark, files):
     assert alignment.align_tokenizers(empty(spark), *files[:2]).collect() == []
