@@ -54,20 +54,22 @@ def flag_table(df: DataFrame, table: str, accepted_parents: dict[str, DataFrame]
                keep: tuple[str, ...] = ()) -> DataFrame:
     """The table's rows with ``_failures``: every rule each row breaks.
 
+    Shared keys and badges are few.  They are written first, so their size is
+    known and whole rows are shuffled to meet them only when there are many.
     ``accepted_parents`` maps a parent table name to its accepted rows.  Rows
     with a common key or badge all fail, unless ``shared_keys_fail`` is off.
     """
     key = S.PRIMARY_KEYS[table]
     if not shared_keys_fail:
         return _with_failures(df, table, accepted_parents, [], keep)
-    shared_keys = (
+    shared_keys = staged(
         df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter((F.col("_n") >= 2) & F.col(key).isNotNull())
         .select(key, F.lit(True).alias("_key_shared"))
     )
     rows = df.join(shared_keys, key, "left")
     extra = [F.when(R.fails(F.col("_key_shared")), _struct(key, "primary_key"))]
     if table == "people":
-        shared_badges = (
+        shared_badges = staged(
             df.filter(F.col("badge_no").isNotNull()).groupBy("badge_no").agg(F.count(F.lit(1)).alias("_b"))
             .filter(F.col("_b") >= 2).select("badge_no", F.lit(True).alias("_badge_shared"))
         )

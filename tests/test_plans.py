@@ -51,6 +51,11 @@ def test_people_without_badge_do_not_share_a_join_key(spark, data_root):
     assert any("_badge#" in line for line in joins) and not any("badge_no#" in line for line in joins)
 
 
+def test_few_shared_keys_meet_the_rows_without_a_shuffle(spark, data_root):
+    people = jobs._t(spark, str(data_root / "sf0.001"), "people")[0]
+    assert "hashpartitioning" not in plan(registry.flag_table(people, "people", {}))
+
+
 def test_filter_and_columns_reach_the_scan(spark, data_root):
     text = plan(jobs.missing_vehicles(spark, str(data_root / "sf0.001")))
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,missing)" in text
