@@ -37,9 +37,15 @@ def pseudonymised(table: str, rows: DataFrame, key: bytes) -> DataFrame:
 
 
 def pseudonymise_registry(spark: SparkSession, tables: dict[str, DataFrame], key: bytes, store_root: str) -> DataFrame:
-    """Write the copy of all six tables; returns its fines with the driver's year of birth."""
-    store = TableStore(spark, store_root, {})
+    """Write the copy of all six tables; returns its fines with the driver's year of birth.
+
+    Hexadecimal digests hold half a byte a letter, which only an entropy coder such as zstd makes use of.
+    """
+    store = TableStore(spark, store_root, {}, compression="zstd")
     store.commit(replace={name: pseudonymised(name, tables[name], key) for name in S.LOAD_ORDER}, note="pseudonymised")
-    born = store.read("people").groupBy(F.col("person_id").alias("driver_id")).agg(F.max("birth_year").alias("driver_born"))
-    return store.read("fines").join(born, "driver_id", "left").select(
-        "fine_id", F.col("driver_id").alias("driver"), F.col("officer_id").alias("officer"), "driver_born", "points", "issued_on")
+    # Rows meet as bytes, which take half the room of their digits.
+    born = store.read("people").groupBy(F.unhex("person_id").alias("driver")).agg(F.max("birth_year").alias("driver_born"))
+    fines = store.read("fines").select("fine_id", F.unhex("driver_id").alias("driver"), F.unhex("officer_id").alias("officer"),
+                                       "points", "issued_on")
+    return fines.join(born, "driver", "left").select(
+        "fine_id", *(F.lower(F.hex(c)).alias(c) for c in ("driver", "officer")), "driver_born", "points", "issued_on")

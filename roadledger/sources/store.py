@@ -40,13 +40,15 @@ class TableStore:
     ``organised_by`` names a column for some tables: their rows are written by
     ranges of it, sorted, so that a query for some of its values reads few files
     and few row groups.  Rows of a frequent value are spread by the first column.
+    ``compression`` names a Parquet codec other than the session's.
     """
 
     FORMAT = "store1"  # layout of the log; part of stable job folder names
 
     def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType],
-                 organised_by: dict[str, str] | None = None):
+                 organised_by: dict[str, str] | None = None, compression: str | None = None):
         self.spark = spark
+        self.write_options = {"compression": compression} if compression else {}
         self.root = root
         self.schemas = schemas
         self.organised_by = organised_by or {}
@@ -129,7 +131,7 @@ class TableStore:
         if name in self.organised_by:
             order = list(dict.fromkeys([self.organised_by[name], columns[0]]))
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        rows.write.mode("errorifexists").parquet(join(self.root, name, seg))
+        rows.write.mode("errorifexists").options(**self.write_options).parquet(join(self.root, name, seg))
         return seg
 
     def write_ahead(self, name: str, df: DataFrame) -> tuple[str, DataFrame]:

@@ -137,6 +137,7 @@ def test_pseudonyms_are_keyed_and_nothing_else_is_left(spark, tmp_path):
         copy = store.read(name)
         assert copy.count() == tables[name].count()
         assert not secrets & {value for row in copy.collect() for value in row}
+        assert all(f.endswith(".zstd.parquet") for f in copy.inputFiles())
     with pytest.raises(ValueError):
         pseudonyms.pseudonym(tables["people"]["person_id"], b"short")
 
