@@ -23,6 +23,9 @@ def network_suspicion_scores(thefts: DataFrame, vehicles: DataFrame, registratio
     are added up step by step.  When the last of ``n`` steps adds at most the
     share c to the visits of any vehicle, all later steps together add at most
     c * (n + 1), so remote people, whose first visits come late, are waited for.
+
+    The links are dealt out once by vehicle and once by owner and kept that way
+    until the scores are written, so a step shuffles only visits.
     """
     links = (vehicles.select("vin", "owner_id").unionByName(registrations.select("vin", "owner_id"))
              .filter("vin IS NOT NULL AND owner_id IS NOT NULL").distinct())
@@ -34,16 +37,23 @@ def network_suspicion_scores(thefts: DataFrame, vehicles: DataFrame, registratio
     missing = thefts.filter(F.col("status") == S.MISSING).select("vin").distinct()
     starts = staged(missing.join(links, "vin", "left_semi").select("vin", F.lit(1.0).alias("visits")))
 
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_vin = links.select("vin", "owner_id", "to_owner").repartition(parts, "vin").persist()
+    by_owner = links.select("vin", "owner_id", "to_vin").repartition(parts, "owner_id").persist()
+
     def at_owners(visits: DataFrame) -> DataFrame:
-        return links.join(visits, "vin").groupBy("owner_id").agg(F.sum(F.col("visits") * F.col("to_owner")).alias("visits"))
+        return by_vin.join(visits, "vin").groupBy("owner_id").agg(F.sum(F.col("visits") * F.col("to_owner")).alias("visits"))
 
     visits, steps, added = starts, 0, 1.0
     while added * (steps + 1) > error:
-        moved = links.join(at_owners(visits), "owner_id").select("vin", (F.col("visits") * F.col("to_vin")).alias("visits"))
+        moved = by_owner.join(at_owners(visits), "owner_id").select("vin", (F.col("visits") * F.col("to_vin")).alias("visits"))
         total = moved.unionByName(starts).groupBy("vin").agg(F.sum("visits").alias("visits"))
         before = visits.withColumnRenamed("visits", "before")
         now = staged(total.join(before, "vin", "left").select(
             "vin", "visits", (1 - F.coalesce("before", F.lit(0.0)) / F.col("visits")).alias("added")))
         added = now.agg(F.max("added")).first()[0] or 0.0
         visits, steps = now.select("vin", "visits"), steps + 1
-    return at_owners(visits).select(F.col("owner_id").alias("person_id"), (F.col("visits") * ending).alias("score"))
+    scores = staged(at_owners(visits).select(F.col("owner_id").alias("person_id"), (F.col("visits") * ending).alias("score")))
+    by_vin.unpersist()
+    by_owner.unpersist()
+    return scores
