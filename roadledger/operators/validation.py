@@ -11,7 +11,7 @@ shuffle) and reference checks compare distinct references with the parent keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,7 @@ from roadledger.functions import rules as R
 from roadledger.sources.workspace import staged
 
 VIOLATION_COLUMNS = ["table_name", "row_key", "column_name", "rule"]
+FILTER_BITS = 1 << 25  # at most 524,288 rows of 64 bits are broadcast for a column
 
 
 def _row_key(table: str):
@@ -84,6 +85,41 @@ def dangling_references(references: list[DataFrame], keys: DataFrame) -> DataFra
     return staged(values.join(keys.toDF("reference"), "reference", "left_anti"))
 
 
+def shared_values(df: DataFrame, column: str) -> DataFrame:
+    """Non-NULL values (``reference``) of a column that two or more rows have."""
+    return (df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("reference")).agg(F.count(F.lit(1)).alias("n"))
+            .filter("n >= 2").select("reference"))
+
+
+def _place(value: Column) -> Column:
+    """The bit for a value, out of ``FILTER_BITS``; NULL has none."""
+    return F.when(value.isNotNull(), F.pmod(F.xxhash64(value), F.lit(FILTER_BITS)))
+
+
+def with_possible_members(rows: DataFrame, sets: dict[str, DataFrame]) -> tuple[DataFrame, Column]:
+    """The rows, and a condition on them that is true where a column may hold a value of its set.
+
+    ``sets`` maps columns to tables of one column ``reference``.  Each value sets
+    one bit, 64 of which make a row of a table that is small enough for a broadcast
+    however large the sets are.  The condition is never false for a row that holds
+    such a value; it is also true for the few whose values share a bit with one.
+    """
+    possible = F.lit(False)
+    if not sets:
+        return rows, possible
+    places = _union([values.select(F.lit(column).alias("column"), _place(F.col("reference")).alias("place"))
+                     for column, values in sets.items()])
+    words = staged(places.groupBy("column", F.expr("place div 64").alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(place % 64 AS INT)))").alias("bits")))
+    rows = rows.withColumns({f"_place_{n}": _place(F.col(column)) for n, column in enumerate(sets)})
+    for n, column in enumerate(sets):
+        place, word, bits = F.col(f"_place_{n}"), f"_word_{n}", f"_bits_{n}"
+        found = words.filter(F.col("column") == column).select(F.col("word").alias(word), F.col("bits").alias(bits))
+        rows = rows.join(F.broadcast(found), F.shiftright(place, 6) == F.col(word), "left")
+        possible = possible | R.fails(F.getbit(F.col(bits), (place % 64).cast("int")) == 1)
+    return rows, possible
+
+
 def join_badges(rows: DataFrame, badges: DataFrame, spread_by: str) -> DataFrame:
     """Left join on ``badge_no``.
 

@@ -17,15 +17,16 @@ Run as a standalone job::
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadledger import schemas as S
 from roadledger.functions import rules as R
 from roadledger.operators.intake import first_comers
-from roadledger.operators.validation import dangling_references, join_badges
+from roadledger.operators.validation import dangling_references, join_badges, shared_values, with_possible_members
 from roadledger.sources.store import TableStore
 from roadledger.sources.tables import load_tables
 from roadledger.sources.workspace import staged
@@ -54,72 +55,77 @@ def flag_table(df: DataFrame, table: str, accepted_parents: dict[str, DataFrame]
                keep: tuple[str, ...] = ()) -> DataFrame:
     """The table's rows with ``_failures``: every rule each row breaks.
 
-    Shared keys and badges are few.  They are written first, so their size is
-    known and whole rows are shuffled to meet them only when there are many.
     ``accepted_parents`` maps a parent table name to its accepted rows.  Rows
     with a common key or badge all fail, unless ``shared_keys_fail`` is off.
     """
+    sound, doubtful = sort_out(df, table, accepted_parents, shared_keys_fail, keep)
+    return sound.withColumn("_failures", R.failure_array([])).unionByName(doubtful)
+
+
+def sort_out(df: DataFrame, table: str, accepted_parents: dict[str, DataFrame], shared_keys_fail: bool = True,
+             keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(rows that surely break no rule, all others with ``_failures``).
+
+    Most rows are sound, and they are never shuffled: only rows that break a row
+    rule, or may hold a shared key or a dangling reference, meet those values.
+    """
     key = S.PRIMARY_KEYS[table]
-    if not shared_keys_fail:
-        return _with_failures(df, table, accepted_parents, [], keep)
-    shared_keys = staged(
-        df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter((F.col("_n") >= 2) & F.col(key).isNotNull())
-        .select(key, F.lit(True).alias("_key_shared"))
-    )
-    rows = df.join(shared_keys, key, "left")
-    extra = [F.when(R.fails(F.col("_key_shared")), _struct(key, "primary_key"))]
-    if table == "people":
-        shared_badges = staged(
-            df.filter(F.col("badge_no").isNotNull()).groupBy("badge_no").agg(F.count(F.lit(1)).alias("_b"))
-            .filter(F.col("_b") >= 2).select("badge_no", F.lit(True).alias("_badge_shared"))
-        )
-        rows = join_badges(rows, shared_badges, spread_by=key)
-        extra.append(F.when(R.fails(F.col("_badge_shared")), _struct("badge_no", "unique")))
-    return _with_failures(rows, table, accepted_parents, extra, keep)
-
-
-def _with_failures(rows: DataFrame, table: str, accepted_parents: dict[str, DataFrame], extra: list,
-                   keep: tuple[str, ...]) -> DataFrame:
-    """The rows with all their failures: those given, those of row rules and those of references."""
-    df = rows
+    bad = {}  # column -> (the values that fail, the rule)
+    if shared_keys_fail:
+        bad[key] = staged(shared_values(df, key)), "primary_key"
+        if table == "people":
+            bad["badge_no"] = staged(shared_values(df, "badge_no")), "unique"
     for child, column, parent in S.FOREIGN_KEYS:
-        if child != table:
-            continue
-        pk = S.PRIMARY_KEYS[parent]
-        flag = f"_dangling_{column}"
-        dangling = dangling_references([df.select(column)], accepted_parents[parent].select(pk)).select(
-            F.col("reference").alias(column), F.lit(True).alias(flag))
-        rows = rows.join(dangling, column, "left")
-        extra.append(F.when(R.fails(F.col(flag)), _struct(column, "foreign_key")))
+        if child == table:
+            parents = accepted_parents[parent].select(S.PRIMARY_KEYS[parent])
+            bad[column] = dangling_references([df.select(column)], parents), "foreign_key"
+    names = [*S.REGISTRY_SCHEMAS[table].names, *keep]
+    rows, doubt = with_possible_members(df, {column: values for column, (values, _) in bad.items()})
+    for _, _, failed in R.row_checks(table):
+        doubt = doubt | failed
+    sound, doubtful = rows.filter(~doubt).select(*names), rows.filter(doubt).select(*names)
+
+    extra = []
+    for column, (values, rule) in bad.items():
+        flag = f"_bad_{column}"
+        values = values.select(F.col("reference").alias(column), F.lit(True).alias(flag))
+        doubtful = (join_badges(doubtful, values, spread_by=key) if column == "badge_no"
+                    else doubtful.join(values, column, "left"))
+        extra.append(F.when(R.fails(F.col(flag)), _struct(column, rule)))
     failures = R.failure_array(R.row_checks(table))
     if extra:
         failures = F.concat(failures, F.filter(F.array(*extra), lambda x: x.isNotNull()))
-    return rows.select(*S.REGISTRY_SCHEMAS[table].names, *keep, failures.alias("_failures"))
+    return sound, doubtful.select(*names, failures.alias("_failures"))
 
 
-def validated_registry(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+def validated_registry(tables: dict[str, DataFrame], write: Callable[[str, DataFrame], DataFrame] | None = None,
+                       ) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
     """(accepted tables, violations, summary) for the six registry tables.
 
-    Each table's flagged rows are written once; every output, and the
-    children's reference checks, are derived from that copy, so no table is
-    validated twice and lineage stays short.
+    Each table's accepted rows are written once, by ``write(table, rows)``,
+    which returns them as written; without it they are staged.  The children's
+    reference checks read that copy, so no table is validated twice and lineage
+    stays short.
     """
     accepted: dict[str, DataFrame] = {}
     violations: list[DataFrame] = []
     summaries: list[DataFrame] = []
     for table in S.LOAD_ORDER:
-        flagged = staged(flag_table(tables[table], table, accepted))
-        accepted[table] = flagged.filter(F.size("_failures") == 0).drop("_failures")
+        sound, doubtful = sort_out(tables[table], table, accepted)
+        doubtful = staged(doubtful)
+        rows = sound.unionByName(doubtful.filter(F.size("_failures") == 0).drop("_failures"))
+        accepted[table] = write(table, rows) if write else staged(rows)
+        rejected = doubtful.filter(F.size("_failures") > 0)
         key = S.PRIMARY_KEYS[table]
-        violations.append(flagged.select(
+        violations.append(rejected.select(
             F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"),
             F.explode("_failures").alias("f"),
         ).select("table_name", "row_key", "f.column_name", "f.rule"))
-        summaries.append(flagged.agg(
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count_if(F.size("_failures") == 0).alias("rows_accepted"),
-        ).select(F.lit(table).alias("table_name"), "rows_read", "rows_accepted",
-                 (F.col("rows_read") - F.col("rows_accepted")).alias("rows_rejected")))
+        summaries.append(
+            accepted[table].select(F.lit(True).alias("ok")).unionByName(rejected.select(F.lit(False).alias("ok")))
+            .agg(F.count(F.lit(1)).alias("rows_read"), F.count_if("ok").alias("rows_accepted"))
+            .select(F.lit(table).alias("table_name"), "rows_read", "rows_accepted",
+                    (F.col("rows_read") - F.col("rows_accepted")).alias("rows_rejected")))
     all_violations = violations[0]
     for v in violations[1:]:
         all_violations = all_violations.unionByName(v)
@@ -145,12 +151,29 @@ def store_registry(spark: SparkSession, tables: dict[str, DataFrame], output_dir
                    organised_by: dict[str, str] | None = None) -> DataFrame:
     """``load_registry`` for tables that are already read."""
     store = open_registry(spark, output_dir, organised_by)
-    accepted, violations, summary = validated_registry(tables)
-    store.commit(replace={**accepted, "violations": violations, "load_summary": summary},
-                 order=[*S.LOAD_ORDER, "violations", "load_summary"], note="load")
+    load_into(store, tables)
     return store.read("load_summary")
 
 
+def load_into(store: TableStore, tables: dict[str, DataFrame], only: dict[str, Column] | None = None) -> None:
+    """Validate the tables and publish them in a store, with the violations and the summary.
+
+    ``only`` maps tables to a condition: other accepted rows of them are counted, but not stored.
+    """
+    only, segments = only or {}, {}
+
+    def write(table: str, rows: DataFrame) -> DataFrame:
+        if table in only:
+            return staged(rows)
+        segments[table], written = store.write_ahead(table, rows)
+        return written
+
+    accepted, violations, summary = validated_registry(tables, write)
+    chosen = {table: accepted[table].filter(condition) for table, condition in only.items()}
+    store.commit(replace={**segments, **chosen, "violations": violations, "load_summary": summary},
+                 order=[*S.LOAD_ORDER, "violations", "load_summary"], note="load")
+
+
 def open_registry(spark: SparkSession, output_dir: str, organised_by: dict[str, str] | None = None) -> TableStore:
     """The registry stored in a folder; what is written from now on is laid out by the given columns."""
     return TableStore(spark, output_dir, STORE_SCHEMAS, organised_by)

@@ -56,6 +56,18 @@ def test_few_shared_keys_meet_the_rows_without_a_shuffle(spark, data_root):
     assert "hashpartitioning" not in plan(registry.flag_table(people, "people", {}))
 
 
+def test_sound_rows_meet_many_dangling_references_without_a_shuffle(spark, data_root):
+    people, fines = jobs._t(spark, str(data_root / "sf0.001"), "people", "fines")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no set of references were small
+    try:
+        sound, doubtful = registry.sort_out(fines, "fines", {"people": people})
+        assert "hashpartitioning" not in plan(sound) and "hashpartitioning" in plan(doubtful)
+        assert 0 < doubtful.count() < sound.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
 def test_filter_and_columns_reach_the_scan(spark, data_root):
     text = plan(jobs.missing_vehicles(spark, str(data_root / "sf0.001")))
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,missing)" in text
