@@ -69,9 +69,7 @@ def append_office_delivery(spark: SparkSession, data_dir: str, store_root: str,
     tables = load_tables(spark, data_dir)
     store = registry.open_registry(spark, store_root, dict.fromkeys(DATES, organised_by))
     if store.version() is None:
-        accepted, violations, summary = registry.validated_registry(tables)
-        accepted |= {t: accepted[t].filter(F.col(day) < F.lit(since)) for t, day in DATES.items()}
-        store.commit(replace={**accepted, "violations": violations, "load_summary": summary}, note="load")
+        registry.load_into(store, tables, only={t: F.col(day) < F.lit(since) for t, day in DATES.items()})
     out = None
     for table, day in DATES.items():
         new = tables[table].filter(F.col(day) >= F.lit(since))
