@@ -6,7 +6,7 @@ import pytest
 
 from roadledger import jobs
 from roadledger import schemas as S
-from roadledger.operators import reports
+from roadledger.operators import reports, validation
 from roadledger.plans import deliveries, registry
 from tests import registry_fixture as fx
 from tests.registry_fixture import P, V
@@ -45,6 +45,31 @@ def test_child_of_rejected_parent_is_rejected(spark, tmp_path):
     assert ("vehicles", V["V1"], "owner_id", "foreign_key") in rules
 
 
+def test_values_that_share_a_bit_are_told_apart(spark, data_root, monkeypatch):
+    people, thefts, vehicles = jobs._t(spark, str(data_root / "sf0.001"), "people", "thefts", "vehicles")
+    parents = {"people": people.filter("kind = 'officer'"), "vehicles": vehicles.filter("built_year > 2000")}
+    usual = _multiset(registry.flag_table(thefts, "thefts", parents))
+    monkeypatch.setattr(validation, "FILTER_BITS", 2)
+    assert _multiset(registry.flag_table(thefts, "thefts", parents)) == usual
+    assert len(usual) == thefts.count()
+
+
+def test_possible_members_leave_out_no_member_and_no_null(spark):
+    rows = spark.createDataFrame([(n if n % 10 else None,) for n in range(1000)], "n long")
+    found, possible = validation.with_possible_members(rows, {"n": rows.filter("n % 7 = 0").toDF("reference")})
+    got = {r.n for r in found.filter(possible).collect()}
+    assert {n for n in range(1000) if n % 7 == 0 and n % 10} <= got and None not in got and len(got) < 200
+    assert found.count() == 1000
+
+
+def test_sound_rows_are_written_only_to_the_store(spark, data_root, tmp_path, monkeypatch):
+    staged, kept = registry.staged, []
+    monkeypatch.setattr(registry, "staged", lambda rows: kept.append(staged(rows)) or kept[-1])
+    counts = registry.load_registry(spark, str(data_root / "sf0.001"), str(tmp_path / "registry")).collect()
+    whole_rows = sum(rows.count() for rows in kept if len(rows.columns) > 2)
+    assert sum(r.rows_rejected for r in counts) <= whole_rows < sum(r.rows_read for r in counts) / 2
+
+
 def test_append_validated_keeps_good_rows_only(spark, tmp_path):
     folder = fx.write(spark, str(tmp_path / "data"))
     out = str(tmp_path / "registry")
